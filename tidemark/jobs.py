@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import transit
+from tidemark.plans import feed, parcel_reports, quality, transit
 from tidemark.sources import parcels
 from tidemark.sources.tables import Tables
 from tidemark.operators import enrich
@@ -87,3 +87,89 @@ def household_size_by_area(spark: SparkSession, folder: str) -> DataFrame:
 def occupancy_rate_by_area(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return transit.occupancy_rate_by_area(t.parcel_facts, t.parcel_dim)
+
+
+# Other parcel reports -----------------------------------------------------------
+
+def growth_by_parcel_class(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return parcel_reports.growth_by_parcel_class(t.parcel_facts, t.parcel_dim)
+
+
+def jurisdiction_growth_from_parcels(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return parcel_reports.jurisdiction_growth_from_parcels(t.parcel_facts, t.parcel_dim)
+
+
+def unmatched_facts(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return parcel_reports.unmatched_facts(t.parcel_facts, t.parcel_dim)
+
+
+def latest_estimate_series(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return parcel_reports.latest_estimate_series(t.parcel_facts, t.parcel_dim)
+
+
+def vintage_revision_diff(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return parcel_reports.vintage_revision_diff(t.parcel_facts, t.parcel_dim)
+
+
+def new_parcel_growth(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return parcel_reports.new_parcel_growth(t.parcel_facts, t.parcel_dim)
+
+
+def parcel_growth_top_k(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return parcel_reports.parcel_growth_top_k(t.parcel_facts, t.parcel_dim)
+
+
+def approx_parcel_count_by_county(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return parcel_reports.approx_parcel_count_by_county(t.parcel_facts, t.parcel_dim)
+
+
+def parcel_units_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return parcel_reports.parcel_units_quantiles(t.parcel_facts, t.parcel_dim)
+
+
+# Data quality -----------------------------------------------------------------
+
+def dim_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.dim_duplicate_keys(_t(spark, folder).parcel_dim)
+
+
+def fact_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.fact_duplicate_rows(_t(spark, folder).parcel_facts)
+
+
+def fact_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.fact_quality_report(_t(spark, folder).parcel_facts)
+
+
+def parcel_fact_validate(spark: SparkSession, folder: str) -> DataFrame:
+    clean, _ = quality.validate_facts(_t(spark, folder).parcel_facts)
+    return clean
+
+
+def base_year_class_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.base_year_class_changes(_t(spark, folder).parcel_dim)
+
+
+# Delivery feed ------------------------------------------------------------------
+
+def parcel_fact_merge(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return feed.parcel_fact_merge(t.parcel_facts, t.parcel_fact_updates)
+
+
+def vintage_partition_load(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return feed.vintage_partition_load(t.parcel_facts, t.parcel_fact_updates)
+
+
+def update_batch_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.update_batch_audit(_t(spark, folder).parcel_fact_updates)
