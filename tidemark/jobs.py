@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import feed, parcel_reports, quality, transit
+from tidemark.plans import feed, housing, parcel_reports, population, published, quality, transit
+from tidemark.sources import workbooks
 from tidemark.sources import parcels
 from tidemark.sources.tables import Tables
 from tidemark.operators import enrich
@@ -173,3 +174,112 @@ def vintage_partition_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def update_batch_audit(spark: SparkSession, folder: str) -> DataFrame:
     return feed.update_batch_audit(_t(spark, folder).parcel_fact_updates)
+
+
+# Workbooks ---------------------------------------------------------------------
+
+def _cells(spark: SparkSession, folder: str) -> DataFrame:
+    return workbooks.workbook_cells(_t(spark, folder).workbook_files)
+
+
+def workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return _cells(spark, folder)
+
+
+def workbook_header_promotion(spark: SparkSession, folder: str) -> DataFrame:
+    return workbooks.workbook_header_promotion(_cells(spark, folder))
+
+
+def sheet_numeric_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return population.sheet_numeric_quarantine(_cells(spark, folder))
+
+
+def intercensal_population_long(spark: SparkSession, folder: str) -> DataFrame:
+    return population.intercensal_population_long(_cells(spark, folder))
+
+
+def postcensal_population_long(spark: SparkSession, folder: str) -> DataFrame:
+    return population.postcensal_population_long(_cells(spark, folder))
+
+
+def population_series_splice(spark: SparkSession, folder: str) -> DataFrame:
+    return population.population_series_splice(_cells(spark, folder))
+
+
+def population_region_total(spark: SparkSession, folder: str) -> DataFrame:
+    return population.population_region_total(_cells(spark, folder))
+
+
+def population_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return population.population_trend(_cells(spark, folder))
+
+
+def population_by_release(spark: SparkSession, folder: str) -> DataFrame:
+    return population.population_by_release(_cells(spark, folder))
+
+
+def release_revision_diff(spark: SparkSession, folder: str) -> DataFrame:
+    return population.release_revision_diff(_cells(spark, folder))
+
+
+def intercensal_postcensal_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return population.intercensal_postcensal_overlap(_cells(spark, folder))
+
+
+def jurisdiction_sum_check(spark: SparkSession, folder: str) -> DataFrame:
+    return population.jurisdiction_sum_check(_cells(spark, folder))
+
+
+def jurisdiction_population_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return population.jurisdiction_population_trend(_cells(spark, folder))
+
+
+def county_population_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return population.county_population_forecast(population.population_trend(_cells(spark, folder)))
+
+
+def housing_header_parse(spark: SparkSession, folder: str) -> DataFrame:
+    return housing.housing_header_parse(_cells(spark, folder))
+
+
+def housing_estimate_long(spark: SparkSession, folder: str) -> DataFrame:
+    return housing.housing_estimate_long(_cells(spark, folder))
+
+
+def housing_region_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    return housing.housing_region_by_type(_cells(spark, folder))
+
+
+def housing_type_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    return housing.housing_type_pivot(_cells(spark, folder))
+
+
+def housing_type_share_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return housing.housing_type_share_trend(_cells(spark, folder))
+
+
+def housing_unit_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return housing.housing_unit_trend(_cells(spark, folder))
+
+
+def housing_total_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    return housing.housing_total_consistency(_cells(spark, folder))
+
+
+def jurisdiction_housing_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return housing.jurisdiction_housing_trend(_cells(spark, folder))
+
+
+def parcel_vs_published_population(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return published.parcel_vs_published_population(t.parcel_facts, t.parcel_dim, _cells(spark, folder))
+
+
+def parcel_vs_published_housing(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return published.parcel_vs_published_housing(t.parcel_facts, t.parcel_dim, _cells(spark, folder))
+
+
+def parcel_control_to_county(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return published.parcel_control_to_county(t.parcel_facts, t.parcel_dim, _cells(spark, folder))
