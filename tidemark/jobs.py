@@ -10,10 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import feed, housing, parcel_reports, population, published, quality, transit
+from tidemark.plans import feed, housing, imputation, lineage, parcel_reports, population, published, quality, transit
 from tidemark.sources import workbooks
 from tidemark.sources import parcels
-from tidemark.sources.tables import Tables
+from tidemark.session import new_run_dir
+from tidemark.sources.tables import Tables, stream_table
+from tidemark.streaming import feed_streams
+from tidemark.streaming.feed_streams import StreamPaths
 from tidemark.operators import enrich
 
 
@@ -283,3 +286,59 @@ def parcel_vs_published_housing(spark: SparkSession, folder: str) -> DataFrame:
 def parcel_control_to_county(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return published.parcel_control_to_county(t.parcel_facts, t.parcel_dim, _cells(spark, folder))
+
+
+# Streaming over the delivery feed --------------------------------------------------
+
+def _feed(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_table(spark, folder, "parcel_fact_updates")
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+
+
+def parcel_fact_update_stream(spark: SparkSession, folder: str) -> DataFrame:
+    paths = StreamPaths(new_run_dir(spark, "parcel_fact_update_stream"))
+    _run(feed_streams.start_update_stream(_feed(spark, folder), paths))
+    return feed_streams.current_facts(_t(spark, folder).parcel_facts, paths)
+
+
+def update_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
+    paths = StreamPaths(new_run_dir(spark, "update_dedup_stream"))
+    _run(feed_streams.start_dedup_stream(_feed(spark, folder), paths))
+    return spark.read.schema(_t(spark, folder).parcel_fact_updates.schema).parquet(paths.table("updates"))
+
+
+def county_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
+    paths = StreamPaths(new_run_dir(spark, "county_totals_stream"))
+    _run(feed_streams.start_county_totals_stream(_feed(spark, folder), _t(spark, folder).parcel_dim, paths))
+    return spark.read.parquet(paths.table("totals"))
+
+
+def revision_counts_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    paths = StreamPaths(new_run_dir(spark, "revision_counts_by_day"))
+    _run(feed_streams.start_revision_counts_stream(_feed(spark, folder), paths))
+    return spark.read.parquet(paths.table("counts"))
+
+
+def late_update_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    paths = StreamPaths(new_run_dir(spark, "late_update_watermark"))
+    _run(feed_streams.start_hourly_watermark_stream(_feed(spark, folder), paths))
+    return spark.read.parquet(paths.table("hourly"))
+
+
+# Parcel families -----------------------------------------------------------------
+
+def parcel_family_components(spark: SparkSession, folder: str) -> DataFrame:
+    return lineage.parcel_family_components(_t(spark, folder).parcel_lineage)
+
+
+def family_growth_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return lineage.family_growth_rollup(t.parcel_lineage, t.parcel_dim, t.parcel_facts)
+
+
+def household_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return imputation.household_imputation(t.parcel_facts, t.parcel_dim)
