@@ -170,7 +170,9 @@ def start_hourly_watermark_stream(
 
     Records whose revision time is older than the watermark (the latest
     revision time seen minus ``delay``) are dropped, and each hour is written
-    once, when it closes.
+    once, when it closes.  Spark judges lateness against the watermark of the
+    previous micro-batch, so a record is discarded once the watermark has
+    passed it for a whole batch.
     """
     w = updates_stream.withWatermark("revised_at", delay).dropDuplicatesWithinWatermark(["update_id"])
     hourly = w.groupBy(F.window("revised_at", "1 hour").alias("hour"), "ofm_vintage").agg(
