@@ -122,8 +122,8 @@ def _population_files():
 
 
 def test_population_trend_golden(spark):
-    cells = workbooks.workbook_cells(files_frame(spark, _population_files()))
-    got = [tuple(r) for r in population.population_trend(cells).collect()]
+    grid = workbooks.sheet_grid(workbooks.workbook_cells(files_frame(spark, _population_files())))
+    got = [tuple(r) for r in population.population_trend(grid).collect()]
     want = [
         (2019, "King", 1000, None, None),
         (2020, "King", 1100, 100, 100 / 1100),
@@ -173,8 +173,8 @@ def _housing_file():
 
 
 def test_housing_unit_trend_golden(spark):
-    cells = workbooks.workbook_cells(files_frame(spark, _housing_file()))
-    got = [tuple(r) for r in housing.housing_unit_trend(cells).collect()]
+    grid = workbooks.sheet_grid(workbooks.workbook_cells(files_frame(spark, _housing_file())))
+    got = [tuple(r) for r in housing.housing_unit_trend(grid).collect()]
     want = [
         (1980, "King", 70, None, None, 25, None, None, 5, None, None, 100, None),
         (1990, "King", 90, 20, 0.5, 44, 19, 19 / 40, 6, 1, 1 / 40, 140, 40),

@@ -8,6 +8,7 @@ change them.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans import feed, housing, imputation, lineage, parcel_reports, population, published, quality, transit
@@ -182,7 +183,18 @@ def update_batch_audit(spark: SparkSession, folder: str) -> DataFrame:
 # Workbooks ---------------------------------------------------------------------
 
 def _cells(spark: SparkSession, folder: str) -> DataFrame:
-    return workbooks.workbook_cells(_t(spark, folder).workbook_files)
+    """The parsed cells of a folder's workbooks, kept for the reports that read them many times.
+
+    Filters cannot pass through the Python parser, so every reference to an
+    unpersisted cell table would parse the workbooks again.  Persisted
+    blocks that are lost are rebuilt from the lineage.
+    """
+    return workbooks.workbook_cells(_t(spark, folder).workbook_files).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _grid(spark: SparkSession, folder: str) -> DataFrame:
+    """The estimate sheets as a dense grid, built once per job for the reports that filter it."""
+    return workbooks.sheet_grid(_cells(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,47 +210,47 @@ def sheet_numeric_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def intercensal_population_long(spark: SparkSession, folder: str) -> DataFrame:
-    return population.intercensal_population_long(_cells(spark, folder))
+    return population.intercensal_population_long(_grid(spark, folder))
 
 
 def postcensal_population_long(spark: SparkSession, folder: str) -> DataFrame:
-    return population.postcensal_population_long(_cells(spark, folder))
+    return population.postcensal_population_long(_grid(spark, folder))
 
 
 def population_series_splice(spark: SparkSession, folder: str) -> DataFrame:
-    return population.population_series_splice(_cells(spark, folder))
+    return population.population_series_splice(_grid(spark, folder))
 
 
 def population_region_total(spark: SparkSession, folder: str) -> DataFrame:
-    return population.population_region_total(_cells(spark, folder))
+    return population.population_region_total(_grid(spark, folder))
 
 
 def population_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return population.population_trend(_cells(spark, folder))
+    return population.population_trend(_grid(spark, folder))
 
 
 def population_by_release(spark: SparkSession, folder: str) -> DataFrame:
-    return population.population_by_release(_cells(spark, folder))
+    return population.population_by_release(_grid(spark, folder))
 
 
 def release_revision_diff(spark: SparkSession, folder: str) -> DataFrame:
-    return population.release_revision_diff(_cells(spark, folder))
+    return population.release_revision_diff(_grid(spark, folder))
 
 
 def intercensal_postcensal_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    return population.intercensal_postcensal_overlap(_cells(spark, folder))
+    return population.intercensal_postcensal_overlap(_grid(spark, folder))
 
 
 def jurisdiction_sum_check(spark: SparkSession, folder: str) -> DataFrame:
-    return population.jurisdiction_sum_check(_cells(spark, folder))
+    return population.jurisdiction_sum_check(_grid(spark, folder))
 
 
 def jurisdiction_population_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return population.jurisdiction_population_trend(_cells(spark, folder))
+    return population.jurisdiction_population_trend(_grid(spark, folder))
 
 
 def county_population_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return population.county_population_forecast(population.population_trend(_cells(spark, folder)))
+    return population.county_population_forecast(population.population_trend(_grid(spark, folder)))
 
 
 def housing_header_parse(spark: SparkSession, folder: str) -> DataFrame:
@@ -246,46 +258,46 @@ def housing_header_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def housing_estimate_long(spark: SparkSession, folder: str) -> DataFrame:
-    return housing.housing_estimate_long(_cells(spark, folder))
+    return housing.housing_estimate_long(_grid(spark, folder))
 
 
 def housing_region_by_type(spark: SparkSession, folder: str) -> DataFrame:
-    return housing.housing_region_by_type(_cells(spark, folder))
+    return housing.housing_region_by_type(_grid(spark, folder))
 
 
 def housing_type_pivot(spark: SparkSession, folder: str) -> DataFrame:
-    return housing.housing_type_pivot(_cells(spark, folder))
+    return housing.housing_type_pivot(_grid(spark, folder))
 
 
 def housing_type_share_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return housing.housing_type_share_trend(_cells(spark, folder))
+    return housing.housing_type_share_trend(_grid(spark, folder))
 
 
 def housing_unit_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return housing.housing_unit_trend(_cells(spark, folder))
+    return housing.housing_unit_trend(_grid(spark, folder))
 
 
 def housing_total_consistency(spark: SparkSession, folder: str) -> DataFrame:
-    return housing.housing_total_consistency(_cells(spark, folder))
+    return housing.housing_total_consistency(_grid(spark, folder))
 
 
 def jurisdiction_housing_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return housing.jurisdiction_housing_trend(_cells(spark, folder))
+    return housing.jurisdiction_housing_trend(_grid(spark, folder))
 
 
 def parcel_vs_published_population(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return published.parcel_vs_published_population(t.parcel_facts, t.parcel_dim, _cells(spark, folder))
+    return published.parcel_vs_published_population(t.parcel_facts, t.parcel_dim, _grid(spark, folder))
 
 
 def parcel_vs_published_housing(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return published.parcel_vs_published_housing(t.parcel_facts, t.parcel_dim, _cells(spark, folder))
+    return published.parcel_vs_published_housing(t.parcel_facts, t.parcel_dim, _grid(spark, folder))
 
 
 def parcel_control_to_county(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return published.parcel_control_to_county(t.parcel_facts, t.parcel_dim, _cells(spark, folder))
+    return published.parcel_control_to_county(t.parcel_facts, t.parcel_dim, _grid(spark, folder))
 
 
 # Streaming over the delivery feed --------------------------------------------------

@@ -1,10 +1,8 @@
-"""Turn promoted workbook cells into tidy tables.
+"""Helpers for tidy tables built from the sheet grid of the estimate workbooks.
 
-A sheet here is the cell table of :mod:`tidemark.sources.workbooks`.  Row
-attributes (County, Filter, Jurisdiction...) come from a conditional
-aggregate per sheet row; measure values come from a grid of the kept rows
-and the measure headers of the same file, left-joined to the cells so that a
-blank cell shows up as NULL, as a dense sheet reader would give it.
+The grid (:func:`tidemark.sources.workbooks.sheet_grid`) has one row per data
+row and header column, with the row's identifying columns attached; reports
+pick a workbook family, a sheet, rows and measure headers from it.
 """
 
 from __future__ import annotations
@@ -15,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.expressions import cell_number, fail_when
-from tidemark.sources.workbooks import header_cells, promote_headers
 
 ROW_KEY = ["path", "sheet", "row_idx"]
 
@@ -38,16 +35,6 @@ def latest_release(cells: DataFrame, pattern: str) -> DataFrame:
     return c.join(F.broadcast(top), c.release == top._top, "left_semi")
 
 
-def row_attributes(cells: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per sheet row below the header with the text and number of named columns."""
-    promoted = promote_headers(cells)
-    aggs = []
-    for n in names:
-        aggs.append(F.max(F.when(F.col("header") == n, F.col("text"))).alias(f"{n}_text"))
-        aggs.append(F.max(F.when(F.col("header") == n, F.col("number"))).alias(f"{n}_number"))
-    return promoted.groupBy(*ROW_KEY).agg(*aggs)
-
-
 def attribute_number(name: str) -> Column:
     return cell_number(f"{name}_number", f"{name}_text")
 
@@ -56,18 +43,6 @@ def attribute_text(name: str) -> Column:
     return F.coalesce(F.col(f"{name}_text"), F.col(f"{name}_number").cast("string"))
 
 
-def measure_grid(cells: DataFrame, rows: DataFrame, header_filter: Column) -> DataFrame:
-    """Each kept row crossed with the measure headers of its own sheet, with the cell value.
-
-    The pairing is per sheet: rows meet only the headers of the same file and
-    sheet, so its size is that of the sheet's own grid.
-    """
-    headers = header_cells(cells).where(header_filter)
-    g = rows.join(headers, ["path", "sheet"], "inner")
-    values = cells.select(*ROW_KEY, "col_idx", "text", "number")
-    return g.join(values, ROW_KEY + ["col_idx"], "left")
-
-
 def fail_on_repeats(df: DataFrame, keys: Sequence[str], what: str) -> DataFrame:
     """Fail the query when a key occurs twice; rows with a NULL key part are not checked."""
     known = F.lit(True)

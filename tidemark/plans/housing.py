@@ -24,9 +24,7 @@ from tidemark.operators.sheets import (
     attribute_text,
     fail_on_repeats,
     latest_release,
-    measure_grid,
     plain_name,
-    row_attributes,
 )
 from tidemark.operators.trends import add_changes
 from tidemark.sources.workbooks import HOUSING_PATTERN, header_cells
@@ -73,17 +71,17 @@ def housing_header_parse(cells: DataFrame) -> DataFrame:
     return h.withColumns(header_parts()).select("header", "year", "method", "type", "footnoted")
 
 
-def _housing_values(cells: DataFrame, row_filter: Column) -> DataFrame:
-    c = latest_release(cells, HOUSING_PATTERN).where(F.col("sheet") == "Housing Units")
-    rows = row_attributes(c, ["Filter", "County", "Jurisdiction"]).where(row_filter)
-    g = measure_grid(c, rows, is_housing_header()).withColumns(header_parts())
+def _housing_values(grid: DataFrame, row_filter: Column) -> DataFrame:
+    g = latest_release(grid, HOUSING_PATTERN).where(
+        (F.col("sheet") == "Housing Units") & row_filter & is_housing_header()
+    ).withColumns(header_parts())
     return g.withColumn("estimate", whole_or_zero(cell_number("number", "text"))).where(F.col("type").isNotNull())
 
 
-def housing_estimate_long(cells: DataFrame) -> DataFrame:
+def housing_estimate_long(grid: DataFrame) -> DataFrame:
     """County rows of the latest housing workbook: one row per county, year and type."""
     county_rows = [f"{c} County" for c in CORE_COUNTIES]
-    v = _housing_values(cells, F.col("Jurisdiction_text").isin(county_rows))
+    v = _housing_values(grid, F.col("Jurisdiction_text").isin(county_rows))
     out = v.select(
         "year",
         F.regexp_replace(F.col("Jurisdiction_text"), " County", "").alias("geography"),
@@ -93,9 +91,9 @@ def housing_estimate_long(cells: DataFrame) -> DataFrame:
     return fail_on_repeats(out, ["geography", "year", "type"], "county, year and structure type")
 
 
-def housing_region_by_type(cells: DataFrame) -> DataFrame:
+def housing_region_by_type(grid: DataFrame) -> DataFrame:
     """Region housing units per year and type: the sum of the core counties."""
-    return housing_estimate_long(cells).groupBy("year", "type").agg(F.sum("estimate").alias("estimate"))
+    return housing_estimate_long(grid).groupBy("year", "type").agg(F.sum("estimate").alias("estimate"))
 
 
 def _spread(long: DataFrame) -> DataFrame:
@@ -104,26 +102,26 @@ def _spread(long: DataFrame) -> DataFrame:
     )
 
 
-def housing_type_pivot(cells: DataFrame) -> DataFrame:
+def housing_type_pivot(grid: DataFrame) -> DataFrame:
     """One wide row per geography and year with sf, mf, mh and total."""
-    long = housing_estimate_long(cells)
+    long = housing_estimate_long(grid)
     region = long.groupBy("year", "type").agg(F.sum("estimate").alias("estimate")).withColumn(
         "geography", F.lit(REGION)
     )
     return _spread(long.unionByName(region)).select("year", "geography", *TYPE_ORDER)
 
 
-def housing_type_share_trend(cells: DataFrame) -> DataFrame:
+def housing_type_share_trend(grid: DataFrame) -> DataFrame:
     """Share of the stock in each structure type, per geography and year."""
-    p = housing_type_pivot(cells)
+    p = housing_type_pivot(grid)
     return p.select(
         "geography", "year", *[ieee_divide(t, "total").alias(f"{t}_share") for t in ("sf", "mf", "mh")]
     )
 
 
-def housing_unit_trend(cells: DataFrame, dec: int = 0) -> DataFrame:
+def housing_unit_trend(grid: DataFrame, dec: int = 0) -> DataFrame:
     """Housing stock by type with each type's change and share of the total change."""
-    p = housing_type_pivot(cells)
+    p = housing_type_pivot(grid)
     out = add_changes(p, list(TYPE_ORDER), ["geography"], "year", dec)
     out = out.withColumns({f"{t}_per": ieee_divide(f"{t}_chg", "total_chg") for t in ("sf", "mf", "mh")})
     cols = ["year", "geography"]
@@ -133,9 +131,9 @@ def housing_unit_trend(cells: DataFrame, dec: int = 0) -> DataFrame:
     return out.orderBy(geography_rank("geography").asc_nulls_last(), F.col("year").asc_nulls_last()).select(*cols)
 
 
-def housing_total_consistency(cells: DataFrame) -> DataFrame:
+def housing_total_consistency(grid: DataFrame) -> DataFrame:
     """Published total against the sum of the three structure types, per county and year."""
-    w = _spread(housing_estimate_long(cells))
+    w = _spread(housing_estimate_long(grid))
     z = {t: F.coalesce(F.col(t), F.lit(0.0)) for t in TYPE_ORDER}
     components = z["sf"] + z["mf"] + z["mh"]
     return w.select(
@@ -147,9 +145,9 @@ def housing_total_consistency(cells: DataFrame) -> DataFrame:
     )
 
 
-def jurisdiction_housing_trend(cells: DataFrame, dec: int = 0) -> DataFrame:
+def jurisdiction_housing_trend(grid: DataFrame, dec: int = 0) -> DataFrame:
     """Housing units by type for every city and unincorporated area of the latest workbook."""
-    v = _housing_values(cells, attribute_number("Filter").isin(2, 3, 4))
+    v = _housing_values(grid, attribute_number("Filter").isin(2, 3, 4))
     v = v.withColumn("jurisdiction", plain_name(attribute_text("Jurisdiction")))
     sums = v.groupBy("jurisdiction", "year").agg(
         *[F.sum(F.when(F.col("type") == t, F.col("estimate"))).alias(t) for t in TYPE_ORDER]
@@ -158,9 +156,9 @@ def jurisdiction_housing_trend(cells: DataFrame, dec: int = 0) -> DataFrame:
     return out.select("jurisdiction", "year", *TYPE_ORDER, "total_chg")
 
 
-def published_county_housing(cells: DataFrame) -> DataFrame:
+def published_county_housing(grid: DataFrame) -> DataFrame:
     """Total housing units of the core counties in the latest housing workbook."""
-    return housing_estimate_long(cells).where(F.col("type") == "total").select(
+    return housing_estimate_long(grid).where(F.col("type") == "total").select(
         "geography", "year", F.col("estimate").alias("published_hu")
     )
 

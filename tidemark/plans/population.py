@@ -27,9 +27,7 @@ from tidemark.operators.sheets import (
     fail_on_repeats,
     files_matching,
     latest_release,
-    measure_grid,
     plain_name,
-    row_attributes,
 )
 from tidemark.operators.trends import add_changes
 from tidemark.sources.workbooks import INTERCENSAL_PATTERN, POSTCENSAL_PATTERN, promote_headers
@@ -61,11 +59,11 @@ def cell_value() -> Column:
     return F.coalesce(F.col("number"), plain_number(F.col("text")))
 
 
-def intercensal_population_long(cells: DataFrame) -> DataFrame:
+def intercensal_population_long(grid: DataFrame) -> DataFrame:
     """One row per core county and year of the inter-censal sheet."""
-    c = files_matching(cells, INTERCENSAL_PATTERN, with_release=False).where(F.col("sheet") == "Population")
-    rows = row_attributes(c, ["County"]).where(F.col("County_text").isin(list(CORE_COUNTIES)))
-    g = measure_grid(c, rows, is_population_header())
+    g = files_matching(grid, INTERCENSAL_PATTERN, with_release=False).where(
+        (F.col("sheet") == "Population") & F.col("County_text").isin(list(CORE_COUNTIES)) & is_population_header()
+    )
     out = g.select(
         header_year(INTERCENSAL_PREFIXES).alias("year"),
         F.col("County_text").alias("geography"),
@@ -74,18 +72,12 @@ def intercensal_population_long(cells: DataFrame) -> DataFrame:
     return fail_on_repeats(out, ["geography", "year"], "county and year in the inter-censal sheet")
 
 
-def _postcensal_rows(cells: DataFrame, filters=(1,), counties=CORE_COUNTIES) -> DataFrame:
-    rows = row_attributes(cells, ["County", "Filter", "Jurisdiction"])
-    cond = attribute_number("Filter").isin(list(filters))
+def _postcensal_values(grid: DataFrame, filters=(1,), counties=CORE_COUNTIES) -> DataFrame:
+    """Population cells of post-censal sheets in rows with the given Filter values and counties."""
+    cond = (F.col("sheet") == "Population") & is_population_header() & attribute_number("Filter").isin(list(filters))
     if counties is not None:
         cond = cond & F.col("County_text").isin(list(counties))
-    return rows.where(cond)
-
-
-def _postcensal_values(cells: DataFrame, filters=(1,), counties=CORE_COUNTIES) -> DataFrame:
-    c = cells.where(F.col("sheet") == "Population")
-    g = measure_grid(c, _postcensal_rows(c, filters, counties), is_population_header())
-    return g.withColumns(
+    return grid.where(cond).withColumns(
         {
             "release": F.regexp_extract("path", POSTCENSAL_PATTERN, 2).try_cast("int"),
             "year": header_year(POSTCENSAL_SUFFIXES),
@@ -94,28 +86,28 @@ def _postcensal_values(cells: DataFrame, filters=(1,), counties=CORE_COUNTIES) -
     )
 
 
-def postcensal_population_long(cells: DataFrame) -> DataFrame:
+def postcensal_population_long(grid: DataFrame) -> DataFrame:
     """County totals of the latest post-censal release, one row per core county and year after 2020."""
-    v = _postcensal_values(latest_release(cells, POSTCENSAL_PATTERN))
+    v = _postcensal_values(latest_release(grid, POSTCENSAL_PATTERN))
     out = v.where(F.col("year").isNotNull() & (F.col("year") != SPLICE_YEAR)).select(
         "year", F.col("County_text").alias("geography"), F.col("value").alias("population")
     )
     return fail_on_repeats(out, ["geography", "year"], "county and year in the post-censal sheet")
 
 
-def population_series_splice(cells: DataFrame) -> DataFrame:
+def population_series_splice(grid: DataFrame) -> DataFrame:
     """Inter-censal years up to 2020 followed by post-censal years after it."""
-    return intercensal_population_long(cells).unionByName(postcensal_population_long(cells))
+    return intercensal_population_long(grid).unionByName(postcensal_population_long(grid))
 
 
-def population_region_total(cells: DataFrame) -> DataFrame:
+def population_region_total(grid: DataFrame) -> DataFrame:
     """Region population per year: the strict sum of the core counties present."""
-    return population_series_splice(cells).groupBy("year").agg(strict_sum("population").alias("population"))
+    return population_series_splice(grid).groupBy("year").agg(strict_sum("population").alias("population"))
 
 
-def population_trend(cells: DataFrame, dec: int = 0) -> DataFrame:
+def population_trend(grid: DataFrame, dec: int = 0) -> DataFrame:
     """Annual population per core county and region, with change and change over level."""
-    counties = population_series_splice(cells)
+    counties = population_series_splice(grid)
     region = counties.groupBy("year").agg(strict_sum("population").alias("population")).withColumn(
         "geography", F.lit(REGION)
     )
@@ -128,15 +120,15 @@ def population_trend(cells: DataFrame, dec: int = 0) -> DataFrame:
     )
 
 
-def population_by_release(cells: DataFrame) -> DataFrame:
+def population_by_release(grid: DataFrame) -> DataFrame:
     """County totals of every readable post-censal release, 2020 census column included."""
-    v = _postcensal_values(files_matching(cells, POSTCENSAL_PATTERN))
+    v = _postcensal_values(files_matching(grid, POSTCENSAL_PATTERN))
     return v.select("release", "year", F.col("County_text").alias("geography"), F.col("value").alias("population"))
 
 
-def release_revision_diff(cells: DataFrame) -> DataFrame:
+def release_revision_diff(grid: DataFrame) -> DataFrame:
     """Revision of each county figure against the highest earlier release that has it."""
-    r = population_by_release(cells)
+    r = population_by_release(grid)
     w = Window.partitionBy("geography", "year").orderBy("release")
     lagged = r.withColumns({"previous_release": F.lag("release").over(w), "_prev": F.lag("population").over(w)})
     return lagged.where(F.col("previous_release").isNotNull()).select(
@@ -144,12 +136,12 @@ def release_revision_diff(cells: DataFrame) -> DataFrame:
     )
 
 
-def intercensal_postcensal_overlap(cells: DataFrame) -> DataFrame:
+def intercensal_postcensal_overlap(grid: DataFrame) -> DataFrame:
     """The 2020 census count of each core county: inter-censal sheet against every release."""
-    inter = intercensal_population_long(cells).where(F.col("year") == SPLICE_YEAR).select(
+    inter = intercensal_population_long(grid).where(F.col("year") == SPLICE_YEAR).select(
         F.col("geography").alias("_g"), F.col("population").alias("intercensal_2020")
     )
-    post = population_by_release(cells).where(F.col("year") == SPLICE_YEAR)
+    post = population_by_release(grid).where(F.col("year") == SPLICE_YEAR)
     j = post.join(inter, post.geography == inter._g, "left")
     return j.select(
         "geography",
@@ -160,9 +152,9 @@ def intercensal_postcensal_overlap(cells: DataFrame) -> DataFrame:
     )
 
 
-def jurisdiction_sum_check(cells: DataFrame) -> DataFrame:
+def jurisdiction_sum_check(grid: DataFrame) -> DataFrame:
     """Per release, county and year: the county total against the sum of its parts."""
-    v = _postcensal_values(files_matching(cells, POSTCENSAL_PATTERN), filters=(1, 2, 3, 4), counties=None)
+    v = _postcensal_values(files_matching(grid, POSTCENSAL_PATTERN), filters=(1, 2, 3, 4), counties=None)
     v = v.withColumn("_filter", attribute_number("Filter")).withColumn("county", attribute_text("County"))
     totals = v.where(F.col("_filter") == 1).groupBy("release", "county", "year").agg(
         F.max("value").alias("county_total")
@@ -177,9 +169,9 @@ def jurisdiction_sum_check(cells: DataFrame) -> DataFrame:
     )
 
 
-def jurisdiction_population_trend(cells: DataFrame, dec: int = 0) -> DataFrame:
+def jurisdiction_population_trend(grid: DataFrame, dec: int = 0) -> DataFrame:
     """Annual population of every city and unincorporated area of the latest release."""
-    v = _postcensal_values(latest_release(cells, POSTCENSAL_PATTERN), filters=(2, 3, 4), counties=None)
+    v = _postcensal_values(latest_release(grid, POSTCENSAL_PATTERN), filters=(2, 3, 4), counties=None)
     v = v.withColumn("jurisdiction", plain_name(attribute_text("Jurisdiction")))
     sums = v.groupBy("jurisdiction", "year").agg(strict_sum("value").alias("population"))
     out = add_changes(sums, ["population"], ["jurisdiction"], "year", dec)

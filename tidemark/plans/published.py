@@ -14,9 +14,9 @@ from tidemark.operators.sheets import latest_release
 from tidemark.sources.workbooks import POSTCENSAL_PATTERN
 
 
-def published_county_population(cells: DataFrame, from_year: int = SPLIT_VINTAGE) -> DataFrame:
+def published_county_population(grid: DataFrame, from_year: int = SPLIT_VINTAGE) -> DataFrame:
     """County totals of the latest post-censal release for each year column from ``from_year``."""
-    v = _postcensal_values(latest_release(cells, POSTCENSAL_PATTERN))
+    v = _postcensal_values(latest_release(grid, POSTCENSAL_PATTERN))
     return v.where(F.col("year") >= from_year).select(
         F.col("County_text").alias("geography"), "year", F.col("value").alias("published_pop")
     )
@@ -34,9 +34,9 @@ def _county_sums(facts: DataFrame, dim: DataFrame, measure: str, base_year_col=N
     )
 
 
-def parcel_vs_published_population(facts: DataFrame, dim: DataFrame, cells: DataFrame) -> DataFrame:
+def parcel_vs_published_population(facts: DataFrame, dim: DataFrame, grid: DataFrame) -> DataFrame:
     """County population from parcels against the published county estimate, per year since 2020."""
-    pub = published_county_population(cells)
+    pub = published_county_population(grid)
     sums = _county_sums(facts, dim, "pop", base_year_col=F.lit(BASE_YEAR_LATE))
     j = pub.join(sums, (pub.geography == sums._g) & (pub.year == sums._y), "left")
     parcel = F.coalesce(F.col("_parcel"), F.lit(0.0))
@@ -50,9 +50,9 @@ def parcel_vs_published_population(facts: DataFrame, dim: DataFrame, cells: Data
     )
 
 
-def parcel_vs_published_housing(facts: DataFrame, dim: DataFrame, cells: DataFrame) -> DataFrame:
+def parcel_vs_published_housing(facts: DataFrame, dim: DataFrame, grid: DataFrame) -> DataFrame:
     """County housing units from parcels against the published total, per year with parcel estimates."""
-    pub = published_county_housing(cells)
+    pub = published_county_housing(grid)
     years = facts.select(F.col("estimate_year").alias("_fy")).distinct()
     pub = pub.join(F.broadcast(years), pub.year == years._fy, "left_semi")
     sums = _county_sums(facts, dim, "hu", base_year_col=base_year("estimate_year"))
@@ -69,14 +69,14 @@ def parcel_vs_published_housing(facts: DataFrame, dim: DataFrame, cells: DataFra
 
 
 def parcel_control_to_county(
-    facts: DataFrame, dim: DataFrame, cells: DataFrame, year: int = 2024, vintage: int = 2024
+    facts: DataFrame, dim: DataFrame, grid: DataFrame, year: int = 2024, vintage: int = 2024
 ) -> DataFrame:
     """Scale parcel population so each core county adds up to the published estimate.
 
     The county factors form a table of at most four rows, one per core
     county, so they are broadcast to the parcel rows.
     """
-    pub = published_county_population(cells).where(F.col("year") == year)
+    pub = published_county_population(grid).where(F.col("year") == year)
     chosen = facts.where((F.col("ofm_vintage") == vintage) & (F.col("estimate_year") == year))
     snap = dim.where(F.col("base_year") == BASE_YEAR_LATE).select(
         F.col("parcel_dim_id").alias("_dim_id"), F.col("county_name").alias("county")

@@ -10,7 +10,7 @@ Everything after parsing is ordinary DataFrame work on the cell table.
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -122,6 +122,35 @@ def header_cells(cells: DataFrame, sheets=ESTIMATE_SHEETS) -> DataFrame:
     ).where(F.col("header") != "")
 
 
+# Identifying columns of the estimate sheets, carried onto every cell of their row.
+ROW_ATTRIBUTES = ("Line", "Filter", "County", "Jurisdiction")
+
+
+def sheet_grid(cells: DataFrame) -> DataFrame:
+    """Every data row of the estimate sheets against every header of its own sheet.
+
+    One row per (data row, header column) with the cell's text and number,
+    both NULL for a blank cell, as a dense sheet reader gives them; the row's
+    identifying columns (Line, Filter, County, Jurisdiction) are attached as
+    ``<name>_text`` and ``<name>_number``.  The pairing is per sheet, so the
+    grid is as large as the sheets themselves.
+    """
+    promoted = promote_headers(cells)
+    rows = promoted.select("path", "sheet", "row_idx").distinct()
+    headers = header_cells(cells)
+    g = rows.join(headers, ["path", "sheet"], "inner").join(
+        cells.select("path", "sheet", "row_idx", "col_idx", "text", "number"),
+        ["path", "sheet", "row_idx", "col_idx"],
+        "left",
+    )
+    w = Window.partitionBy("path", "sheet", "row_idx")
+    attrs = {}
+    for n in ROW_ATTRIBUTES:
+        attrs[f"{n}_text"] = F.max(F.when(F.col("header") == n, F.col("text"))).over(w)
+        attrs[f"{n}_number"] = F.max(F.when(F.col("header") == n, F.col("number"))).over(w)
+    return g.withColumns(attrs)
+
+
 def workbook_header_promotion(cells: DataFrame) -> DataFrame:
     """Promoted cells with the header's spaces written as dots."""
     p = promote_headers(cells)
