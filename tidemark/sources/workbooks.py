@@ -9,7 +9,7 @@ Everything after parsing is ordinary DataFrame work on the cell table.
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,12 +63,19 @@ def unreadable_workbooks(files: DataFrame) -> DataFrame:
 
 
 def write_ingest(files: DataFrame, cells_path: str, quarantine_path: str) -> DataFrame:
-    """Parse once, write the cell table and the quarantine table, return the stored cells."""
-    parsed = parse_workbooks(files)
-    parsed.write.mode("overwrite").parquet(cells_path + "._parsed")
-    stored = files.sparkSession.read.parquet(cells_path + "._parsed")
-    stored.where(F.col("reason").isNull()).select(*CELL_COLUMNS).write.mode("overwrite").parquet(cells_path)
-    stored.where(F.col("reason").isNotNull()).select("path", "reason").write.mode("overwrite").parquet(quarantine_path)
+    """Parse once, write the cell table and the quarantine table, and return the stored cells.
+
+    The parsed rows are persisted between the two writes so the workbooks are
+    parsed once; lost blocks are parsed again from the lineage.
+    """
+    parsed = parse_workbooks(files).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parsed.where(F.col("reason").isNull()).select(*CELL_COLUMNS).write.mode("overwrite").parquet(cells_path)
+        parsed.where(F.col("reason").isNotNull()).select("path", "reason").write.mode("overwrite").parquet(
+            quarantine_path
+        )
+    finally:
+        parsed.unpersist()
     return files.sparkSession.read.parquet(cells_path)
 
 
