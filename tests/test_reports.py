@@ -158,3 +158,14 @@ def test_every_registered_report_runs_on_odd_rows(spark):
                  "parcel_vs_published_population", "parcel_vs_published_housing", "county_population_forecast",
                  "housing_header_parse", "population_region_total", "late_update_watermark"):
         getattr(jobs, name)(spark, odd).collect()
+
+
+def test_housing_release_revisions_chain_to_latest_totals(spark, sf001):
+    rev = jobs.housing_release_revision_diff(spark, sf001)
+    latest = rev.agg(F.max("release")).collect()[0][0]
+    totals = {(r.geography, r.year): r.estimate for r in jobs.housing_estimate_long(spark, sf001).where("type = 'total'").collect()}
+    rows = rev.where(F.col("release") == latest).collect()
+    assert rows
+    for r in rows:
+        assert r.total == totals[(r.geography, r.year)]
+        assert r.previous_release < r.release

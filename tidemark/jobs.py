@@ -354,3 +354,19 @@ def family_growth_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def household_imputation(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return imputation.household_imputation(t.parcel_facts, t.parcel_dim)
+
+
+# Further reports ------------------------------------------------------------------
+
+def station_area_growth_by_jurisdiction(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return parcel_reports.station_area_growth_by_jurisdiction(t.parcel_facts, t.parcel_dim)
+
+
+def regional_geography_share_of_growth(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return parcel_reports.regional_geography_share_of_growth(t.parcel_facts, t.parcel_dim)
+
+
+def housing_release_revision_diff(spark: SparkSession, folder: str) -> DataFrame:
+    return housing.housing_release_revision_diff(_grid(spark, folder))

@@ -162,3 +162,31 @@ def published_county_housing(grid: DataFrame) -> DataFrame:
         "geography", "year", F.col("estimate").alias("published_hu")
     )
 
+
+
+def housing_release_revision_diff(grid: DataFrame) -> DataFrame:
+    """How each housing workbook release revised a core county's total housing units.
+
+    One row per county, year and release that an earlier readable release
+    also publishes: the revision is the total minus that of the highest
+    earlier release.
+    """
+    from pyspark.sql import Window
+
+    from tidemark.operators.sheets import files_matching
+
+    county_rows = [f"{c} County" for c in CORE_COUNTIES]
+    g = files_matching(grid, HOUSING_PATTERN).where(
+        (F.col("sheet") == "Housing Units") & F.col("Jurisdiction_text").isin(county_rows) & is_housing_header()
+    ).withColumns(header_parts())
+    totals = g.where(F.col("type") == "total").select(
+        F.regexp_replace(F.col("Jurisdiction_text"), " County", "").alias("geography"),
+        "year",
+        "release",
+        whole_or_zero(cell_number("number", "text")).alias("total"),
+    )
+    w = Window.partitionBy("geography", "year").orderBy("release")
+    lagged = totals.withColumns({"previous_release": F.lag("release").over(w), "_prev": F.lag("total").over(w)})
+    return lagged.where(F.col("previous_release").isNotNull()).select(
+        "geography", "year", "release", "previous_release", "total", (F.col("total") - F.col("_prev")).alias("revision")
+    )

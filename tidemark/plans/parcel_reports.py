@@ -260,3 +260,62 @@ def parcel_units_quantiles(
     q = F.percentile_approx(F.coalesce(F.col("hu"), F.lit(0.0)), [0.5, 0.9, 0.99], accuracy)
     g = j.groupBy("county").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return g.select("county", "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
+
+
+def station_area_growth_by_jurisdiction(
+    facts: DataFrame,
+    dim: DataFrame,
+    years: Sequence[int] = DEFAULT_YEARS,
+    class_column: str = "hct_station_area_vision_2050",
+    dec: int = 0,
+) -> DataFrame:
+    """Growth inside station areas per city or unincorporated area and year.
+
+    For matched facts, per county and jurisdiction: each measure, its part
+    inside station areas, their changes against the previous requested year
+    and the inside part's share of the change.
+    """
+    from tidemark.functions.expressions import IN_STATION_AREA
+
+    require_column(dim, class_column)
+    parts = enriched_partials(
+        parcel_year_partials(parcel_fact_scan(facts, years)),
+        dim,
+        {"county": "county_name", "jurisdiction": "jurisdiction", "hct": class_column},
+    ).withColumnRenamed("estimate_year", "year")
+    sums = parts.where("matched").groupBy("year", "county", "jurisdiction").agg(
+        *measure_sums({"": None, "_in_hct": F.col("hct") == IN_STATION_AREA}, dec)
+    )
+    series = [c for m in MEASURES for c in (m, f"{m}_in_hct")]
+    out = add_changes(sums, series, ["county", "jurisdiction"], "year", dec, previous=previous_in(years, "year"))
+    cols = ["year", "county", "jurisdiction"]
+    for m in MEASURES:
+        out = out.withColumn(f"{m}_in_hct_share_of_chg", ieee_divide(f"{m}_in_hct_chg", f"{m}_chg"))
+        cols += [m, f"{m}_in_hct", f"{m}_chg", f"{m}_in_hct_chg", f"{m}_in_hct_share_of_chg"]
+    return out.select(*cols)
+
+
+def regional_geography_share_of_growth(
+    facts: DataFrame,
+    dim: DataFrame,
+    years: Sequence[int] = DEFAULT_YEARS,
+    class_column: str = "regional_geography",
+    dec: int = 0,
+) -> DataFrame:
+    """Each planning class's share of the region's yearly change in people, homes and households.
+
+    Class changes are those of :func:`growth_by_parcel_class`; the region's
+    change is that of the rounded region total over all chosen facts, matched
+    or not.  The region series has one row per year, so its window is tiny.
+    """
+    classes = growth_by_parcel_class(facts, dim, years, class_column, dec)
+    region = parcel_year_partials(parcel_fact_scan(facts, years)).groupBy(F.col("estimate_year").alias("year")).agg(
+        *measure_sums(None, dec)
+    )
+    region = add_changes(region, MEASURES, [], "year", dec, previous=previous_in(years, "year")).select(
+        F.col("year").alias("_y"), *[F.col(f"{m}_chg").alias(f"_r_{m}") for m in MEASURES]
+    )
+    j = classes.join(region, classes.year == region._y, "inner")
+    return j.select(
+        "year", "class_value", *[ieee_divide(f"{m}_chg", f"_r_{m}").alias(f"{m}_share") for m in MEASURES]
+    )

@@ -7,8 +7,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every report relies on: adaptive execution re-plans joins and
-# splits skewed partitions at run time; UTC keeps calendar days stable.
+# splits skewed partitions at run time; UTC keeps calendar days stable; the
+# RocksDB state store keeps large streaming state (one entry per delivered
+# update for de-duplication) off the JVM heap.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
