@@ -11,8 +11,7 @@ from tidemark.sources.tables import read_table
 
 
 def test_approx_parcel_count_within_five_percent(spark, sf01):
-    from tidemark.operators.enrich import enrich_parcels
-    from tidemark.sources.parcels import parcel_dim_scan, parcel_fact_scan
+    from tidemark.sources.parcels import parcel_fact_scan
 
     facts = read_table(spark, sf01, "parcel_facts")
     dim = read_table(spark, sf01, "parcel_dim")
@@ -33,7 +32,6 @@ def test_approx_parcel_count_within_five_percent(spark, sf01):
     for r in both:
         assert r.parcels_estimate is not None and r.exact is not None
         assert abs(r.parcels_estimate - r.exact) <= 0.05 * max(r.exact, 1)
-    assert enrich_parcels and parcel_dim_scan
 
 
 def test_quantiles_lie_within_one_percent_of_rank(spark, sf01):

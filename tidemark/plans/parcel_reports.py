@@ -20,8 +20,6 @@ from tidemark.functions.expressions import (
     REGION,
     ieee_divide,
     previous_in,
-    round_half_even,
-    strict_sum,
     strict_sum_of_partials,
 )
 from tidemark.operators.enrich import enriched_partials, measure_sums, parcel_year_partials

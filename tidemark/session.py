@@ -25,9 +25,15 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tidemark") -> SparkSession:
-    """A local session with the recommended settings, for development and tests."""
-    builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "tidemark", driver_memory: str = "16g"
+) -> SparkSession:
+    """A local session with the recommended settings, for development and tests.
+
+    In local mode the driver JVM runs every task, so its heap is the memory
+    that matters; it only applies when this call starts the JVM.
+    """
+    builder = SparkSession.builder.master(f"local[{cores}]").appName(app).config("spark.driver.memory", driver_memory)
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
