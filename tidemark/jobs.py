@@ -28,14 +28,17 @@ def _t(spark: SparkSession, folder: str) -> Tables:
 # Parcel scans and enrichment -------------------------------------------------
 
 def parcel_fact_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts of 2010-2023, each year read only from the release chosen for it."""
     return parcels.parcel_fact_scan(_t(spark, folder).parcel_facts)
 
 
 def parcel_dim_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Parcel snapshots of both base years with county and the station-area class."""
     return parcels.parcel_dim_scan(_t(spark, folder).parcel_dim)
 
 
 def enrich_parcels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each chosen fact with the county and station-area class of its snapshot (left join)."""
     t = _t(spark, folder)
     return enrich.enrich_parcels(parcels.parcel_fact_scan(t.parcel_facts), parcels.parcel_dim_scan(t.parcel_dim))
 
@@ -43,53 +46,64 @@ def enrich_parcels(spark: SparkSession, folder: str) -> DataFrame:
 # Growth near transit -----------------------------------------------------------
 
 def transit_area_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Population, housing units and households inside and outside station areas."""
     t = _t(spark, folder)
     return transit.transit_area_growth(t.parcel_facts, t.parcel_dim)
 
 
 def station_area_level_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each year's level that lies inside station areas, from rounded values."""
     return transit.station_area_level_share(transit_area_growth(spark, folder))
 
 
 def cumulative_growth_since_first_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Growth of each measure since the first report year, per core county and region."""
     return transit.cumulative_growth_since_first_year(transit_area_growth(spark, folder))
 
 
 def station_area_share_of_period_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of the period's growth that happened inside station areas."""
     return transit.station_area_share_of_period_growth(transit_area_growth(spark, folder))
 
 
 def county_by_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Strict rounded sums per year, county and station-area class."""
     t = _t(spark, folder)
     return transit.county_by_class(t.parcel_facts, t.parcel_dim)
 
 
 def county_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Strict rounded sums per year and county over all classes."""
     t = _t(spark, folder)
     return transit.county_total(t.parcel_facts, t.parcel_dim)
 
 
 def region_by_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Strict rounded sums per year and class over the whole region."""
     t = _t(spark, folder)
     return transit.region_by_class(t.parcel_facts, t.parcel_dim)
 
 
 def region_grand_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Strict rounded sums per year over every fact, matched or not."""
     t = _t(spark, folder)
     return transit.region_grand_total(t.parcel_facts, t.parcel_dim)
 
 
 def class_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per year and county with each measure inside and outside station areas."""
     t = _t(spark, folder)
     return transit.class_pivot(t.parcel_facts, t.parcel_dim)
 
 
 def household_size_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Persons per household by year, core county or region, and class (or all)."""
     t = _t(spark, folder)
     return transit.household_size_by_area(t.parcel_facts, t.parcel_dim)
 
 
 def occupancy_rate_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Occupied share of housing units by year, core county or region, and class (or all)."""
     t = _t(spark, folder)
     return transit.occupancy_rate_by_area(t.parcel_facts, t.parcel_dim)
 
@@ -97,46 +111,55 @@ def occupancy_rate_by_area(spark: SparkSession, folder: str) -> DataFrame:
 # Other parcel reports -----------------------------------------------------------
 
 def growth_by_parcel_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly sums and changes per value of a named parcel class column."""
     t = _t(spark, folder)
     return parcel_reports.growth_by_parcel_class(t.parcel_facts, t.parcel_dim)
 
 
 def jurisdiction_growth_from_parcels(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly sums and changes per county and jurisdiction of matched facts."""
     t = _t(spark, folder)
     return parcel_reports.jurisdiction_growth_from_parcels(t.parcel_facts, t.parcel_dim)
 
 
 def unmatched_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year: fact rows, rows without a snapshot, NULL keys, unmatched keys and population."""
     t = _t(spark, folder)
     return parcel_reports.unmatched_facts(t.parcel_facts, t.parcel_dim)
 
 
 def latest_estimate_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Per core county and region and every estimated year, sums from the newest release."""
     t = _t(spark, folder)
     return parcel_reports.latest_estimate_series(t.parcel_facts, t.parcel_dim)
 
 
 def vintage_revision_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """County population per year and vintage with its revision against the previous vintage."""
     t = _t(spark, folder)
     return parcel_reports.vintage_revision_diff(t.parcel_facts, t.parcel_dim)
 
 
 def new_parcel_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Each county's housing growth and the part of it on parcels new since the 2014 snapshot."""
     t = _t(spark, folder)
     return parcel_reports.new_parcel_growth(t.parcel_facts, t.parcel_dim)
 
 
 def parcel_growth_top_k(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``k`` parcels with the largest housing-unit growth between two years."""
     t = _t(spark, folder)
     return parcel_reports.parcel_growth_top_k(t.parcel_facts, t.parcel_dim)
 
 
 def approx_parcel_count_by_county(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct populated parcels per year and county (HyperLogLog++ sketches)."""
     t = _t(spark, folder)
     return parcel_reports.approx_parcel_count_by_county(t.parcel_facts, t.parcel_dim)
 
 
 def parcel_units_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of housing units per parcel and core county."""
     t = _t(spark, folder)
     return parcel_reports.parcel_units_quantiles(t.parcel_facts, t.parcel_dim)
 
@@ -144,39 +167,47 @@ def parcel_units_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 # Data quality -----------------------------------------------------------------
 
 def dim_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Parcels whose snapshot of a base year has more than one row."""
     return quality.dim_duplicate_keys(_t(spark, folder).parcel_dim)
 
 
 def fact_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vintage and year: rows, distinct rows and keys loaded more than once."""
     return quality.fact_duplicate_rows(_t(spark, folder).parcel_facts)
 
 
 def fact_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vintage and year: missing keys and values, negatives and over-occupied rows."""
     return quality.fact_quality_report(_t(spark, folder).parcel_facts)
 
 
 def parcel_fact_validate(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean parcel facts, each distinct row once; rejected rows carry a reason (see quality.write_validated)."""
     clean, _ = quality.validate_facts(_t(spark, folder).parcel_facts)
     return clean
 
 
 def base_year_class_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Parcels whose county or class differs between their 2014 and 2018 snapshots."""
     return quality.base_year_class_changes(_t(spark, folder).parcel_dim)
 
 
 # Delivery feed ------------------------------------------------------------------
 
 def parcel_fact_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The facts after the whole feed: each updated key carries its latest delivered value."""
     t = _t(spark, folder)
     return feed.parcel_fact_merge(t.parcel_facts, t.parcel_fact_updates)
 
 
 def vintage_partition_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the vintages that only the feed delivers, one per key with an upsert winner."""
     t = _t(spark, folder)
     return feed.vintage_partition_load(t.parcel_facts, t.parcel_fact_updates)
 
 
 def update_batch_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery batch: rows, records, deletes, late records, lateness and delivery span."""
     return feed.update_batch_audit(_t(spark, folder).parcel_fact_updates)
 
 
@@ -198,104 +229,129 @@ def _grid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every non-empty cell of every readable workbook; unreadable files are set aside."""
     return _cells(spark, folder)
 
 
 def workbook_header_promotion(spark: SparkSession, folder: str) -> DataFrame:
+    """Promoted cells with the header's spaces written as dots."""
     return workbooks.workbook_header_promotion(_cells(spark, folder))
 
 
 def sheet_numeric_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure cells of every estimate sheet whose content is not a number."""
     return population.sheet_numeric_quarantine(_cells(spark, folder))
 
 
 def intercensal_population_long(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per core county and year of the inter-censal sheet."""
     return population.intercensal_population_long(_grid(spark, folder))
 
 
 def postcensal_population_long(spark: SparkSession, folder: str) -> DataFrame:
+    """County totals of the latest post-censal release, one row per core county and year after 2020."""
     return population.postcensal_population_long(_grid(spark, folder))
 
 
 def population_series_splice(spark: SparkSession, folder: str) -> DataFrame:
+    """Inter-censal years up to 2020 followed by post-censal years after it."""
     return population.population_series_splice(_grid(spark, folder))
 
 
 def population_region_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Region population per year: the strict sum of the core counties present."""
     return population.population_region_total(_grid(spark, folder))
 
 
 def population_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Annual population per core county and region, with change and change over level."""
     return population.population_trend(_grid(spark, folder))
 
 
 def population_by_release(spark: SparkSession, folder: str) -> DataFrame:
+    """County totals of every readable post-censal release, 2020 census column included."""
     return population.population_by_release(_grid(spark, folder))
 
 
 def release_revision_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Revision of each county figure against the highest earlier release that has it."""
     return population.release_revision_diff(_grid(spark, folder))
 
 
 def intercensal_postcensal_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2020 census count of each core county: inter-censal sheet against every release."""
     return population.intercensal_postcensal_overlap(_grid(spark, folder))
 
 
 def jurisdiction_sum_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per release, county and year: the county total against the sum of its parts."""
     return population.jurisdiction_sum_check(_grid(spark, folder))
 
 
 def jurisdiction_population_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Annual population of every city and unincorporated area of the latest release."""
     return population.jurisdiction_population_trend(_grid(spark, folder))
 
 
 def county_population_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Straight-line population forecast 2025-2030 per core county and region from the last ten years."""
     return population.county_population_forecast(population.population_trend(_grid(spark, folder)))
 
 
 def housing_header_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Each measure header of the latest housing workbook with its decoded parts."""
     return housing.housing_header_parse(_cells(spark, folder))
 
 
 def housing_estimate_long(spark: SparkSession, folder: str) -> DataFrame:
+    """County rows of the latest housing workbook: one row per county, year and type."""
     return housing.housing_estimate_long(_grid(spark, folder))
 
 
 def housing_region_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Region housing units per year and type: the sum of the core counties."""
     return housing.housing_region_by_type(_grid(spark, folder))
 
 
 def housing_type_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """One wide row per geography and year with sf, mf, mh and total."""
     return housing.housing_type_pivot(_grid(spark, folder))
 
 
 def housing_type_share_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of the stock in each structure type, per geography and year."""
     return housing.housing_type_share_trend(_grid(spark, folder))
 
 
 def housing_unit_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Housing stock by type with each type's change and share of the total change."""
     return housing.housing_unit_trend(_grid(spark, folder))
 
 
 def housing_total_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Published total against the sum of the three structure types, per county and year."""
     return housing.housing_total_consistency(_grid(spark, folder))
 
 
 def jurisdiction_housing_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Housing units by type for every city and unincorporated area of the latest workbook."""
     return housing.jurisdiction_housing_trend(_grid(spark, folder))
 
 
 def parcel_vs_published_population(spark: SparkSession, folder: str) -> DataFrame:
+    """County population from parcels against the published county estimate, per year since 2020."""
     t = _t(spark, folder)
     return published.parcel_vs_published_population(t.parcel_facts, t.parcel_dim, _grid(spark, folder))
 
 
 def parcel_vs_published_housing(spark: SparkSession, folder: str) -> DataFrame:
+    """County housing units from parcels against the published total, per year with parcel estimates."""
     t = _t(spark, folder)
     return published.parcel_vs_published_housing(t.parcel_facts, t.parcel_dim, _grid(spark, folder))
 
 
 def parcel_control_to_county(spark: SparkSession, folder: str) -> DataFrame:
+    """Scale parcel population so each core county adds up to the published estimate."""
     t = _t(spark, folder)
     return published.parcel_control_to_county(t.parcel_facts, t.parcel_dim, _grid(spark, folder))
 
@@ -311,30 +367,35 @@ def _run(query) -> None:
 
 
 def parcel_fact_update_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the delivery feed as a stream, then return the facts with every update applied."""
     paths = StreamPaths(new_run_dir(spark, "parcel_fact_update_stream"))
     _run(feed_streams.start_update_stream(_feed(spark, folder), paths))
     return feed_streams.current_facts(_t(spark, folder).parcel_facts, paths)
 
 
 def update_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Store each delivered update once, streaming, and return the stored records."""
     paths = StreamPaths(new_run_dir(spark, "update_dedup_stream"))
     _run(feed_streams.start_dedup_stream(_feed(spark, folder), paths))
     return spark.read.schema(_t(spark, folder).parcel_fact_updates.schema).parquet(paths.table("updates"))
 
 
 def county_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Running county totals of the 2025 vintage, refreshed after every streamed batch."""
     paths = StreamPaths(new_run_dir(spark, "county_totals_stream"))
     _run(feed_streams.start_county_totals_stream(_feed(spark, folder), _t(spark, folder).parcel_dim, paths))
     return spark.read.parquet(paths.table("totals"))
 
 
 def revision_counts_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct revisions per day of revision time, vintage and operation, streamed; late records kept."""
     paths = StreamPaths(new_run_dir(spark, "revision_counts_by_day"))
     _run(feed_streams.start_revision_counts_stream(_feed(spark, folder), paths))
     return spark.read.parquet(paths.table("counts"))
 
 
 def late_update_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly revision counts, streamed with a six-hour watermark; later records are discarded."""
     paths = StreamPaths(new_run_dir(spark, "late_update_watermark"))
     _run(feed_streams.start_hourly_watermark_stream(_feed(spark, folder), paths))
     return spark.read.parquet(paths.table("hourly"))
@@ -343,15 +404,18 @@ def late_update_watermark(spark: SparkSession, folder: str) -> DataFrame:
 # Parcel families -----------------------------------------------------------------
 
 def parcel_family_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each parcel of the lineage table with its family (smallest member) and family size."""
     return lineage.parcel_family_components(_t(spark, folder).parcel_lineage)
 
 
 def family_growth_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Housing units of each family in a year on the 2014 base and a year on the 2018 base."""
     t = _t(spark, folder)
     return lineage.family_growth_rollup(t.parcel_lineage, t.parcel_dim, t.parcel_facts)
 
 
 def household_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fact row, with missing households filled from the model where inputs are known."""
     t = _t(spark, folder)
     return imputation.household_imputation(t.parcel_facts, t.parcel_dim)
 
@@ -359,14 +423,17 @@ def household_imputation(spark: SparkSession, folder: str) -> DataFrame:
 # Further reports ------------------------------------------------------------------
 
 def station_area_growth_by_jurisdiction(spark: SparkSession, folder: str) -> DataFrame:
+    """Growth inside station areas per city or unincorporated area and year."""
     t = _t(spark, folder)
     return parcel_reports.station_area_growth_by_jurisdiction(t.parcel_facts, t.parcel_dim)
 
 
 def regional_geography_share_of_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Each planning class's share of the region's yearly change in people, homes and households."""
     t = _t(spark, folder)
     return parcel_reports.regional_geography_share_of_growth(t.parcel_facts, t.parcel_dim)
 
 
 def housing_release_revision_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """How each housing workbook release revised a core county's total housing units."""
     return housing.housing_release_revision_diff(_grid(spark, folder))
