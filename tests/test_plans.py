@@ -15,10 +15,12 @@ def test_transit_plan_shape(spark, sf001):
     assert plan.count("Window") == 1
     assert "Expand" in plan
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
-    facts_scan = [s for s in scans if "parcel_facts" in s][0]
+    facts_scan = [s for s in scans if "parcel_facts.parquet" in s][0]
     assert "PushedFilters" in facts_scan and "ofm_vintage" in facts_scan
     assert "block_geoid" not in facts_scan.split("ReadSchema")[1]
-    dim_scan = [s for s in scans if "parcel_dim" in s][0]
+    assert len([s for s in scans if "parcel_facts.parquet" in s]) == 1
+    assert len([s for s in scans if "parcel_dim.parquet" in s]) == 1
+    dim_scan = [s for s in scans if "parcel_dim.parquet" in s][0]
     assert "land_use" not in dim_scan.split("ReadSchema")[1]
 
 
