@@ -12,9 +12,14 @@ from oracle import normalized
 
 
 def test_cli_writes_a_report_table(spark, sf001, scratch):
+    import pytest
+
     out = os.path.join(scratch, "transit")
     assert main(["run", "transit_area_growth", "--tables", sf001, "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+    with pytest.raises(Exception):
+        main(["run", "transit_area_growth", "--tables", sf001, "--out", out])
+    assert main(["run", "transit_area_growth", "--tables", sf001, "--out", out, "--overwrite"]) == 0
     assert "transit_area_growth" in report_names()
 
 
@@ -31,7 +36,7 @@ def test_merged_facts_rerun_is_stable(spark, sf001, scratch):
     target = os.path.join(scratch, "merged")
     feed.write_merged_facts(facts, updates, target)
     first = normalized(spark.read.parquet(target).select(*facts.columns).collect(), range(7))
-    feed.write_merged_facts(facts, updates, target)
+    feed.write_merged_facts(facts, updates, target, mode="overwrite")
     second = normalized(spark.read.parquet(target).select(*facts.columns).collect(), range(7))
     assert first == second
 

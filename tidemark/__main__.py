@@ -4,7 +4,8 @@
     python -m tidemark run transit_area_growth --tables /data/tables --out /data/reports/transit
     python -m tidemark ingest --tables /data/tables --out /data/workbooks
 
-``run`` writes the report as Parquet to ``--out`` (overwriting it).  The
+``run`` writes the report as Parquet to ``--out``; an existing table there
+is replaced only with ``--overwrite``.  The
 session comes from ``spark-submit`` or, without one, a local session.
 """
 
@@ -41,9 +42,11 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("report", choices=report_names())
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
     run.add_argument("--out", required=True, help="where to write the result as Parquet")
+    run.add_argument("--overwrite", action="store_true", help="replace an existing result table")
     ingest = sub.add_parser("ingest", help="parse the workbooks into a cell table and a quarantine table")
     ingest.add_argument("--tables", required=True)
     ingest.add_argument("--out", required=True)
+    ingest.add_argument("--overwrite", action="store_true", help="replace existing tables")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -52,13 +55,14 @@ def main(argv: list[str] | None = None) -> int:
     spark = _session()
     if args.command == "run":
         df = getattr(jobs, args.report)(spark, args.tables)
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.mode("overwrite" if args.overwrite else "errorifexists").parquet(args.out)
         return 0
     from tidemark.sources import workbooks
     from tidemark.sources.tables import read_table
 
     files = read_table(spark, args.tables, "workbook_files")
-    workbooks.write_ingest(files, f"{args.out}/cells", f"{args.out}/quarantine")
+    mode = "overwrite" if args.overwrite else "errorifexists"
+    workbooks.write_ingest(files, f"{args.out}/cells", f"{args.out}/quarantine", mode)
     return 0
 
 

@@ -31,6 +31,7 @@ def files_matching(cells: DataFrame, pattern: str, with_release: bool = True) ->
 def latest_release(cells: DataFrame, pattern: str) -> DataFrame:
     """Cells of the readable workbook family with the highest release number."""
     c = files_matching(cells, pattern)
+    # A single-row aggregate, safe to broadcast.
     top = c.agg(F.max("release").alias("_top"))
     return c.join(F.broadcast(top), c.release == top._top, "left_semi")
 

@@ -52,13 +52,15 @@ def parcel_fact_merge(facts: DataFrame, updates: DataFrame) -> DataFrame:
     return merge_updates(facts, updates)
 
 
-def write_merged_facts(facts: DataFrame, updates: DataFrame, target: str) -> None:
+def write_merged_facts(facts: DataFrame, updates: DataFrame, target: str, mode: str = "errorifexists") -> None:
     """Write the merged facts table, one partition folder per vintage.
 
-    The result depends only on the inputs, so a rerun leaves the same table.
-    ``target`` must differ from the location the facts are read from.
+    The result depends only on the inputs, so a rerun with
+    ``mode="overwrite"`` leaves the same table; by default an existing table
+    is left alone.  ``target`` must differ from the location the facts are
+    read from.
     """
-    merge_updates(facts, updates).write.mode("overwrite").partitionBy("ofm_vintage").parquet(target)
+    merge_updates(facts, updates).write.mode(mode).partitionBy("ofm_vintage").parquet(target)
 
 
 def vintage_partition_load(facts: DataFrame, updates: DataFrame) -> DataFrame:
@@ -69,9 +71,9 @@ def vintage_partition_load(facts: DataFrame, updates: DataFrame) -> DataFrame:
 def load_new_vintages(facts: DataFrame, updates: DataFrame, store: str) -> DataFrame:
     """Write each new vintage as its own partition of the estimates store.
 
-    Dynamic partition overwrite replaces only the partitions being written,
-    so existing vintages stay untouched and a rerun replaces the new
-    partition instead of appending to it.
+    Dynamic partition overwrite replaces only the partitions of the vintages
+    being loaded, so existing vintages stay untouched and a rerun replaces
+    the new partition (its own earlier output) instead of appending to it.
     """
     rows = new_vintage_rows(facts, updates)
     (

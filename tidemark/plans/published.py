@@ -53,6 +53,7 @@ def parcel_vs_published_population(facts: DataFrame, dim: DataFrame, grid: DataF
 def parcel_vs_published_housing(facts: DataFrame, dim: DataFrame, grid: DataFrame) -> DataFrame:
     """County housing units from parcels against the published total, per year with parcel estimates."""
     pub = published_county_housing(grid)
+    # One row per estimate year: a calendar-bounded table, safe to broadcast.
     years = facts.select(F.col("estimate_year").alias("_fy")).distinct()
     pub = pub.join(F.broadcast(years), pub.year == years._fy, "left_semi")
     sums = _county_sums(facts, dim, "hu", base_year_col=base_year("estimate_year"))

@@ -92,11 +92,14 @@ def reason_counts(rejected: DataFrame) -> DataFrame:
     return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def write_validated(facts: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write clean rows and the quarantine table; return row counts per reason."""
+def write_validated(facts: DataFrame, clean_path: str, quarantine_path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write clean rows and the quarantine table; return row counts per reason.
+
+    Existing tables are left alone unless ``mode="overwrite"`` is asked for.
+    """
     clean, rejected = validate_facts(facts)
-    clean.write.mode("overwrite").partitionBy("ofm_vintage").parquet(clean_path)
-    rejected.write.mode("overwrite").partitionBy("reason").parquet(quarantine_path)
+    clean.write.mode(mode).partitionBy("ofm_vintage").parquet(clean_path)
+    rejected.write.mode(mode).partitionBy("reason").parquet(quarantine_path)
     spark = facts.sparkSession
     stored = spark.read.parquet(quarantine_path)
     counts = reason_counts(stored)

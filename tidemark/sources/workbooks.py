@@ -62,18 +62,17 @@ def unreadable_workbooks(files: DataFrame) -> DataFrame:
     return parse_workbooks(files).where(F.col("reason").isNotNull()).select("path", "reason")
 
 
-def write_ingest(files: DataFrame, cells_path: str, quarantine_path: str) -> DataFrame:
+def write_ingest(files: DataFrame, cells_path: str, quarantine_path: str, mode: str = "errorifexists") -> DataFrame:
     """Parse once, write the cell table and the quarantine table, and return the stored cells.
 
     The parsed rows are persisted between the two writes so the workbooks are
-    parsed once; lost blocks are parsed again from the lineage.
+    parsed once; lost blocks are parsed again from the lineage.  Existing
+    tables are left alone unless ``mode="overwrite"`` is asked for.
     """
     parsed = parse_workbooks(files).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        parsed.where(F.col("reason").isNull()).select(*CELL_COLUMNS).write.mode("overwrite").parquet(cells_path)
-        parsed.where(F.col("reason").isNotNull()).select("path", "reason").write.mode("overwrite").parquet(
-            quarantine_path
-        )
+        parsed.where(F.col("reason").isNull()).select(*CELL_COLUMNS).write.mode(mode).parquet(cells_path)
+        parsed.where(F.col("reason").isNotNull()).select("path", "reason").write.mode(mode).parquet(quarantine_path)
     finally:
         parsed.unpersist()
     return files.sparkSession.read.parquet(cells_path)
