@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.expressions import (
     CORE_COUNTIES,
     REGION,
+    first_match_removed,
     geography_rank,
     ieee_divide,
     plain_number,
@@ -44,8 +45,9 @@ def is_population_header() -> Column:
 
 
 def _removed(col: Column, phrases) -> Column:
+    """Remove the first occurrence of each phrase, in order."""
     for p in phrases:
-        col = F.regexp_replace(col, re.escape(p), "")
+        col = first_match_removed(col, re.escape(p))
     return col
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -141,6 +141,11 @@ def start_dedup_stream(updates_stream: DataFrame, paths: StreamPaths) -> Streami
     )
 
 
+def utc_day(ts: str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def start_revision_counts_stream(updates_stream: DataFrame, paths: StreamPaths) -> StreamingQuery:
     """Distinct revisions per day of revision time, vintage and operation.
 
@@ -150,7 +155,7 @@ def start_revision_counts_stream(updates_stream: DataFrame, paths: StreamPaths)
     """
     deduped = updates_stream.dropDuplicates(["update_id"])
     late = (F.col("delivered_at") > F.col("revised_at") + F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")).cast("int")
-    counts = deduped.groupBy(F.to_date("revised_at").alias("day"), "ofm_vintage", "op").agg(
+    counts = deduped.groupBy(utc_day("revised_at").alias("day"), "ofm_vintage", "op").agg(
         F.count(F.lit(1)).alias("records"), F.sum(late).cast("long").alias("late_records")
     )
     out = paths.table("counts")
