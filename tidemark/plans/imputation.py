@@ -10,6 +10,7 @@ Imputed values are clipped to the range [0, housing units].
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -37,7 +38,7 @@ def household_model(training: DataFrame) -> PipelineModel:
         OneHotEncoder(inputCols=["_lu_idx"], outputCols=["_lu_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=["housing_units", "total_pop", "_lu_vec"], outputCol="_features"),
         LinearRegression(featuresCol="_features", labelCol="occupied_housing_units", predictionCol="_pred",
-                         regParam=0.0, solver="auto"),
+                         regParam=0.0, solver="normal"),
     ]
     return Pipeline(stages=stages).fit(training)
 
@@ -55,7 +56,14 @@ def household_imputation(facts: DataFrame, dim: DataFrame) -> DataFrame:
     population keep a NULL household count.
     """
     rows = facts_with_land_use(facts, dim)
-    model = household_model(known_rows(rows))
+    # Fitting makes several passes (label index, statistics, solve); keep the
+    # narrow training projection between them and release it after the fit.
+    train = known_rows(rows).select("housing_units", "total_pop", "land_use", "occupied_housing_units")
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = household_model(train)
+    finally:
+        train.unpersist()
     missing = rows.where(
         F.col("occupied_housing_units").isNull() & F.col("housing_units").isNotNull() & F.col("total_pop").isNotNull()
     )
