@@ -14,15 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _normalized(edges: DataFrame) -> DataFrame:
-    """Edges as distinct (hi, lo) pairs with hi > lo; self-loops dropped."""
-    return (
-        edges.select(F.greatest("u", "v").alias("hi"), F.least("u", "v").alias("lo"))
-        .where(F.col("hi") != F.col("lo"))
-        .distinct()
+def _oriented(edges: DataFrame) -> DataFrame:
+    """Edges as (hi, lo) pairs with hi > lo; self-loops dropped."""
+    return edges.select(F.greatest("u", "v").alias("hi"), F.least("u", "v").alias("lo")).where(
+        F.col("hi") != F.col("lo")
     )
 
 
+def _normalized(edges: DataFrame) -> DataFrame:
+    """Distinct oriented edges."""
+    return _oriented(edges).distinct()
+
+
 def _large_star(e: DataFrame) -> DataFrame:
     both = e.select(F.col("hi").alias("a"), F.col("lo").alias("b")).unionByName(
         e.select(F.col("lo").alias("a"), F.col("hi").alias("b"))
@@ -41,13 +44,13 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    """True when every hi has one lo and no lo is itself a hi."""
-    his = e.select(F.col("hi").alias("x"))
-    bad_lo = e.select(F.col("lo").alias("x")).join(his, "x", "left_semi").limit(1).count()
-    if bad_lo:
-        return False
-    multi = e.groupBy("hi").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).limit(1).count()
-    return multi == 0
+    """True when every hi has exactly one lo and no lo is itself a hi (one aggregate job)."""
+    roles = e.select(F.col("hi").alias("x"), F.lit(1).alias("as_hi"), F.lit(0).alias("as_lo")).unionByName(
+        e.select(F.col("lo").alias("x"), F.lit(0).alias("as_hi"), F.lit(1).alias("as_lo"))
+    )
+    per_node = roles.groupBy("x").agg(F.sum("as_hi").alias("n_hi"), F.max("as_lo").alias("is_lo"))
+    bad = per_node.where((F.col("n_hi") > 1) | ((F.col("n_hi") > 0) & (F.col("is_lo") == 1)))
+    return bad.limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, u: str, v: str, max_rounds: int = 200) -> DataFrame:
@@ -61,7 +64,7 @@ def connected_components(edges: DataFrame, u: str, v: str, max_rounds: int = 200
     for _ in range(max_rounds):
         if _is_star_forest(e):
             break
-        e = _normalized(_small_star(_normalized(_large_star(e)))).checkpoint()
+        e = _normalized(_small_star(_oriented(_large_star(e)))).checkpoint()
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     parent = e.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
