@@ -141,8 +141,8 @@ def sheet_grid(cells: DataFrame) -> DataFrame:
     ``<name>_text`` and ``<name>_number``.  The pairing is per sheet, so the
     grid is as large as the sheets themselves.
     """
-    promoted = promote_headers(cells)
-    rows = promoted.select("path", "sheet", "row_idx").distinct()
+    data = cells.where(F.col("sheet").isin(list(ESTIMATE_SHEETS))).where(F.col("row_idx") > header_row())
+    rows = data.select("path", "sheet", "row_idx").distinct()
     headers = header_cells(cells)
     g = rows.join(headers, ["path", "sheet"], "inner").join(
         cells.select("path", "sheet", "row_idx", "col_idx", "text", "number"),
