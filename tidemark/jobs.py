@@ -437,3 +437,9 @@ def regional_geography_share_of_growth(spark: SparkSession, folder: str) -> Data
 def housing_release_revision_diff(spark: SparkSession, folder: str) -> DataFrame:
     """How each housing workbook release revised a core county's total housing units."""
     return housing.housing_release_revision_diff(_grid(spark, folder))
+
+
+def station_area_growth_by_land_use(spark: SparkSession, folder: str) -> DataFrame:
+    """Growth inside station areas per land-use label and year, to see which uses carry it."""
+    t = _t(spark, folder)
+    return parcel_reports.station_area_growth_by_land_use(t.parcel_facts, t.parcel_dim)

@@ -260,39 +260,57 @@ def parcel_units_quantiles(
     return g.select("county", "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
 
 
-def station_area_growth_by_jurisdiction(
+def station_area_growth_by(
     facts: DataFrame,
     dim: DataFrame,
+    groups: dict[str, str],
     years: Sequence[int] = DEFAULT_YEARS,
     class_column: str = "hct_station_area_vision_2050",
     dec: int = 0,
 ) -> DataFrame:
-    """Growth inside station areas per city or unincorporated area and year.
+    """Growth inside station areas per group of snapshot attributes and year.
 
-    For matched facts, per county and jurisdiction: each measure, its part
-    inside station areas, their changes against the previous requested year
-    and the inside part's share of the change.
+    ``groups`` maps output names to parcel_dim columns.  For matched facts,
+    per group: each measure, its part inside station areas, their changes
+    against the previous requested year and the inside part's share of the
+    change.
     """
     from tidemark.functions.expressions import IN_STATION_AREA
 
-    require_column(dim, class_column)
+    for column in list(groups.values()) + [class_column]:
+        require_column(dim, column)
+    keys = list(groups)
     parts = enriched_partials(
         parcel_year_partials(parcel_fact_scan(facts, years)),
         dim,
-        {"county": "county_name", "jurisdiction": "jurisdiction", "hct": class_column},
+        {**groups, "hct": class_column},
     ).withColumnRenamed("estimate_year", "year")
-    sums = parts.where("matched").groupBy("year", "county", "jurisdiction").agg(
+    sums = parts.where("matched").groupBy("year", *keys).agg(
         *measure_sums({"": None, "_in_hct": F.col("hct") == IN_STATION_AREA}, dec)
     )
     series = [c for m in MEASURES for c in (m, f"{m}_in_hct")]
-    out = add_changes(sums, series, ["county", "jurisdiction"], "year", dec, previous=previous_in(years, "year"))
-    cols = ["year", "county", "jurisdiction"]
+    out = add_changes(sums, series, keys, "year", dec, previous=previous_in(years, "year"))
+    cols = ["year", *keys]
     for m in MEASURES:
         out = out.withColumn(f"{m}_in_hct_share_of_chg", ieee_divide(f"{m}_in_hct_chg", f"{m}_chg"))
         cols += [m, f"{m}_in_hct", f"{m}_chg", f"{m}_in_hct_chg", f"{m}_in_hct_share_of_chg"]
     return out.select(*cols)
 
 
+def station_area_growth_by_jurisdiction(
+    facts: DataFrame, dim: DataFrame, years: Sequence[int] = DEFAULT_YEARS, dec: int = 0
+) -> DataFrame:
+    """Growth inside station areas per city or unincorporated area and year."""
+    return station_area_growth_by(facts, dim, {"county": "county_name", "jurisdiction": "jurisdiction"}, years, dec=dec)
+
+
+def station_area_growth_by_land_use(
+    facts: DataFrame, dim: DataFrame, years: Sequence[int] = DEFAULT_YEARS, dec: int = 0
+) -> DataFrame:
+    """Growth inside station areas per land-use label and year, to see which uses carry it."""
+    return station_area_growth_by(facts, dim, {"land_use": "land_use"}, years, dec=dec)
+
+
 def regional_geography_share_of_growth(
     facts: DataFrame,
     dim: DataFrame,
