@@ -50,12 +50,15 @@ def shared_dir(spark: SparkSession) -> str:
     ``DataFrame.checkpoint()`` writes to the same shared storage.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
-    sc = spark.sparkContext
-    if not d:
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # a Spark Connect session has no local context; the server uses its own setting
+    if not d and sc is not None:
         d = sc.getCheckpointDir()
     if not d:
         raise ValueError("spark.checkpoint.dir must name a shared folder for checkpoints and job state")
-    if not sc.getCheckpointDir():
+    if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(d)
     return d.rstrip("/")
 
