@@ -74,7 +74,7 @@ def intercensal_population_long(grid: DataFrame) -> DataFrame:
     return fail_on_repeats(out, ["geography", "year"], "county and year in the inter-censal sheet")
 
 
-def _postcensal_values(grid: DataFrame, filters=(1,), counties=CORE_COUNTIES) -> DataFrame:
+def postcensal_values(grid: DataFrame, filters=(1,), counties=CORE_COUNTIES) -> DataFrame:
     """Population cells of post-censal sheets in rows with the given Filter values and counties."""
     cond = (F.col("sheet") == "Population") & is_population_header() & attribute_number("Filter").isin(list(filters))
     if counties is not None:
@@ -90,7 +90,7 @@ def _postcensal_values(grid: DataFrame, filters=(1,), counties=CORE_COUNTIES) ->
 
 def postcensal_population_long(grid: DataFrame) -> DataFrame:
     """County totals of the latest post-censal release, one row per core county and year after 2020."""
-    v = _postcensal_values(latest_release(grid, POSTCENSAL_PATTERN))
+    v = postcensal_values(latest_release(grid, POSTCENSAL_PATTERN))
     out = v.where(F.col("year").isNotNull() & (F.col("year") != SPLICE_YEAR)).select(
         "year", F.col("County_text").alias("geography"), F.col("value").alias("population")
     )
@@ -124,7 +124,7 @@ def population_trend(grid: DataFrame, dec: int = 0) -> DataFrame:
 
 def population_by_release(grid: DataFrame) -> DataFrame:
     """County totals of every readable post-censal release, 2020 census column included."""
-    v = _postcensal_values(files_matching(grid, POSTCENSAL_PATTERN))
+    v = postcensal_values(files_matching(grid, POSTCENSAL_PATTERN))
     return v.select("release", "year", F.col("County_text").alias("geography"), F.col("value").alias("population"))
 
 
@@ -156,7 +156,7 @@ def intercensal_postcensal_overlap(grid: DataFrame) -> DataFrame:
 
 def jurisdiction_sum_check(grid: DataFrame) -> DataFrame:
     """Per release, county and year: the county total against the sum of its parts."""
-    v = _postcensal_values(files_matching(grid, POSTCENSAL_PATTERN), filters=(1, 2, 3, 4), counties=None)
+    v = postcensal_values(files_matching(grid, POSTCENSAL_PATTERN), filters=(1, 2, 3, 4), counties=None)
     v = v.withColumn("_filter", attribute_number("Filter")).withColumn("county", attribute_text("County"))
     totals = v.where(F.col("_filter") == 1).groupBy("release", "county", "year").agg(
         F.max("value").alias("county_total")
@@ -173,7 +173,7 @@ def jurisdiction_sum_check(grid: DataFrame) -> DataFrame:
 
 def jurisdiction_population_trend(grid: DataFrame, dec: int = 0) -> DataFrame:
     """Annual population of every city and unincorporated area of the latest release."""
-    v = _postcensal_values(latest_release(grid, POSTCENSAL_PATTERN), filters=(2, 3, 4), counties=None)
+    v = postcensal_values(latest_release(grid, POSTCENSAL_PATTERN), filters=(2, 3, 4), counties=None)
     v = v.withColumn("jurisdiction", plain_name(attribute_text("Jurisdiction")))
     sums = v.groupBy("jurisdiction", "year").agg(strict_sum("value").alias("population"))
     out = add_changes(sums, ["population"], ["jurisdiction"], "year", dec)

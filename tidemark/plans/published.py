@@ -9,14 +9,14 @@ from tidemark.functions.expressions import BASE_YEAR_LATE, CORE_COUNTIES, SPLIT_
 from tidemark.operators.enrich import enriched_partials, parcel_year_partials
 from tidemark.plans.housing import published_county_housing
 from tidemark.plans.parcel_reports import latest_vintage_facts
-from tidemark.plans.population import _postcensal_values
+from tidemark.plans.population import postcensal_values
 from tidemark.operators.sheets import latest_release
 from tidemark.sources.workbooks import POSTCENSAL_PATTERN
 
 
 def published_county_population(grid: DataFrame, from_year: int = SPLIT_VINTAGE) -> DataFrame:
     """County totals of the latest post-censal release for each year column from ``from_year``."""
-    v = _postcensal_values(latest_release(grid, POSTCENSAL_PATTERN))
+    v = postcensal_values(latest_release(grid, POSTCENSAL_PATTERN))
     return v.where(F.col("year") >= from_year).select(
         F.col("County_text").alias("geography"), "year", F.col("value").alias("published_pop")
     )
