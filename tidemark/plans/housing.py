@@ -43,7 +43,7 @@ FOOTNOTE = "¹"
 
 
 def is_housing_header() -> Column:
-    return F.lower(F.col("header")).contains("housing")
+    return F.col("header").ilike("%housing%")
 
 
 def header_parts() -> dict[str, Column]:

@@ -41,7 +41,7 @@ SPLICE_YEAR = 2020
 
 
 def is_population_header() -> Column:
-    return F.lower(F.col("header")).contains("population")
+    return F.col("header").ilike("%population%")
 
 
 def _removed(col: Column, phrases) -> Column:
@@ -218,7 +218,7 @@ def county_population_forecast(
 def sheet_numeric_quarantine(cells: DataFrame) -> DataFrame:
     """Measure cells of every estimate sheet whose content is not a number."""
     p = promote_headers(cells)
-    measure = F.lower(F.col("header")).contains("population") | F.lower(F.col("header")).contains("housing")
+    measure = F.col("header").ilike("%population%") | F.col("header").ilike("%housing%")
     bad = p.where(measure & F.col("text").isNotNull() & plain_number(F.col("text")).isNull())
     return bad.select("path", "sheet", "row_idx", "col_idx", F.col("header").alias("column_name"), "text")
 

@@ -47,9 +47,18 @@ POSTCENSAL_PATTERN = r"(^|/)april1_population_final_([0-9]{4})[^/]*$"
 HOUSING_PATTERN = r"(^|/)april1_postcensal_housing_[^/]*?([0-9]{4})\.xlsx$"
 
 
-def parse_workbooks(files: DataFrame) -> DataFrame:
-    """Cells of every readable workbook, and one row with a reason per unreadable file."""
-    return files.select("path", "content").mapInPandas(xlsx.parse_batches, PARSED_SCHEMA)
+def parse_workbooks(files: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Cells of every readable workbook, and one row with a reason per unreadable file.
+
+    Files are spread over ``partitions`` tasks by path before parsing (by
+    default the session's shuffle partitions), so the number of parsing tasks
+    follows the number of files rather than the row groups of the input table.
+    An explicit count keeps adaptive execution from merging the small
+    partitions back into one task.
+    """
+    n = partitions or int(files.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    spread = files.select("path", "content").repartition(n, "path")
+    return spread.mapInPandas(xlsx.parse_batches, PARSED_SCHEMA)
 
 
 def workbook_cells(files: DataFrame) -> DataFrame:
@@ -79,8 +88,9 @@ def write_ingest(files: DataFrame, cells_path: str, quarantine_path: str, mode:
 
 
 def file_name(path: F.Column | str = "path") -> F.Column:
+    """The last component of a path."""
     p = F.col(path) if isinstance(path, str) else path
-    return F.regexp_extract(p, r"([^/]*)$", 1)
+    return F.substring_index(p, "/", -1)
 
 
 def header_row(path: F.Column | str = "path") -> F.Column:
