@@ -84,8 +84,9 @@ def _later_copies(order: np.ndarray, *keys: np.ndarray) -> np.ndarray:
     same[:1] = False
     for key in keys:
         same[1:] &= key[by][1:] == key[by][:-1]
+    head = np.maximum.accumulate(np.where(same, 0, np.arange(len(by))))
     later = np.zeros(len(by), dtype=bool)
-    later[by] = same
+    later[by] = order[by] > order[by][head]
     return later
 
 
