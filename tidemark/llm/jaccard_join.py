@@ -4,21 +4,22 @@ Two documents link when the Jaccard similarity of their sets of distinct word
 5-grams reaches 0.75.  The join never compares all pairs:
 
 1. Documents with equal sets become one *set*; copies cost nothing further.
-2. Each set keeps a sketch: its 64 smallest gram hashes, or the whole set up
-   to 96 grams.  Similar sets share at least ``MIN_SHARED`` sketch grams.
-   This holds exactly for whole sets and fails with a chance below 1e-12 for
-   larger ones, which is the order of a hash collision.
-3. Sketch grams are ordered from rare to common.  Similar sets share a gram
-   among their rarest ones, so passages that many documents repeat are not
-   used to find candidates.
+2. A first pass leaves out the sets that cannot have a partner.  It looks at a
+   sketch of each: its 64 smallest gram hashes, or the whole set up to 96 grams.
+   Similar sets share at least ``MIN_SHARED`` of these.  This holds exactly for
+   whole sets and fails with a chance below 1e-12 for larger ones, which is the
+   order of a hash collision.
+3. The grams of the remaining sets are counted and ordered from rare to common.
+   Similar sets share a gram among the rarest quarter, so passages that many
+   documents repeat are not used to find candidates.
 4. *Small* sets enumerate all 2-subsets of their rarest grams, *large* sets
    post single grams to inverted lists that are then scanned.  The size at
    which one gives way to the other minimises the counted cost of both.
-5. First each member of a list is compared with the list's first set only.
-   That joins most groups of copies.  Then members that are still in different
-   components are compared with each other, so no link is lost and no large
-   group is expanded into all its pairs.  Every link rests on an exact count of
-   shared grams.
+5. In each list, members are first compared with one set only: the list's first,
+   then one of its largest component.  That joins the groups of copies.  Then
+   members that are still in different components are compared with each other, so
+   no link is lost and no large group is expanded into all its pairs.  Every
+   link rests on an exact count of shared grams.
 
 Words are runs of non-whitespace bytes after lower-casing A-Z.  A shorter text
 counts as one gram; a text without words (or null) links with nothing.
@@ -49,6 +50,7 @@ WORDS = 5
 SKETCH = 64
 WHOLE = 96  # sets up to this size are kept whole in the sketch
 EXACT = 72  # partners of sets up to this size are whole, too: 72 / 0.75 = 96
+LARGEST_SMALL = 1000  # sets beyond this size never enumerate subsets
 MIN_SHARED = 21  # P(Binomial(64, 0.75) < 21) < 1e-12
 
 SET_SCHEMA = "doc_id long, n_shingles long, set_hi long, set_lo long, sketch array<long>"
@@ -90,21 +92,21 @@ def _full(chunk: pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([chunk.column("doc_id"), _long_lists(_gram_sets(chunk))], names=["set_id", "grams"])
 
 
-def _rare_grams(sets: DataFrame) -> DataFrame:
-    """Per set, the grams among its rarest that other sets have too, rare ones first.
+def _rare_grams(grams: DataFrame, shared) -> DataFrame:
+    """Per set, its rarest grams that other sets have too, rare ones first.
 
-    ``spare`` is the number of these that inverted lists need; enumerating
-    2-subsets takes one more.
+    ``grams`` has set_id, n and an array ``grams``, of which similar sets share at
+    least ``shared``.  ``spare`` is the number of grams that inverted lists need;
+    enumerating 2-subsets takes one more.
     """
-    grams = sets.select("set_id", "n", F.size("sketch").alias("size"), F.explode("sketch").alias("gram"))
-    counts = grams.groupBy("gram").agg(F.count("*").alias("df")).where("df > 1")
-    shared = F.when(F.col("n") <= EXACT, F.ceil(F.col("n") * 0.75)).otherwise(MIN_SHARED)
+    each = grams.select("set_id", "n", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
+    counts = each.groupBy("gram").agg(F.count("*").alias("df")).where("df > 1")
     return (
-        grams.join(counts, "gram")
+        each.join(counts, "gram")
         .groupBy("set_id", "n", "size")
         .agg(F.sort_array(F.collect_list(F.struct("df", "gram"))).alias("rare"))
-        .withColumn("spare", (F.col("size") - shared + 1 - (F.col("size") - F.size("rare"))).cast("int"))
-        .where("spare >= 0")
+        .withColumn("spare", (F.size("rare") - shared + 1).cast("int"))
+        .where("spare >= 1")
         .select("set_id", "n", "spare", F.expr("slice(rare, 1, spare + 1)").alias("rare"))
     )
 
@@ -114,19 +116,19 @@ def _boundary(rare: DataFrame) -> int:
     k = F.size("rare")
     lists = F.expr("aggregate(slice(rare, 1, spare), 0L, (s, x) -> s + x.df)")
     rows = (
-        rare.groupBy(F.least("n", F.lit(WHOLE)).alias("n"))
+        rare.groupBy(F.least("n", F.lit(LARGEST_SMALL + 1)).alias("n"))
         .agg(F.sum(k * (k - 1) / 2).alias("subsets"), F.sum(lists).alias("lists"))
-        .collect()  # one row per set size up to WHOLE
+        .collect()  # one row per set size up to LARGEST_SMALL
     )
 
     def cost(limit: int) -> float:
         return sum(r["subsets"] for r in rows if r["n"] <= limit) + sum(r["lists"] for r in rows if r["n"] > 0.75 * limit)
 
-    return min(range(EXACT + 1), key=cost)
+    return min(range(2, LARGEST_SMALL + 1), key=cost)
 
 
 def _postings(rare: DataFrame, limit: int) -> DataFrame:
-    """(key, set_id, n): keys that similar sets have in common."""
+    """(key, set_id, n): keys that similar sets have in common, without keys of one set."""
     subsets = F.expr(
         "flatten(transform(rare, (x, i) -> transform(slice(rare, i + 2, size(rare)), y -> xxhash64(x.gram, y.gram))))"
     )
@@ -135,14 +137,17 @@ def _postings(rare: DataFrame, limit: int) -> DataFrame:
     large = rare.where(F.col("n") > 0.75 * limit).select(
         F.explode(F.expr("slice(rare, 1, spare)")).alias("gram"), "set_id", "n"
     )
-    return small.unionByName(large.select(F.col("gram.gram").alias("key"), "set_id", "n"))
+    postings = small.unionByName(large.select(F.col("gram.gram").alias("key"), "set_id", "n"))
+    heads = postings.groupBy("key").agg(F.min(F.struct("set_id", "n")).alias("head"), F.count("*").alias("members"))
+    return postings.join(heads.where("members > 1").drop("members"), "key")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, grams: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets reach the similarity."""
+def _similar(pairs: DataFrame, grams: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sets reach the similarity; most others already fail on a sketch."""
     for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("sketch").alias(f"{side}_sketch")), side)
-    enough = F.when(F.greatest(F.size("a_sketch"), F.size("b_sketch")) <= EXACT, 1).otherwise(MIN_SHARED)
+        sketch = grams.select(F.col("set_id").alias(side), F.slice("grams", 1, SKETCH).alias(f"{side}_sketch"), F.col("n").alias(f"{side}_n"))
+        pairs = pairs.join(sketch, side)
+    enough = F.when(F.greatest("a_n", "b_n") <= SKETCH, 1).otherwise(MIN_SHARED)
     pairs = pairs.where(F.size(F.array_intersect("a_sketch", "b_sketch")) >= enough).select("a", "b")
     for side in ("a", "b"):
         pairs = pairs.join(grams.select(F.col("set_id").alias(side), F.col("grams").alias(f"{side}_grams")), side)
@@ -154,6 +159,26 @@ def _similar(pairs: DataFrame, sets: DataFrame, grams: DataFrame) -> DataFrame:
     )
 
 
+def _ordered(first: str, second: str) -> list:
+    return [F.least(first, second).alias("a"), F.greatest(first, second).alias("b")]
+
+
+def _apart(postings: DataFrame, links: DataFrame) -> DataFrame:
+    """Postings of lists whose members are not all linked yet, with each member's component.
+
+    ``largest`` is the list's largest component and ``pick`` one of its members.
+    """
+    groups = connected_components(links, "a", "b").withColumnRenamed("node", "set_id")
+    placed = postings.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    pick = F.min(F.struct(F.xxhash64("key", "set_id"), F.struct("set_id", "n").alias("set")))["set"]
+    parts = placed.groupBy("key", "component").agg(F.count("*").alias("members"), pick.alias("pick"))
+    largest = parts.groupBy("key").agg(
+        F.max(F.struct("members", "component", "pick")).alias("top"), F.count("*").alias("parts")
+    )
+    largest = largest.where("parts > 1").select("key", F.col("top.component").alias("largest"), F.col("top.pick").alias("pick"))
+    return stored(placed.join(largest, "key"), "near-duplicates")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id, set_id) of every document with a non-null id.
 
@@ -166,57 +191,47 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     described = stored(map_text_chunks(docs, _describe, SET_SCHEMA), "near-duplicates")
     key = ["n_shingles", "set_hi", "set_lo"]
-    classes = described.where("n_shingles > 0").groupBy(*key).agg(
-        F.min("doc_id").alias("set_id"), F.first("sketch").alias("sketch")
+    sets = described.where("n_shingles > 0").groupBy(*key).agg(
+        F.min("doc_id").alias("set_id"), F.first("sketch").alias("grams")
     )
-    sets = stored(classes.withColumnRenamed("n_shingles", "n"), "near-duplicates")
-
-    rare = stored(_rare_grams(sets), "near-duplicates")
-    postings = _postings(rare, _boundary(rare))
-    heads = postings.groupBy("key").agg(F.min(F.struct("set_id", "n")).alias("head"), F.count("*").alias("members"))
-    postings = stored(postings.join(heads.where("members > 1").drop("members"), "key"), "near-duplicates")
-    involved = postings.select("set_id").distinct()
-    grams = stored(
-        map_text_chunks(docs.join(involved, docs["doc_id"] == involved["set_id"], "left_semi"), _full,
-                        "set_id long, grams array<long>"),
-        "near-duplicates",
-    )
-
-    sizes_fit = "4 * least({0}, {1}) >= 3 * greatest({0}, {1})"
-    with_head = postings.where("set_id > head.set_id").where(sizes_fit.format("n", "head.n"))
-    tried = with_head.select(F.col("head.set_id").alias("a"), F.col("set_id").alias("b")).distinct()
-    links = stored(_similar(tried, sets, grams), "near-duplicates")
-    groups = connected_components(links, "a", "b")
-
-    # What is still apart: in each list, sets outside its largest component against all others.
-    placed = (
-        postings.drop("head").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-        .withColumn("component", F.coalesce("component", "set_id"))
-    )
-    per_part = placed.groupBy("key", "component").agg(F.count("*").alias("members"))
-    largest = (
-        per_part.groupBy("key")
-        .agg(F.max(F.struct("members", "component"))["component"].alias("largest"), F.count("*").alias("parts"))
-        .where("parts > 1")
-        .drop("parts")
-    )
-    placed = placed.join(largest, "key")
-    left = placed.where("component != largest").select(
-        "key", F.col("set_id").alias("a"), F.col("n").alias("a_n"), F.col("component").alias("a_component")
+    sketches = sets.withColumnRenamed("n_shingles", "n")
+    shared = F.when(F.col("n") <= EXACT, F.ceil(F.col("n") * 0.75)).otherwise(MIN_SHARED)
+    maybe = _postings(_rare_grams(sketches, shared), 0).select("set_id").distinct()
+
+    whole = map_text_chunks(docs.join(maybe, docs["doc_id"] == maybe["set_id"], "left_semi"), _full, "set_id long, grams array<long>")
+    # Rows that share an id give one set: the first in order.
+    grams = stored(whole.groupBy("set_id").agg(F.min("grams").alias("grams")).withColumn("n", F.size("grams")), "near-duplicates")
+    rare = stored(_rare_grams(grams, F.ceil(F.col("n") * 0.75)), "near-duplicates")
+    postings = stored(_postings(rare, _boundary(rare)), "near-duplicates")
+
+    fits = "4 * least({0}, {1}) >= 3 * greatest({0}, {1})"
+    tried = postings.where("set_id > head.set_id").where(fits.format("n", "head.n")).select(*_ordered("head.set_id", "set_id"))
+    tried = stored(tried.distinct(), "near-duplicates")
+    links = stored(_similar(tried, grams), "near-duplicates")
+    postings = postings.drop("head")
+
+    apart = _apart(postings, links)
+    again = apart.where("component != largest").where(fits.format("n", "pick.n")).select(*_ordered("pick.set_id", "set_id"))
+    again = stored(again.distinct().join(tried, ["a", "b"], "left_anti"), "near-duplicates")
+    links = stored(links.unionByName(_similar(again, grams)), "near-duplicates")
+
+    apart = _apart(postings, links)
+    left = apart.where("component != largest").select(
+        "key", F.col("set_id").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("other_component")
     )
-    apart = (
-        left.join(placed, "key")
-        .where("component != a_component AND (component = largest OR a < set_id)")
-        .where(sizes_fit.format("n", "a_n"))
-        .select(F.least("a", "set_id").alias("a"), F.greatest("a", "set_id").alias("b"))
+    rest = (
+        left.join(apart, "key")
+        .where("component != other_component AND (component = largest OR other < set_id)")
+        .where(fits.format("n", "other_n"))
+        .select(*_ordered("other", "set_id"))
         .distinct()
-        .join(tried, ["a", "b"], "left_anti")
+        .join(tried.unionByName(again), ["a", "b"], "left_anti")
     )
-    links = links.unionByName(_similar(apart, sets, grams))
+    links = links.unionByName(_similar(rest, grams))
     groups = connected_components(links, "a", "b")
 
     placed_sets = sets.join(groups, sets["set_id"] == groups["node"], "left").select(
-        F.col("n").alias("n_shingles"), "set_hi", "set_lo", "set_id", F.coalesce("component", "set_id").alias("component")
+        "n_shingles", "set_hi", "set_lo", "set_id", F.coalesce("component", "set_id").alias("component")
     )
     return described.drop("sketch").join(placed_sets, key, "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
