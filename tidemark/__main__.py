@@ -43,8 +43,13 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
     run.add_argument("--out", required=True, help="where to write the result as Parquet")
     run.add_argument("--overwrite", action="store_true", help="replace an existing result table")
+    run.add_argument("--years", type=int, nargs="+", help="years of the report, where it has a choice of years")
+    run.add_argument("--class-column", help="parcel class to split by, where the report has a choice")
+    run.add_argument("--dec", type=int, help="decimals to round to, where the report has a choice")
     ingest = sub.add_parser("ingest", help="parse the workbooks into a cell table and a quarantine table")
-    ingest.add_argument("--tables", required=True)
+    source = ingest.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder holding workbook_files.parquet")
+    source.add_argument("--files", help="folder of downloaded workbooks, subfolders included")
     ingest.add_argument("--out", required=True)
     ingest.add_argument("--overwrite", action="store_true", help="replace existing tables")
     args = parser.parse_args(argv)
@@ -54,13 +59,17 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     spark = _session()
     if args.command == "run":
-        df = getattr(jobs, args.report)(spark, args.tables)
+        report = getattr(jobs, args.report)
+        chosen = {k: v for k in ("years", "class_column", "dec") if (v := getattr(args, k)) is not None}
+        if unknown := sorted(set(chosen) - set(inspect.signature(report).parameters)):
+            parser.error(f"{args.report} has no choice of {', '.join(unknown)}")
+        df = report(spark, args.tables, **chosen)
         df.write.mode("overwrite" if args.overwrite else "errorifexists").parquet(args.out)
         return 0
     from tidemark.sources import workbooks
     from tidemark.sources.tables import read_table
 
-    files = read_table(spark, args.tables, "workbook_files")
+    files = workbooks.read_folder(spark, args.files) if args.files else read_table(spark, args.tables, "workbook_files")
     mode = "overwrite" if args.overwrite else "errorifexists"
     workbooks.write_ingest(files, f"{args.out}/cells", f"{args.out}/quarantine", mode)
     return 0

@@ -8,13 +8,14 @@ change them.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans import feed, housing, imputation, lineage, parcel_reports, population, published, quality, transit
 from tidemark.sources import workbooks
 from tidemark.sources import parcels
-from tidemark.session import new_run_dir
+from tidemark.session import new_run_dir, stored
 from tidemark.sources.tables import Tables, stream_table
 from tidemark.streaming import feed_streams
 from tidemark.streaming.feed_streams import StreamPaths
@@ -45,10 +46,16 @@ def enrich_parcels(spark: SparkSession, folder: str) -> DataFrame:
 
 # Growth near transit -----------------------------------------------------------
 
-def transit_area_growth(spark: SparkSession, folder: str) -> DataFrame:
+def transit_area_growth(
+    spark: SparkSession,
+    folder: str,
+    years: Sequence[int] = parcels.DEFAULT_YEARS,
+    class_column: str = parcels.DEFAULT_CLASS_COLUMN,
+    dec: int = 0,
+) -> DataFrame:
     """Population, housing units and households inside and outside station areas."""
     t = _t(spark, folder)
-    return transit.transit_area_growth(t.parcel_facts, t.parcel_dim)
+    return transit.transit_area_growth(t.parcel_facts, t.parcel_dim, years, class_column, dec)
 
 
 def station_area_level_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,18 +221,17 @@ def update_batch_audit(spark: SparkSession, folder: str) -> DataFrame:
 # Workbooks ---------------------------------------------------------------------
 
 def _cells(spark: SparkSession, folder: str) -> DataFrame:
-    """The parsed cells of a folder's workbooks, kept for the reports that read them many times.
+    """The parsed cells of a folder's workbooks as they are now.
 
-    Filters cannot pass through the Python parser, so every reference to an
-    unpersisted cell table would parse the workbooks again.  Persisted
-    blocks that are lost are rebuilt from the lineage.
+    Filters cannot pass through the Python parser, so the workbooks are parsed
+    once for each call and the cells are stored for the report to read.
     """
-    return workbooks.workbook_cells(_t(spark, folder).workbook_files).persist(StorageLevel.MEMORY_AND_DISK)
+    return stored(workbooks.workbook_cells(_t(spark, folder).workbook_files), "workbook_cells")
 
 
 def _grid(spark: SparkSession, folder: str) -> DataFrame:
-    """The estimate sheets as a dense grid, built once per job for the reports that filter it."""
-    return workbooks.sheet_grid(_cells(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    """The estimate sheets as a dense grid, built once for the reports that filter it."""
+    return stored(workbooks.sheet_grid(_cells(spark, folder)), "workbook_grid")
 
 
 def workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -298,6 +304,11 @@ def county_population_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return population.county_population_forecast(population.population_trend(_grid(spark, folder)))
 
 
+def housing_vs_population_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """People per housing unit and people added per unit added, per core county and region."""
+    return published.housing_vs_population_growth(_grid(spark, folder))
+
+
 def housing_header_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Each measure header of the latest housing workbook with its decoded parts."""
     return housing.housing_header_parse(_cells(spark, folder))
@@ -403,6 +414,12 @@ def late_update_watermark(spark: SparkSession, folder: str) -> DataFrame:
 
 # Parcel families -----------------------------------------------------------------
 
+def parcel_family_growth_by_county(spark: SparkSession, folder: str) -> DataFrame:
+    """Housing growth of split and merged parcel families per county, beside that of all other parcels."""
+    t = _t(spark, folder)
+    return lineage.parcel_family_growth_by_county(t.parcel_lineage, t.parcel_dim, t.parcel_facts)
+
+
 def parcel_family_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each parcel of the lineage table with its family (smallest member) and family size."""
     return lineage.parcel_family_components(_t(spark, folder).parcel_lineage)

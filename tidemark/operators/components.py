@@ -53,7 +53,7 @@ def _is_star_forest(e: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, u: str, v: str, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, u: str, v: str) -> DataFrame:
     """(node, component) for every node of ``edges``; the component is its smallest node.
 
     Edges are undirected and may repeat.  Requires a checkpoint folder on the
@@ -61,12 +61,8 @@ def connected_components(edges: DataFrame, u: str, v: str, max_rounds: int = 200
     """
     nodes = edges.select(F.col(u).alias("node")).unionByName(edges.select(F.col(v).alias("node"))).distinct()
     e = _normalized(edges.select(F.col(u).alias("u"), F.col(v).alias("v"))).checkpoint()
-    for _ in range(max_rounds):
-        if _is_star_forest(e):
-            break
+    while not _is_star_forest(e):
         e = _normalized(_small_star(_oriented(_large_star(e)))).checkpoint()
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     parent = e.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
     j = nodes.join(parent, "node", "left")
     return j.select("node", F.coalesce("component", "node").alias("component"))

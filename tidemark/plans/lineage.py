@@ -50,3 +50,38 @@ def family_growth_rollup(
     hu0 = F.coalesce(F.col("_hu0"), F.lit(0.0))
     hu1 = F.coalesce(F.col("_hu1"), F.lit(0.0))
     return j.select("family_id", hu0.alias("hu_2015"), hu1.alias("hu_2020"), (hu1 - hu0).alias("growth"))
+
+
+def parcel_family_growth_by_county(
+    lineage: DataFrame,
+    dim: DataFrame,
+    facts: DataFrame,
+    start: tuple[int, int] = (2020, 2015),
+    end: tuple[int, int] = (2022, 2020),
+) -> DataFrame:
+    """Housing growth of parcel families per county, beside the growth of all other parcels.
+
+    ``start`` and ``end`` are (release, year).  A family that lies in several
+    counties counts in each with its facts there.  Copies of a snapshot row
+    count once; facts without a snapshot are left out.
+    """
+    families = parcel_family_components(lineage).select("parcel_id", "family_id")
+    sides = []
+    for late, ((vintage, year), base_year) in enumerate(zip((start, end), (BASE_YEAR_EARLY, BASE_YEAR_LATE))):
+        chosen = facts.where((F.col("ofm_vintage") == vintage) & (F.col("estimate_year") == year))
+        units = chosen.where("parcel_dim_id IS NOT NULL").groupBy("parcel_dim_id").agg(F.sum("housing_units").alias("hu"))
+        snapshots = dim.where(F.col("base_year") == base_year).select("parcel_dim_id", "parcel_id", "county_name").distinct()
+        sides.append(units.join(snapshots, "parcel_dim_id").withColumn("late", F.lit(late)))
+    units = sides[0].unionByName(sides[1]).join(families, "parcel_id", "left")
+
+    def total(condition: str) -> F.Column:
+        return F.coalesce(F.sum(F.when(F.expr(condition), F.col("hu"))), F.lit(0.0))
+
+    sums = units.groupBy(F.col("county_name").alias("county")).agg(
+        F.countDistinct("family_id").alias("families"),
+        total("late = 0 AND family_id IS NOT NULL").alias("family_hu_2015"),
+        total("late = 1 AND family_id IS NOT NULL").alias("family_hu_2020"),
+        (total("late = 1 AND family_id IS NULL") - total("late = 0 AND family_id IS NULL")).alias("other_growth"),
+    )
+    growth = F.col("family_hu_2020") - F.col("family_hu_2015")
+    return sums.select("county", "families", "family_hu_2015", "family_hu_2020", growth.alias("family_growth"), "other_growth")

@@ -320,18 +320,22 @@ def regional_geography_share_of_growth(
 ) -> DataFrame:
     """Each planning class's share of the region's yearly change in people, homes and households.
 
-    Class changes are those of :func:`growth_by_parcel_class`; the region's
-    change is that of the rounded region total over all chosen facts, matched
-    or not.  The region series has one row per year, so its window is tiny.
+    The region is the sum over all chosen facts as joined to the snapshots,
+    unmatched ones included, so without rounding the shares of a year add up to 1.
     """
-    classes = growth_by_parcel_class(facts, dim, years, class_column, dec)
-    region = parcel_year_partials(parcel_fact_scan(facts, years)).groupBy(F.col("estimate_year").alias("year")).agg(
-        *measure_sums(None, dec)
+    require_column(dim, class_column)
+    parts = enriched_partials(
+        parcel_year_partials(parcel_fact_scan(facts, years)), dim, {"class_value": class_column}
+    ).withColumnRenamed("estimate_year", "year")
+    parts = parts.withColumn("class_value", F.col("class_value").cast("string"))
+    sums = parts.groupingSets([["year", "class_value"], ["year"]], "year", "class_value").agg(
+        *measure_sums(None, dec), F.grouping("class_value").alias("_region")
     )
-    region = add_changes(region, MEASURES, [], "year", dec, previous=previous_in(years, "year")).select(
-        F.col("year").alias("_y"), *[F.col(f"{m}_chg").alias(f"_r_{m}") for m in MEASURES]
+    out = add_changes(sums, MEASURES, ["_region", "class_value"], "year", dec, previous=previous_in(years, "year"))
+    of_year = Window.partitionBy("year")
+    out = out.withColumns(
+        {f"_r_{m}": F.max(F.when(F.col("_region") == 1, F.col(f"{m}_chg"))).over(of_year) for m in MEASURES}
     )
-    j = classes.join(region, classes.year == region._y, "inner")
-    return j.select(
+    return out.where("_region = 0").select(
         "year", "class_value", *[ieee_divide(f"{m}_chg", f"_r_{m}").alias(f"{m}_share") for m in MEASURES]
     )

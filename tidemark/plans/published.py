@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.expressions import BASE_YEAR_LATE, CORE_COUNTIES, SPLIT_VINTAGE, base_year, ieee_divide
 from tidemark.operators.enrich import enriched_partials, parcel_year_partials
-from tidemark.plans.housing import published_county_housing
+from tidemark.operators.trends import add_changes
+from tidemark.plans.housing import housing_unit_trend, published_county_housing
 from tidemark.plans.parcel_reports import latest_vintage_facts
-from tidemark.plans.population import postcensal_values
+from tidemark.plans.population import population_trend, postcensal_values
 from tidemark.operators.sheets import latest_release
 from tidemark.sources.workbooks import POSTCENSAL_PATTERN
 
@@ -93,3 +94,20 @@ def parcel_control_to_county(
     return j.select(
         "parcel_dim_id", "block_geoid", "county", "total_pop", (F.col("total_pop") * F.col("_factor")).alias("controlled_pop")
     )
+
+
+def housing_vs_population_growth(grid: DataFrame) -> DataFrame:
+    """People per housing unit, and people added per unit added since the last year that both series have."""
+    people = population_trend(grid).select("geography", "year", "population")
+    units = housing_unit_trend(grid).select("geography", "year", F.col("total").cast("double").alias("housing_units"))
+    both = add_changes(people.join(units, ["geography", "year"]), ["population", "housing_units"], ["geography"])
+    return both.select(
+        "geography",
+        "year",
+        "population",
+        "housing_units",
+        ieee_divide("population", "housing_units").alias("people_per_unit"),
+        F.col("population_chg").alias("population_added"),
+        F.col("housing_units_chg").alias("units_added"),
+        ieee_divide("population_chg", "housing_units_chg").alias("people_per_added_unit"),
+    )

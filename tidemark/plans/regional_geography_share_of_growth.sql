@@ -17,7 +17,7 @@ c AS (SELECT year, class_value, round_even(CASE WHEN count(total_pop) = count(*)
            round_even(CASE WHEN count(occupied_housing_units) = count(*) THEN sum(occupied_housing_units) END, 0) AS hh FROM p GROUP BY year, class_value),
 r AS (SELECT year, round_even(CASE WHEN count(total_pop) = count(*) THEN sum(total_pop) END, 0) AS pop,
            round_even(CASE WHEN count(housing_units) = count(*) THEN sum(housing_units) END, 0) AS hu,
-           round_even(CASE WHEN count(occupied_housing_units) = count(*) THEN sum(occupied_housing_units) END, 0) AS hh FROM facts GROUP BY year),
+           round_even(CASE WHEN count(occupied_housing_units) = count(*) THEN sum(occupied_housing_units) END, 0) AS hh FROM p GROUP BY year),
 cc AS (
     SELECT c.year, c.class_value, c.pop - b.pop AS pop_chg, c.hu - b.hu AS hu_chg, c.hh - b.hh AS hh_chg
     FROM c LEFT JOIN c b ON b.year = c.year - 1 AND b.class_value IS NOT DISTINCT FROM c.class_value

@@ -10,7 +10,7 @@ Everything after parsing is ordinary DataFrame work on the cell table.
 from __future__ import annotations
 
 from pyspark import StorageLevel, cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,6 +47,16 @@ POSTCENSAL_PATTERN = r"(^|/)april1_population_final_([0-9]{4})[^/]*$"
 HOUSING_PATTERN = r"(^|/)april1_postcensal_housing_[^/]*?([0-9]{4})\.xlsx$"
 
 
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files below ``folder`` in the form of the ``workbook_files`` table, with paths relative to it."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder).toUri().getPath().rstrip("/") + "/"
+    below = F.col("path").substr(F.instr("path", F.lit(root)) + len(root), F.length("path"))
+    return files.select(
+        below.alias("path"), F.col("modificationTime").alias("modified_at"), F.col("length").alias("size_bytes"), "content"
+    )
+
+
 def parse_workbooks(files: DataFrame, partitions: int | None = None) -> DataFrame:
     """Cells of every readable workbook, and one row with a reason per unreadable file.
 

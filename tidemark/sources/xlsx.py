@@ -172,7 +172,7 @@ def parse_batches(batches: Iterable) -> Iterator:
             try:
                 cells = read_cells(bytes(content))
             except UnreadableWorkbook as e:
-                yield pd.DataFrame([[path, None, None, None, None, None, str(e)[:500]]], columns=PARSED_COLUMNS)
+                yield pd.DataFrame([[path, None, None, None, None, None, str(e)]], columns=PARSED_COLUMNS)
                 continue
             if not cells:
                 continue
