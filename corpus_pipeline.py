@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.llm import decontamination, jaccard_join, mixing, sharding, toxicity
-from tidemark.llm.corpus import stored
+from tidemark.session import stored
 from tidemark.sources.tables import read_table
 
 STAGES = [

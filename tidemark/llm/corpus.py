@@ -1,4 +1,4 @@
-"""Shared pieces of the corpus operators: tables in the shared folder, text chunks, word hashes.
+"""Shared pieces of the corpus operators: text chunks and word hashes.
 
 The word hashes are computed with numpy over the UTF-8 bytes of many texts at
 once, so that Python work per row stays small.
@@ -12,8 +12,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tidemark.session import new_run_dir
-
 # Bytes of text handled at once inside a task; a longer single text is handled alone.
 CHUNK_BYTES = 2_000_000
 
@@ -26,17 +24,6 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written once to a new folder under the shared folder and read back.
-
-    It cuts lineage, so that later stages reread files instead of computing
-    again, also after an executor is lost.
-    """
-    path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def mix64(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values (the finalizer of the public splitmix64 generator)."""
     x = x ^ (x >> U64(30))
@@ -135,7 +122,8 @@ def lower_ascii(raw: np.ndarray) -> np.ndarray:
 
 def rolling(words: np.ndarray, width: int) -> np.ndarray:
     """Hash of each run of ``width`` neighbouring words; one for every start."""
-    total = np.zeros(max(len(words) - width + 1, 0), dtype=U64)
+    n = max(len(words) - width + 1, 0)
+    total = np.zeros(n, dtype=U64)
     for k in range(width):
-        total = total * U64(_ODD) + words[k : len(words) - width + 1 + k]
+        total = total * U64(_ODD) + words[k : n + k]
     return mix64(total + U64(width))

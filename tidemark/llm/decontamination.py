@@ -13,7 +13,7 @@ Words are runs of letters and digits, in lower case.  An item of fewer than
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.sources.tables import read_table
@@ -25,12 +25,14 @@ AGREE = 0.75
 # Up to this many seeds the benchmark is sent to every executor (24 bytes each); beyond it both sides are shuffled.
 BROADCAST_SEEDS = 2_000_000
 
-WORDS = F.filter(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+def _words() -> Column:
+    return F.filter(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
 def _seeds(texts: DataFrame, ident: str) -> DataFrame:
     """(ident, at, seed) for every window of ``SPAN`` words and every mask; ``at`` counts from 0."""
-    words = texts.select(ident, WORDS.alias("words")).where(F.size("words") >= SPAN)
+    words = texts.select(ident, _words().alias("words")).where(F.size("words") >= SPAN)
     count = F.size("words") - SPAN + 1
     shifted = F.arrays_zip(*(F.slice("words", k + 1, count).alias(f"w{k}") for k in range(SPAN)))
     windows = words.select(ident, F.posexplode(shifted).alias("at", "window"))
@@ -56,7 +58,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = _seeds(docs, "doc_id").join(seeds, "seed")
     aligned = hits.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
 
-    items = benchmark.select("item_id", WORDS.alias("item_words"))
+    items = benchmark.select("item_id", _words().alias("item_words"))
     first = F.greatest(-F.col("shift"), F.lit(0))
     length = F.least(F.size("item_words"), F.size("words") - F.col("shift")) - first
     equal = F.zip_with(
@@ -71,7 +73,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return (
         aligned.join(items, "item_id")
         .join(docs, "doc_id")
-        .withColumn("words", WORDS)
+        .withColumn("words", _words())
         .where(length >= window)
         .select("doc_id", "item_id", equal.alias("equal"), window.alias("window"))
         .select("doc_id", "item_id", best.alias("agreeing"), "window")

@@ -38,12 +38,11 @@ from tidemark.llm.corpus import (
     map_text_chunks,
     mix64,
     rolling,
-    stored,
     text_bytes,
     word_ranges,
 )
 from tidemark.operators.components import connected_components
-from tidemark.session import shared_dir
+from tidemark.session import shared_dir, stored
 from tidemark.sources.tables import read_table
 
 WORDS = 5

@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.corpus import stored
+from tidemark.session import stored
 from tidemark.sources.tables import read_table
 
 # Weights of tree nodes by path; nodes that are not named weigh 1.

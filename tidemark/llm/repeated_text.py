@@ -28,7 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.corpus import RangeHash, map_text_chunks, mix64, stored, text_bytes
+from tidemark.llm.corpus import RangeHash, map_text_chunks, mix64, text_bytes
+from tidemark.session import stored
 from tidemark.sources.tables import read_table
 
 LENGTH = 100

@@ -12,10 +12,10 @@ the tolerance is cut, by the hash of the id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.corpus import stored
+from tidemark.session import stored
 from tidemark.sources.tables import read_table
 
 SHARDS = 8
@@ -25,8 +25,14 @@ BLOCK_ROWS = 4000  # rows numbered together inside a shard
 
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
 
-SIZE = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
-TEXT_KEY, ID_KEY = F.xxhash64("text"), F.xxhash64("doc_id")
+
+def text_size() -> Column:
+    """UTF-8 bytes of ``text`` plus one; a null text weighs one."""
+    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
+
+
+def _keys() -> list[Column]:
+    return [F.xxhash64("text").alias("text_key"), F.xxhash64("doc_id").alias("id_key")]
 
 
 def _below(border: tuple[int, int]):
@@ -89,7 +95,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, tolerance: float = TO
     An empty table stays empty.
     """
     docs = docs.drop("shard", "slot")
-    keys = stored(docs.select(TEXT_KEY.alias("text_key"), ID_KEY.alias("id_key"), SIZE.alias("size")), "sharding")
+    keys = stored(docs.select(*_keys(), text_size().alias("size")), "sharding")
     blocks = keys.count() // (shards * BLOCK_ROWS) + 1
     borders = find_borders(keys, shards, tolerance)
 
@@ -102,7 +108,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, tolerance: float = TO
     before = F.sum("n").over(Window.partitionBy("shard").orderBy("block")) - F.col("n")
     counts = counts.select(F.col("shard").alias("in_shard"), F.col("block").alias("in_block"), before.alias("before"))
     # The row travels as one column, so that its own names cannot clash with the keys.
-    rows = placed(docs.select(F.struct("*").alias("row"), TEXT_KEY.alias("text_key"), ID_KEY.alias("id_key")))
+    rows = placed(docs.select(F.struct("*").alias("row"), *_keys()))
     inside = F.row_number().over(Window.partitionBy("shard", "block").orderBy("text_key", "id_key"))
     numbered = rows.withColumn("inside", inside)
     joined = numbered.join(counts, (F.col("shard") == F.col("in_shard")) & (F.col("block") == F.col("in_block")))
@@ -116,7 +122,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     # Keys and size follow from the text, so they are taken before the text is left behind.
     sharded = shard_documents(docs.select("doc_id", "text"))
     return sharded.select(
-        "doc_id", SIZE.alias("size"), crc.alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
+        "doc_id", text_size().alias("size"), crc.alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
 

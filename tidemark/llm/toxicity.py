@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import linear_model
 from tidemark.llm.corpus import RangeHash, lower_ascii, text_bytes, text_chunks, word_ranges
+from tidemark.session import stored
 from tidemark.sources.tables import read_table
 
 FOLDS, HELD_OUT = 5, 0

@@ -16,7 +16,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.corpus import stored
+from tidemark.session import stored
 from tidemark.sources.tables import read_table
 
 # (host, path, verdict)
