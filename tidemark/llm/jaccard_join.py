@@ -18,8 +18,9 @@ Two documents link when the Jaccard similarity of their sets of distinct word
 5. In each list, members are first compared with one set only: the list's first,
    then one of its largest component.  That joins the groups of copies.  Then
    members that are still in different components are compared with each other, so
-   no link is lost and no large group is expanded into all its pairs.  Every
-   link rests on an exact count of shared grams.
+   no link is lost and no large group is expanded into all its pairs.  A bitmap
+   of gram parities bounds the difference of two sets and rules most of these out
+   inside the join.  Every link rests on an exact count of shared grams.
 
 Words are runs of non-whitespace bytes after lower-casing A-Z.  A shorter text
 counts as one gram; a text without words (or null) links with nothing.
@@ -50,6 +51,7 @@ SKETCH = 64
 WHOLE = 96  # sets up to this size are kept whole in the sketch
 EXACT = 72  # partners of sets up to this size are whole, too: 72 / 0.75 = 96
 LARGEST_SMALL = 1000  # sets beyond this size never enumerate subsets
+PARITY_BITS = 512
 MIN_SHARED = 21  # P(Binomial(64, 0.75) < 21) < 1e-12
 
 SET_SCHEMA = "doc_id long, n_shingles long, set_hi long, set_lo long, sketch array<long>"
@@ -87,8 +89,18 @@ def _describe(chunk: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
+def _parities(grams: np.ndarray) -> np.ndarray:
+    """``PARITY_BITS`` bits: whether the number of grams that fall on each is odd."""
+    odd = np.bincount((grams % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
 def _full(chunk: pa.RecordBatch) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([chunk.column("doc_id"), _long_lists(_gram_sets(chunk))], names=["set_id", "grams"])
+    sets = _gram_sets(chunk)
+    return pa.RecordBatch.from_arrays(
+        [chunk.column("doc_id"), _long_lists(sets), _long_lists([_parities(s) for s in sets])],
+        names=["set_id", "grams", "parities"],
+    )
 
 
 def _rare_grams(grams: DataFrame, shared) -> DataFrame:
@@ -111,12 +123,15 @@ def _rare_grams(grams: DataFrame, shared) -> DataFrame:
 
 
 def _boundary(rare: DataFrame) -> int:
-    """Largest size of small sets: where enumerating 2-subsets and scanning lists cost least together."""
+    """Largest size of small sets: where enumerating 2-subsets and scanning lists cost least together.
+
+    Costs are rows: one for each 2-subset, and two for each gram in a list, its posting and its
+    comparison.  Both follow from the sets themselves, so long lists do not drive the cost up.
+    """
     k = F.size("rare")
-    lists = F.expr("aggregate(slice(rare, 1, spare), 0L, (s, x) -> s + x.df)")
     rows = (
         rare.groupBy(F.least("n", F.lit(LARGEST_SMALL + 1)).alias("n"))
-        .agg(F.sum(k * (k - 1) / 2).alias("subsets"), F.sum(lists).alias("lists"))
+        .agg(F.sum(k * (k - 1) / 2).alias("subsets"), F.sum(2 * F.col("spare")).alias("lists"))
         .collect()  # one row per set size up to LARGEST_SMALL
     )
 
@@ -197,9 +212,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = F.when(F.col("n") <= EXACT, F.ceil(F.col("n") * 0.75)).otherwise(MIN_SHARED)
     maybe = _postings(_rare_grams(sketches, shared), 0).select("set_id").distinct()
 
-    whole = map_text_chunks(docs.join(maybe, docs["doc_id"] == maybe["set_id"], "left_semi"), _full, "set_id long, grams array<long>")
+    whole = map_text_chunks(docs.join(maybe, docs["doc_id"] == maybe["set_id"], "left_semi"), _full, "set_id long, grams array<long>, parities array<long>")
     # Rows that share an id give one set: the first in order.
-    grams = stored(whole.groupBy("set_id").agg(F.min("grams").alias("grams")).withColumn("n", F.size("grams")), "near-duplicates")
+    whole = whole.groupBy("set_id").agg(F.min(F.struct("grams", "parities")).alias("own")).select("set_id", "own.*")
+    grams = stored(whole.withColumn("n", F.size("grams")), "near-duplicates")
     rare = stored(_rare_grams(grams, F.ceil(F.col("n") * 0.75)), "near-duplicates")
     postings = stored(_postings(rare, _boundary(rare)), "near-duplicates")
 
@@ -215,18 +231,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = stored(links.unionByName(_similar(again, grams)), "near-duplicates")
 
     apart = _apart(postings, links)
+    apart = apart.join(grams.select("set_id", "parities"), "set_id")
     left = apart.where("component != largest").select(
-        "key", F.col("set_id").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("other_component")
+        "key", *(F.col(c).alias(f"other_{c}") for c in ("set_id", "n", "component", "parities"))
+    )
+    # Each parity that differs stands for a gram of one set alone; similar sets have a seventh of such grams at most.
+    differing = F.aggregate(
+        F.zip_with("parities", "other_parities", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x
     )
     rest = (
         left.join(apart, "key")
-        .where("component != other_component AND (component = largest OR other < set_id)")
+        .where("component != other_component AND (component = largest OR other_set_id < set_id)")
         .where(fits.format("n", "other_n"))
-        .select(*_ordered("other", "set_id"))
+        .where(7 * differing <= F.col("n") + F.col("other_n"))
+        .select(*_ordered("other_set_id", "set_id"))
         .distinct()
         .join(tried.unionByName(again), ["a", "b"], "left_anti")
     )
-    links = links.unionByName(_similar(rest, grams))
+    links = stored(links.unionByName(_similar(stored(rest, "near-duplicates"), grams)), "near-duplicates")
     groups = connected_components(links, "a", "b")
 
     placed_sets = sets.join(groups, sets["set_id"] == groups["node"], "left").select(
