@@ -70,7 +70,9 @@ def cumulative_growth_since_first_year(spark: SparkSession, folder: str) -> Data
 
 def station_area_share_of_period_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Share of the period's growth that happened inside station areas."""
-    return transit.station_area_share_of_period_growth(transit_area_growth(spark, folder))
+    start, end = 2018, 2023
+    growth = transit_area_growth(spark, folder, years=(start, end))
+    return transit.station_area_share_of_period_growth(growth, start, end)
 
 
 def county_by_class(spark: SparkSession, folder: str) -> DataFrame:

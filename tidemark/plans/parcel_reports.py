@@ -228,10 +228,8 @@ def approx_parcel_count_by_county(
     facts: DataFrame, dim: DataFrame, years: Sequence[int] = DEFAULT_YEARS, relative_error: float = 0.01
 ) -> DataFrame:
     """Approximate distinct populated parcels per year and county (HyperLogLog++ sketches)."""
-    scan = parcel_fact_scan(facts, years)
-    populated = scan.groupBy("estimate_year", "parcel_dim_id").agg(F.max(F.col("total_pop") > 0).alias("populated"))
-    populated = populated.withColumns({"rows": F.lit(1)})
-    parts = enriched_partials(populated, dim, {"county": "county_name"}).where("matched")
+    scan = parcel_fact_scan(facts, years).select("estimate_year", "parcel_dim_id", (F.col("total_pop") > 0).alias("populated"))
+    parts = enriched_partials(scan, dim, {"county": "county_name"}).where("matched")
     return parts.groupBy(F.col("estimate_year").alias("year"), "county").agg(
         F.approx_count_distinct(F.when(F.col("populated"), F.col("parcel_dim_id")), relative_error)
         .cast("double")

@@ -38,7 +38,8 @@ def _county_sums(facts: DataFrame, dim: DataFrame, measure: str, base_year_col=N
 def parcel_vs_published_population(facts: DataFrame, dim: DataFrame, grid: DataFrame) -> DataFrame:
     """County population from parcels against the published county estimate, per year since 2020."""
     pub = published_county_population(grid)
-    sums = _county_sums(facts, dim, "pop", base_year_col=F.lit(BASE_YEAR_LATE))
+    recent = facts.where(F.col("estimate_year") >= SPLIT_VINTAGE)
+    sums = _county_sums(recent, dim, "pop", base_year_col=F.lit(BASE_YEAR_LATE))
     j = pub.join(sums, (pub.geography == sums._g) & (pub.year == sums._y), "left")
     parcel = F.coalesce(F.col("_parcel"), F.lit(0.0))
     return j.select(
