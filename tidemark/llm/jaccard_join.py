@@ -16,7 +16,7 @@ Two documents link when the Jaccard similarity of their sets of distinct word
    post single grams to inverted lists that are then scanned.  The size at
    which one gives way to the other minimises the counted cost of both.
 5. In each list, members are first compared with one set only: the list's first,
-   then one of its largest component.  That joins the groups of copies.  Then
+   then one of its largest linked group.  That joins the groups of copies.  Then
    members that are still in different components are compared with each other, so
    no link is lost and no large group is expanded into all its pairs.  A bitmap
    of gram parities bounds the difference of two sets and rules most of these out
@@ -177,12 +177,25 @@ def _ordered(first: str, second: str) -> list:
     return [F.least(first, second).alias("a"), F.greatest(first, second).alias("b")]
 
 
-def _apart(postings: DataFrame, links: DataFrame) -> DataFrame:
-    """Postings of lists whose members are not all linked yet, with each member's component.
+def _near_groups(links: DataFrame) -> DataFrame:
+    """(node, component) from two steps along ``links``, each to the smallest neighbour.
 
-    ``largest`` is the list's largest component and ``pick`` one of its members.
+    Nodes with one label are connected; connected nodes may still have different labels.
     """
-    groups = connected_components(links, "a", "b").withColumnRenamed("node", "set_id")
+    both = links.select(F.col("a").alias("node"), F.col("b").alias("other")).unionByName(
+        links.select(F.col("b").alias("node"), F.col("a").alias("other"))
+    )
+    step = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("next"))
+    further = step.select(F.col("node").alias("next"), F.col("next").alias("component"))
+    return step.join(further, "next").select("node", "component")
+
+
+def _apart(postings: DataFrame, groups: DataFrame) -> DataFrame:
+    """Postings of lists whose members are not all in one of ``groups``, with each member's group.
+
+    ``largest`` is the list's largest group and ``pick`` one of its members.
+    """
+    groups = groups.withColumnRenamed("node", "set_id")
     placed = postings.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     pick = F.min(F.struct(F.xxhash64("key", "set_id"), F.struct("set_id", "n").alias("set")))["set"]
     parts = placed.groupBy("key", "component").agg(F.count("*").alias("members"), pick.alias("pick"))
@@ -225,12 +238,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = stored(_similar(tried, grams), "near-duplicates")
     postings = postings.drop("head")
 
-    apart = _apart(postings, links)
+    apart = _apart(postings, _near_groups(links))
     again = apart.where("component != largest").where(fits.format("n", "pick.n")).select(*_ordered("pick.set_id", "set_id"))
     again = stored(again.distinct().join(tried, ["a", "b"], "left_anti"), "near-duplicates")
     links = stored(links.unionByName(_similar(again, grams)), "near-duplicates")
 
-    apart = _apart(postings, links)
+    apart = _apart(postings, connected_components(links, "a", "b"))
     apart = apart.join(grams.select("set_id", "parities"), "set_id")
     left = apart.where("component != largest").select(
         "key", *(F.col(c).alias(f"other_{c}") for c in ("set_id", "n", "component", "parities"))
