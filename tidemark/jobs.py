@@ -370,6 +370,8 @@ def parcel_control_to_county(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Streaming over the delivery feed --------------------------------------------------
+# ``state`` is the folder that keeps a job's progress and output.  A later call with the
+# same folder reads only the feed files that arrived since; without one, a run starts anew.
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
     return stream_table(spark, folder, "parcel_fact_updates")
@@ -379,38 +381,42 @@ def _run(query) -> None:
     query.awaitTermination()
 
 
-def parcel_fact_update_stream(spark: SparkSession, folder: str) -> DataFrame:
+def parcel_fact_update_stream(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Apply the delivery feed as a stream, then return the facts with every update applied."""
-    paths = StreamPaths(new_run_dir(spark, "parcel_fact_update_stream"))
+    paths = StreamPaths(state or new_run_dir(spark, "parcel_fact_update_stream"))
     _run(feed_streams.start_update_stream(_feed(spark, folder), paths))
     return feed_streams.current_facts(_t(spark, folder).parcel_facts, paths)
 
 
-def update_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
+def update_dedup_stream(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Store each delivered update once, streaming, and return the stored records."""
-    paths = StreamPaths(new_run_dir(spark, "update_dedup_stream"))
+    paths = StreamPaths(state or new_run_dir(spark, "update_dedup_stream"))
     _run(feed_streams.start_dedup_stream(_feed(spark, folder), paths))
     return spark.read.schema(_t(spark, folder).parcel_fact_updates.schema).parquet(paths.table("updates"))
 
 
-def county_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
+def county_totals_stream(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Running county totals of the 2025 vintage, refreshed after every streamed batch."""
-    paths = StreamPaths(new_run_dir(spark, "county_totals_stream"))
+    paths = StreamPaths(state or new_run_dir(spark, "county_totals_stream"))
     _run(feed_streams.start_county_totals_stream(_feed(spark, folder), _t(spark, folder).parcel_dim, paths))
     return spark.read.parquet(paths.table("totals"))
 
 
-def revision_counts_by_day(spark: SparkSession, folder: str) -> DataFrame:
+def revision_counts_by_day(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Distinct revisions per day of revision time, vintage and operation, streamed; late records kept."""
-    paths = StreamPaths(new_run_dir(spark, "revision_counts_by_day"))
+    paths = StreamPaths(state or new_run_dir(spark, "revision_counts_by_day"))
     _run(feed_streams.start_revision_counts_stream(_feed(spark, folder), paths))
     return spark.read.parquet(paths.table("counts"))
 
 
 def late_update_watermark(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly revision counts, streamed with a six-hour watermark; later records are discarded."""
+    """Hourly revision counts, streamed with a six-hour watermark; later records are discarded.
+
+    The feed is replayed month by month as it was delivered, because lateness only
+    shows between batches.
+    """
     paths = StreamPaths(new_run_dir(spark, "late_update_watermark"))
-    _run(feed_streams.start_hourly_watermark_stream(_feed(spark, folder), paths))
+    feed_streams.run_by_month(_t(spark, folder).parcel_fact_updates, paths, feed_streams.start_hourly_watermark_stream)
     return spark.read.parquet(paths.table("hourly"))
 
 

@@ -9,6 +9,8 @@ place, and copies of one update collapse by themselves.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +25,6 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return w.select(*FACT_KEY, *[F.col(f"_w.{c}").alias(c) for c in WINNER_FIELDS])
 
 
-def combine_winners(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Winners of the union of two winner tables (associative and idempotent)."""
-    return latest_updates(a.select(*FACT_KEY, *WINNER_FIELDS).unionByName(b.select(*FACT_KEY, *WINNER_FIELDS)))
-
-
 def apply_updates(facts: DataFrame, winners: DataFrame) -> DataFrame:
     """Facts with every updated key replaced by its winning upsert, or removed by a delete.
 
@@ -46,10 +43,13 @@ def merge_updates(facts: DataFrame, updates: DataFrame) -> DataFrame:
     return apply_updates(facts, latest_updates(updates))
 
 
-def new_vintage_rows(facts: DataFrame, updates: DataFrame) -> DataFrame:
-    """Rows of vintages that only the feed has: winning upserts of their keys."""
+def new_vintage_rows(facts: DataFrame, updates: DataFrame, reload: Sequence[int] = ()) -> DataFrame:
+    """Rows of vintages that only the feed has: winning upserts of their keys.
+
+    Vintages named in ``reload`` count as new although ``facts`` has them.
+    """
     # One row per vintage: a calendar-bounded table, safe to broadcast.
-    known = facts.select("ofm_vintage").distinct()
+    known = facts.where(~F.col("ofm_vintage").isin(list(reload))).select("ofm_vintage").distinct()
     fresh = updates.join(F.broadcast(known), "ofm_vintage", "left_anti")
     w = latest_updates(fresh)
     return w.where(F.col("op") == "upsert").select(*FACT_COLUMNS)

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.merge import merge_updates, new_vintage_rows
-from tidemark.sources.tables import FACT_COLUMNS
+from tidemark.session import stored
+from tidemark.sources.tables import FACT_COLUMNS, read_or_empty
 
 LATE_AFTER_SECONDS = 24 * 3600
 
@@ -74,12 +75,19 @@ def load_new_vintages(facts: DataFrame, updates: DataFrame, store: str) -> DataF
     Dynamic partition overwrite replaces only the partitions of the vintages
     being loaded, so existing vintages stay untouched and a rerun replaces
     the new partition (its own earlier output) instead of appending to it.
+    The vintages loaded so far are listed in a small table beside the store, so
+    ``facts`` may be read from the store itself.
     """
-    rows = new_vintage_rows(facts, updates)
+    spark = facts.sparkSession
+    log = f"{store.rstrip('/')}-loaded-vintages"
+    # One row per vintage and run: a calendar-bounded list.
+    loaded = [r[0] for r in read_or_empty(spark, log, "ofm_vintage int").distinct().collect()]
+    rows = stored(new_vintage_rows(facts, updates, reload=loaded), "vintage_partition_load")
+    rows.select("ofm_vintage").distinct().write.mode("append").parquet(log)
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("ofm_vintage")
         .parquet(store)
     )
-    return facts.sparkSession.read.parquet(store).select(*FACT_COLUMNS)
+    return spark.read.parquet(store).select(*FACT_COLUMNS)

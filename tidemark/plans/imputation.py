@@ -4,7 +4,7 @@ Households track occupied housing units, so a linear model of households on
 housing units and population, with the parcel's land use as a one-hot
 feature, is trained on every fact row whose three measures are known.
 Training is distributed (Spark ML aggregates the normal equations or runs
-L-BFGS over partitions); predictions are plain column arithmetic.
+L-BFGS over partitions), and one pass over the facts predicts and fills.
 Imputed values are clipped to the range [0, housing units].
 """
 
@@ -36,7 +36,8 @@ def household_model(training: DataFrame) -> PipelineModel:
     stages = [
         StringIndexer(inputCol="land_use", outputCol="_lu_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["_lu_idx"], outputCols=["_lu_vec"], handleInvalid="keep"),
-        VectorAssembler(inputCols=["housing_units", "total_pop", "_lu_vec"], outputCol="_features"),
+        VectorAssembler(inputCols=["housing_units", "total_pop", "_lu_vec"], outputCol="_features",
+                        handleInvalid="keep"),
         LinearRegression(featuresCol="_features", labelCol="occupied_housing_units", predictionCol="_pred",
                          regParam=0.0, solver="normal"),
     ]
@@ -64,17 +65,11 @@ def household_imputation(facts: DataFrame, dim: DataFrame) -> DataFrame:
         model = household_model(train)
     finally:
         train.unpersist()
-    missing = rows.where(
-        F.col("occupied_housing_units").isNull() & F.col("housing_units").isNotNull() & F.col("total_pop").isNotNull()
-    )
-    predicted = model.transform(missing)
+    unknown = F.col("occupied_housing_units").isNull()
+    imputed = unknown & F.col("housing_units").isNotNull() & F.col("total_pop").isNotNull()
     clipped = F.least(F.greatest(F.col("_pred"), F.lit(0.0)), F.greatest(F.col("housing_units"), F.lit(0.0)))
-    filled = predicted.select(
+    return model.transform(rows).select(
         *[c for c in FACT_COLUMNS if c != "occupied_housing_units"],
-        clipped.alias("occupied_housing_units"),
-        F.lit(True).alias("imputed"),
+        F.when(imputed, clipped).otherwise(F.col("occupied_housing_units")).alias("occupied_housing_units"),
+        imputed.alias("imputed"),
     )
-    others = rows.where(
-        ~(F.col("occupied_housing_units").isNull() & F.col("housing_units").isNotNull() & F.col("total_pop").isNotNull())
-    ).select(*FACT_COLUMNS, F.lit(False).alias("imputed"))
-    return others.unionByName(filled.select(*FACT_COLUMNS, "imputed"))

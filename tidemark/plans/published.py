@@ -87,7 +87,14 @@ def parcel_control_to_county(
     rows = chosen.join(snap, chosen.parcel_dim_id == snap._dim_id, "inner").where(
         F.col("county").isin(list(CORE_COUNTIES))
     )
-    totals = rows.groupBy(F.col("county").alias("_c")).agg(F.sum("total_pop").alias("_sum"))
+    # County sums need one row per parcel only, combined before the join.
+    per_parcel = chosen.groupBy("parcel_dim_id").agg(F.sum("total_pop").alias("_pop"))
+    totals = (
+        per_parcel.join(snap, per_parcel.parcel_dim_id == snap._dim_id)
+        .where(F.col("county").isin(list(CORE_COUNTIES)))
+        .groupBy(F.col("county").alias("_c"))
+        .agg(F.sum("_pop").alias("_sum"))
+    )
     factors = totals.join(pub, totals._c == pub.geography, "left").select(
         "_c", ieee_divide(F.col("published_pop"), F.col("_sum")).alias("_factor")
     )

@@ -13,6 +13,7 @@ any grouping: the result never depends on where batch boundaries fall.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.expressions import BASE_YEAR_LATE
 from tidemark.operators.merge import apply_updates, latest_updates
+from tidemark.sources.tables import read_or_empty
 
 LATE_AFTER_HOURS = 24
 
@@ -49,15 +51,6 @@ def _write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
     )
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 WINNER_LOG_SCHEMA = "parcel_dim_id bigint, ofm_vintage int, estimate_year int, block_geoid string, " + (
     "revised_at timestamp, update_id bigint, op string, total_pop double, housing_units double, "
     "occupied_housing_units double, epoch bigint"
@@ -66,7 +59,7 @@ WINNER_LOG_SCHEMA = "parcel_dim_id bigint, ofm_vintage int, estimate_year int, b
 
 def read_winner_log(spark: SparkSession, path: str) -> DataFrame:
     """The per-batch winners written so far, combined into one winner per key."""
-    return latest_updates(_read_or_empty(spark, path, WINNER_LOG_SCHEMA))
+    return latest_updates(read_or_empty(spark, path, WINNER_LOG_SCHEMA))
 
 
 def _start(stream: DataFrame, paths: StreamPaths, batch_fn, trigger_once: bool = True) -> StreamingQuery:
@@ -168,6 +161,16 @@ def start_revision_counts_stream(updates_stream: DataFrame, paths: StreamPaths)
     ).trigger(availableNow=True).start()
 
 
+def run_by_month(updates: DataFrame, paths: StreamPaths, start: Callable[[DataFrame, StreamPaths], StreamingQuery]) -> None:
+    """Deliver a stored feed again, month by month, and let the stream catch up after each delivery."""
+    spark, path = updates.sparkSession, paths.table("deliveries")
+    month = F.date_trunc("month", "delivered_at")
+    months = [r[0] for r in updates.select(month.alias("m")).distinct().orderBy("m").collect()]  # calendar-bounded
+    for m in months:
+        updates.where(month.eqNullSafe(F.lit(m))).write.mode("append").parquet(path)
+        start(spark.readStream.schema(updates.schema).parquet(path), paths).awaitTermination()
+
+
 def start_hourly_watermark_stream(
     updates_stream: DataFrame, paths: StreamPaths, delay: str = "6 hours"
 ) -> StreamingQuery:
