@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,3 +121,17 @@ def test_disguised_words_are_restored(spark):
     model = toxicity.letter_model(plain).tolist()
     for word in ("stup1d", "$tupid", "stuuuupid", "s t u p i d", "s.t.u.p.i.d", "stup!d"):
         assert toxicity.restore(word, model) == "stupid"
+
+
+def test_disguised_words_are_found_and_hide_no_other(spark):
+    # Made-up disguises of mild words.
+    plain = frame(spark, [(1, "the stupid clown and you hate the other stupid clown on this page " * 20)])
+    model = toxicity.letter_model(plain).tolist()
+    expected = {"hat3": "hate", "$tup1d": "stupid", "c l 0 w n": "clown", "c l o w n.": "clown", "you-stupid": "stupid", "page3": "page", "hat€": "hate"}
+    for disguise, word in expected.items():
+        raw, offsets = toxicity.restored_bytes(pa.array(["the " + disguise, "other"]), model, {})
+        assert word in raw[: offsets[1]].tobytes().decode().split(), disguise
+        assert raw[offsets[1] :].tobytes() == b"other"
+    for text in ("", "the other clown", "12 345", "1 2 3 4 5", "well. then"):
+        raw, offsets = toxicity.restored_bytes(pa.array([text, None]), model, {})
+        assert raw.tobytes() == text.encode() and offsets.tolist() == [0, len(text), len(text)]

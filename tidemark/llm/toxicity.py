@@ -3,14 +3,15 @@
 Writers hide words by swapping letters for look-alike digits and symbols
 ("1d10t"), by repeating letters or by spacing them out.  For each disguised
 token the decoder builds a lattice of the letters that each character may stand
-for, or of its absence, and Viterbi search picks the spelling that a
-character language model of the whole corpus finds most likely.  A logistic
-regression then scores the restored text.  Its features are whole words and
+for, of its absence and of word edges, and Viterbi search picks the spelling
+that a character language model of the whole corpus finds most likely.  A
+logistic regression then scores the restored text.  Its features are whole words and
 word beginnings, so that inflected forms share what is learned.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,48 +35,64 @@ LOOKALIKES = {
 # Symbols of the language model: 0 word edge, 1-26 a-z, 27 any other letter.
 SYMBOLS = 28
 SWAP_COST, DROP_COST, DROP_REPEAT_COST = 1.0, 3.0, 0.5
+LONE_COST = 3.0  # for a word of one letter between separators
 
 _LETTER = np.zeros(256, dtype=np.uint8)  # language model symbol of each byte; UTF-8 tails count as their letter
 _LETTER[97:123] = np.arange(1, 27)
 _LETTER[128:] = 27
 
-_PLAIN = np.zeros(256, dtype=bool)
-_PLAIN[97:123] = True
-_STARTS = np.zeros(256, dtype=bool)  # look-alikes that may open a disguised word
-_STARTS[[ord(c) for c in "0123456789@$|"]] = True
-_INSIDE = np.zeros(256, dtype=bool)  # look-alikes and separators between letters
-_INSIDE[[ord(c) for c in "0123456789@$!|+(*#.-_"]] = True
+
+def _bytes_of(chars: str) -> np.ndarray:
+    table = np.zeros(256, dtype=bool)
+    table[[ord(c) for c in chars]] = True
+    return table
+
+
+_PLAIN = _LETTER % 27 > 0
+_ALIKE = _bytes_of("".join(c for c in LOOKALIKES if c.isascii()))
+_BETWEEN = _bytes_of(".-_2")  # these disguise a word only between its letters
+_SOLID = (_LETTER > 0) | _bytes_of("0123456789@$")  # all other bytes may be punctuation around a single letter
 SPACED_OUT = 4  # so many single letters in a row are read as one word
+_AS_WRITTEN = re.compile(rb"[a-z\x80-\xff]{2,}")
 
 
 def disguised_tokens(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Byte ranges of the tokens to restore, in order and without overlap.
 
-    A token is disguised when one to three look-alikes or separators stand
-    between letters, when one or two open it, when a letter comes three times in
-    a row, or when single letters are spaced out.
+    A token with letters is disguised when it holds a look-alike anywhere or a
+    separator between letters, when a letter comes three times in a row, or when
+    single letters and look-alikes are spaced out.
     """
     start, end, first = word_ranges(raw, offsets)
-    padded = np.concatenate([raw, np.zeros(4, np.uint8)])
-    at = [padded[k : len(raw) + k] for k in range(5)]
-    plain = [_PLAIN[x] for x in at]
-    inside = [_INSIDE[x] for x in at[:4]]
-    mark = plain[0] & inside[1] & (plain[2] | inside[2] & (plain[3] | inside[3] & plain[4]))
-    mark |= plain[0] & (at[0] == at[1]) & (at[1] == at[2])
-    opens = _STARTS[at[0][start]] & (plain[1][start] | _STARTS[at[1][start]] & plain[2][start])
-    marks = np.concatenate([[0], np.cumsum(mark)])
-    single = (end - start == 1) & plain[0][start]
-    chosen = (marks[end] > marks[start]) | opens
-
-    # Runs of single letters within one text become one token.
-    breaks = np.zeros(len(start) + 1, dtype=bool)
-    breaks[first] = True
-    begins = single & (np.concatenate([[True], ~single[:-1]]) | breaks[:-1])[: len(single)]
-    run = np.flatnonzero(begins)
-    run_end = np.flatnonzero(single & (np.concatenate([~single[1:], [True]]) | breaks[1:])[: len(single)])
-    long = run_end - run + 1 >= SPACED_OUT
+    if not len(start):
+        return start, end
+
+    def count(flags: np.ndarray) -> np.ndarray:
+        sums = np.concatenate([[0], np.cumsum(flags)])
+        return sums[end] - sums[start]
+
+    padded = np.concatenate([raw, np.zeros(2, np.uint8)])
+    at = [padded[k : len(raw) + k] for k in range(3)]
+    plain = _PLAIN[raw]
+    alike = _ALIKE[raw] | (at[0] == 0xE2) & (at[1] == 0x82) & (at[2] == 0xAC)  # the euro sign has three bytes
+    letters, alikes, solid = count(plain), count(alike), count(_SOLID[raw])
+    place = np.append(np.flatnonzero(plain), len(raw))
+    first_letter, last_letter = place[np.searchsorted(place, start)], place[np.searchsorted(place, end) - 1]
+    between = np.concatenate([[0], np.cumsum(_BETWEEN[raw])])
+    mark = (alikes > 0) | (between[last_letter] > between[first_letter]) | (count(plain & (at[0] == at[1]) & (at[1] == at[2])) > 0)
+    chosen = (letters > 0) & mark
+
+    # Runs of single letters within one text become one token; punctuation may stand around and between them.
+    glyph = (solid == 1) & (count(_SOLID[raw] & (plain | alike)) == 1) | (solid == 0) & (end - start == 1) & (alikes == 1)
+    single = glyph | (solid == 0)
+    new = np.ones(len(start) + 1, dtype=bool)
+    new[1:-1] = ~single[1:] | ~single[:-1]
+    new[first] = True
+    run = np.flatnonzero(new)
+    run_start, run_end = run[:-1], run[1:] - 1
+    long = (np.add.reduceat(glyph, run_start, dtype=np.int64) >= SPACED_OUT) & (np.add.reduceat(letters * single, run_start) > 0)
     single_token = np.flatnonzero(chosen & ~single)
-    starts = np.concatenate([start[single_token], start[run[long]]])
+    starts = np.concatenate([start[single_token], start[run_start[long]]])
     ends = np.concatenate([end[single_token], end[run_end[long]]])
     order = np.argsort(starts, kind="stable")
     return starts[order], ends[order]
@@ -108,11 +125,12 @@ def letter_model(docs: DataFrame) -> np.ndarray:
     return np.log(smoothed)
 
 
-def restore(token: str, model: list) -> str:
-    """The most likely plain spelling of one disguised token.
+def restore(token: str, model: list, apart: bool = False) -> str:
+    """The most likely plain spelling of one disguised token; it may be several words.
 
     ``model`` is the nested list of log probabilities.  States are the last two
-    letters; each character is kept, swapped for what it looks like, or left out.
+    letters; letters are kept, look-alikes swapped and separators left out.  With
+    ``apart`` look-alikes may be left out, too, and both may be the edge of a word.
     """
     best: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
     before = ""
@@ -124,28 +142,48 @@ def restore(token: str, model: list) -> str:
         elif char.isalpha():
             choices = [(27, char, 0.0)]
         else:
-            choices = [(ord(c) - 96, c, SWAP_COST) for c in LOOKALIKES.get(char, "")] + [(-1, "", DROP_COST)] * (not char.isdigit() or char not in LOOKALIKES)
+            choices = [(ord(c) - 96, c, SWAP_COST) for c in LOOKALIKES.get(char, "")]
+            if not choices or apart and not char.isdigit():
+                choices.append((-1, "", DROP_COST))
+            if apart:
+                choices.append((0, " ", SWAP_COST if char in LOOKALIKES else DROP_COST))
         before = char
         reached: dict[tuple[int, int], tuple[float, tuple | None]] = {}
         for (p, q), (score, path) in best.items():
             for symbol, letter, cost in choices:
                 if symbol < 0:
                     state, value, new = (p, q), score - cost, path
+                elif symbol == q == 0:  # still between words
+                    state, value, new = (p, q), score - cost, path
                 else:
-                    state, value, new = (q, symbol), score - cost + model[p][q][symbol], (path, letter)
+                    lone = LONE_COST if symbol == p == 0 else 0.0
+                    state, value, new = (q, symbol), score - cost - lone + model[p][q][symbol], (path, letter)
                 if state not in reached or value > reached[state][0]:
                     reached[state] = (value, new)
         best = reached
-    _, path = max(((score + model[p][q][0], path) for (p, q), (score, path) in best.items()), key=lambda x: x[0])
+    ended = ((score + (model[p][q][0] if q else 0.0), path) for (p, q), (score, path) in best.items())
+    _, path = max(ended, key=lambda x: x[0])
     letters = []
     while path is not None:
         path, letter = path
         letters.append(letter)
-    return "".join(reversed(letters))
+    return "".join(reversed(letters)).strip()
+
+
+def readings(token: bytes, model: list) -> bytes:
+    """All words that a disguised token may stand for, so that no reading hides another.
+
+    These are one word with every look-alike taken for a letter ("hat3" is
+    "hate"), the words that arise when look-alikes and separators may be word
+    edges ("you-idi0t99" is "you idiot"), and the runs of letters as written.
+    """
+    text = token.decode(errors="replace")
+    words = f"{restore(text, model)} {restore(text, model, apart=True)}".encode().split()
+    return b" ".join(dict.fromkeys(words + _AS_WRITTEN.findall(token)))
 
 
 def restored_bytes(texts: pa.Array, model: list, known: dict[bytes, bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-cased bytes and offsets of the texts with every disguised token restored; ``known`` remembers tokens."""
+    """Lower-cased bytes and offsets of the texts with the readings of every disguised token; ``known`` remembers tokens."""
     raw, offsets = text_bytes(texts)
     raw = lower_ascii(raw)
     starts, ends = disguised_tokens(raw, offsets)
@@ -156,7 +194,7 @@ def restored_bytes(texts: pa.Array, model: list, known: dict[bytes, bytes]) -> t
         if token not in known:
             if len(known) > 100_000:
                 known.clear()
-            known[token] = restore(token.decode(errors="replace"), model).encode()
+            known[token] = readings(token, model)
         parts += [whole[done:lo], known[token]]
         growth[k + 1] = len(known[token]) - (hi - lo)
         done = hi
