@@ -57,6 +57,28 @@ def test_replaced_words_do_not_hide_a_passage(spark):
     assert decontamination.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_every_passage_within_the_threshold_is_found(spark):
+    r = random.Random(6)
+    items, rows = [], []
+    for n in [*range(1, 21), 40]:
+        item = [f"item{n}word{k}" for k in range(n)]
+        items.append((n, " ".join(item)))
+        window = min(n, 16)
+        allowed = window // 4 if n >= 8 else 0
+        gaps = [{k for k in range(window) if k % 4 == phase} for phase in range(4)] + [{2, 5}]
+        gaps += [set(r.sample(range(window), allowed)) for _ in range(20)]
+        for gap in gaps:
+            gap = set(sorted(gap)[:allowed])
+            passage = ["other" if k in gap else w for k, w in enumerate(item[:window])]
+            rows.append((len(rows), " ".join(["before", "it", *passage, "after"]), n))
+        if n > 1:  # one replaced word too many
+            passage = ["other" if k <= allowed else w for k, w in enumerate(item[:window])]
+            rows.append((len(rows), " ".join(["before", *passage, "after"]), None))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, expected long")
+    found = decontamination.contaminated(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(x.doc_id, x.item_id) for x in found} == {(i, n) for i, _, n in rows if n}
+
+
 def test_longest_listed_rule_decides(spark):
     urls = {
         "http://WWW.Example.com/en/1?x": ("example.com/en/", "www.example.com", "allow"),

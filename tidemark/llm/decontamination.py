@@ -1,14 +1,18 @@
-"""Find benchmark passages in training documents, substituted words included: spaced-seed hashing.
+"""Find benchmark passages in training documents, substituted words included: seeds and a count.
 
-A seed is a fixed mask over ``SPAN`` neighbouring words that ignores some of
-them.  A passage with replaced words therefore still has seeds in common with
-the benchmark.  Each common seed fixes an alignment of the two texts.  The words
-around it are then compared one by one, and the document counts as contaminated
-when a window of ``WINDOW`` aligned words (or a whole shorter item) agrees in at
-least ``AGREE`` of them.
+A document is contaminated when a window of ``WINDOW`` aligned words (or a whole
+shorter item) agrees with the benchmark in at least ``AGREE`` of them.  A
+window of w words with e replaced ones still has w - 2 - 3e runs of three equal
+words in place.  So runs of three words are the seeds, each common seed fixes an
+alignment of the two texts, and the words of every alignment with enough common
+seeds are compared one by one.  No passage within the threshold is missed: only
+in an item of eight words can two replaced ones leave no such run, in one
+pattern, which has a seed of its own.
 
 Words are runs of letters and digits, in lower case.  An item of fewer than
-``SPAN`` words is too short to tell and is not searched for.
+``EXACT_BELOW`` words is too short to tell with replaced words and must occur
+exactly, as a whole.  An item of one common word is thus found in every document
+that has the word.
 """
 
 from __future__ import annotations
@@ -18,11 +22,12 @@ from pyspark.sql import functions as F
 
 from tidemark.sources.tables import read_table
 
-MASKS = ("11011011", "11101101")
-SPAN = 8
+RUN = "111"  # seeds are masks over neighbouring words; words at 0 are ignored
+GAPPED = "11011011"
+EXACT_BELOW = 8
 WINDOW = 16
 AGREE = 0.75
-# Up to this many seeds the benchmark is sent to every executor (24 bytes each); beyond it both sides are shuffled.
+# Up to this many seeds the benchmark is sent to every executor (28 bytes each); beyond it both sides are shuffled.
 BROADCAST_SEEDS = 2_000_000
 
 
@@ -30,17 +35,35 @@ def _words() -> Column:
     return F.filter(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def _seeds(texts: DataFrame, ident: str) -> DataFrame:
-    """(ident, at, seed) for every window of ``SPAN`` words and every mask; ``at`` counts from 0."""
-    words = texts.select(ident, _words().alias("words")).where(F.size("words") >= SPAN)
-    count = F.size("words") - SPAN + 1
-    shifted = F.arrays_zip(*(F.slice("words", k + 1, count).alias(f"w{k}") for k in range(SPAN)))
-    windows = words.select(ident, F.posexplode(shifted).alias("at", "window"))
-    hashes = [
-        F.xxhash64(F.lit(n), *(F.col(f"window.w{k}") for k, used in enumerate(mask) if used == "1"))
-        for n, mask in enumerate(MASKS)
-    ]
-    return windows.select(ident, "at", F.explode(F.array(*hashes)).alias("seed"))
+def _masks(lengths: set[int]) -> list[str]:
+    """The masks that items of these numbers of words need."""
+    whole = {"1" * n for n in lengths if 0 < n < EXACT_BELOW}
+    return sorted(whole | {RUN} | ({GAPPED} if len(GAPPED) in lengths else set()))
+
+
+def _suits(mask: str, n: Column) -> Column:
+    """Whether an item of ``n`` words is searched for by ``mask``."""
+    if mask == GAPPED:
+        return n == len(GAPPED)
+    whole = n == len(mask)
+    return whole | (n >= EXACT_BELOW) if mask == RUN else whole
+
+
+def _seeds(texts: DataFrame, ident: str, masks: list[str], items: bool = False) -> DataFrame:
+    """(ident, n, at, seed) for every mask and place where it fits; ``n`` counts the words, ``at`` from 0.
+
+    With ``items`` each text has the seeds of its own masks only.
+    """
+    span = max(map(len, masks))
+    words = texts.select(ident, _words().alias("words"))
+    shifted = F.arrays_zip(*(F.slice("words", k + 1, F.size("words")).alias(f"w{k}") for k in range(span)))
+    windows = words.select(ident, F.size("words").alias("n"), F.posexplode(shifted).alias("at", "window"))
+    hashes = []
+    for mask in masks:
+        used = (F.col(f"window.w{k}") for k, one in enumerate(mask) if one == "1")
+        fits = F.col(f"window.w{len(mask) - 1}").isNotNull()
+        hashes.append(F.when(fits & _suits(mask, F.col("n")) if items else fits, F.xxhash64(F.lit(int(mask, 2)), *used)))
+    return windows.select(ident, "n", "at", F.explode(F.array(*hashes)).alias("seed")).where("seed IS NOT NULL")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -52,11 +75,23 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     benchmark = benchmark.select("item_id", "text").where("item_id IS NOT NULL").distinct()
-    seeds = _seeds(benchmark, "item_id").withColumnRenamed("at", "item_at").distinct()
+    lengths = benchmark.select(F.least(F.size(_words()), F.lit(EXACT_BELOW + 1)).alias("n")).distinct()
+    masks = _masks({row["n"] for row in lengths.collect()})  # at most EXACT_BELOW + 2 rows
+    seeds = _seeds(benchmark, "item_id", masks, items=True).withColumnRenamed("at", "item_at").distinct()
     if seeds.count() <= BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)
-    hits = _seeds(docs, "doc_id").join(seeds, "seed")
-    aligned = hits.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+    hits = _seeds(docs, "doc_id", masks).drop("n").join(seeds, "seed")
+    shift = F.col("at") - F.col("item_at")
+    window = F.least(F.lit(WINDOW), F.col("n"))
+    replaced = F.floor(window * (1 - AGREE))
+    needed = F.when(F.col("n") < EXACT_BELOW, 1).otherwise(F.greatest(window - 2 - 3 * replaced, F.lit(1)))
+    aligned = (
+        hits.groupBy("doc_id", "item_id", "n", F.when(F.col("n") >= EXACT_BELOW, shift).alias("place"))
+        .agg(F.min(shift).alias("shift"), F.count("*").alias("common"))  # one exact copy of a short item is enough
+        .where(F.col("common") >= needed)
+        .select("doc_id", "item_id", "shift")
+        .distinct()
+    )
 
     items = benchmark.select("item_id", _words().alias("item_words"))
     first = F.greatest(-F.col("shift"), F.lit(0))
@@ -77,7 +112,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .where(length >= window)
         .select("doc_id", "item_id", equal.alias("equal"), window.alias("window"))
         .select("doc_id", "item_id", best.alias("agreeing"), "window")
-        .where(F.col("agreeing") >= F.col("window") * AGREE)
+        .where(F.col("agreeing") >= F.col("window") * F.when(F.col("window") < EXACT_BELOW, 1.0).otherwise(AGREE))
         .groupBy("doc_id", "item_id")
         .agg(F.max("agreeing").alias("agreeing"))
     )
