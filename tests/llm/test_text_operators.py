@@ -2,12 +2,13 @@
 
 import hashlib
 import random
+import tempfile
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm import jaccard_join, quality, repeated_text, toxicity
+from tidemark.llm import decontamination, jaccard_join, quality, repeated_text, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, n long, size long"
 
@@ -135,3 +136,21 @@ def test_disguised_words_are_found_and_hide_no_other(spark):
     for text in ("", "the other clown", "12 345", "1 2 3 4 5", "well. then"):
         raw, offsets = toxicity.restored_bytes(pa.array([text, None]), model, {})
         assert raw.tobytes() == text.encode() and offsets.tolist() == [0, len(text), len(text)]
+
+
+def test_filters_judge_each_row_and_not_its_id(spark):
+    docs, labels = _labelled(spark, ["vilest", "rotten", "foulest"], "toxic")
+    folder = tempfile.mkdtemp(prefix="tidemark-test-")
+    labels.write.parquet(f"{folder}/labels.parquet")
+    item = " ".join(f"question{k}" for k in range(12))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    bad, fine = "the vilest rotten foulest word1", "word1 word2 word3"
+    more = frame(spark, [(None, bad), (2000, bad), (2000, fine), (None, fine)])
+    kept = toxicity.without_toxic(spark, docs.unionByName(more), folder)
+    assert kept.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in kept.where("doc_id IS NULL OR doc_id = 2000").collect()} == {(2000, fine), (None, fine)}
+    leaks = frame(spark, [(None, item), (5, item), (5, fine), (None, fine)])
+    assert {(r.doc_id, r.text) for r in decontamination.without_benchmark(spark, leaks, folder).collect()} == {(5, fine), (None, fine)}
+    copies = frame(spark, [(7, item), (7, item), (None, item), (9, item), (7, bad), (None, fine), (None, fine)])
+    single = jaccard_join.one_per_group(spark, copies, folder).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in single) == sorted([(7, item), (7, bad), (0, fine)])

@@ -11,6 +11,9 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidemark.session import stored
 
 # Bytes of text handled at once inside a task; a longer single text is handled alone.
 CHUNK_BYTES = 2_000_000
@@ -83,6 +86,14 @@ def map_text_chunks(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBat
     return df.mapInArrow(run, schema)
 
 
+def numbered_rows(docs: DataFrame) -> DataFrame:
+    """(key, row): every row of ``docs`` with a unique number, stored so that the numbers stay the same.
+
+    Decisions about single rows go by this number, as ids may be absent or repeated.
+    """
+    return stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "corpus-rows")
+
+
 class RangeHash:
     """Hashes of arbitrary byte ranges of one buffer, each in constant time."""
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.corpus import numbered_rows
 from tidemark.sources.tables import read_table
 
 RUN = "111"  # seeds are masks over neighbouring words; words at 0 are ignored
@@ -124,6 +125,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage; rows without an id stay."""
-    leaks = contaminated(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    """``docs`` without the rows that hold a benchmark passage."""
+    rows = numbered_rows(docs)
+    found = contaminated(rows.select(F.col("key").alias("doc_id"), "row.text"), read_table(spark, folder, "benchmark"))
+    return rows.join(found.select(F.col("doc_id").alias("key")), "key", "left_anti").select("row.*")

@@ -38,6 +38,7 @@ from tidemark.llm.corpus import (
     lower_ascii,
     map_text_chunks,
     mix64,
+    numbered_rows,
     rolling,
     text_bytes,
     word_ranges,
@@ -279,10 +280,12 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_per_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the smallest id.
+    """``docs`` with one row of each near-duplicate group: the one with the smallest id, or any if none has an id.
 
-    Rows that repeat a kept id, and rows without an id, stay: nothing says that they are copies.
+    Rows without words are no copies of each other and stay.
     """
-    found = near_duplicates(docs)
-    dropped = found.where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    rows = numbered_rows(docs)
+    groups = near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text")).select(F.col("doc_id").alias("key"), "component_id")
+    order = F.struct(F.col("row.doc_id").isNull(), "row.doc_id", "key")
+    first = rows.select("key", order.alias("place")).join(groups, "key").groupBy("component_id").agg(F.min("place").alias("place"))
+    return rows.join(first.select("place.key"), "key", "left_semi").select("row.*")

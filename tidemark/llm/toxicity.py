@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import linear_model
-from tidemark.llm.corpus import RangeHash, lower_ascii, text_bytes, text_chunks, word_ranges
+from tidemark.llm.corpus import RangeHash, lower_ascii, numbered_rows, text_bytes, text_chunks, word_ranges
 from tidemark.session import stored
 from tidemark.sources.tables import read_table
 
@@ -230,9 +230,11 @@ def word_features(raw: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray
     ]
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, scored: DataFrame | None = None) -> DataFrame:
     """(doc_id, held_out, score, predicted) of every row of ``docs``; score 1 means toxic.
 
+    With ``scored`` (doc_id, text) its rows get the scores, and ``docs`` only serves to learn.
+
     The language model counts all texts.  Labels (doc_id, toxic 0 or 1) of the
     held-out fold are never read; of the others a sample of at most
     ``linear_model.SAMPLE_ROWS`` trains the classifier.  Null and empty texts
@@ -247,7 +249,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     sample = linear_model.sampled_labels(labels, "toxic", FOLDS, HELD_OUT)
     weights = linear_model.fit(docs, sample, features, alpha=0.5, l1=8.0)
-    return linear_model.score(docs, weights, features, FOLDS, HELD_OUT)
+    return linear_model.score(docs if scored is None else scored, weights, features, FOLDS, HELD_OUT)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -256,6 +258,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` without the rows that the classifier takes for toxic; rows without an id stay."""
-    toxic = toxicity_scores(docs, read_table(spark, folder, "labels")).where("predicted = 1").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti")
+    """``docs`` without the rows that the classifier takes for toxic."""
+    rows = numbered_rows(docs)
+    by_key = rows.select(F.col("key").alias("doc_id"), "row.text")
+    scores = toxicity_scores(rows.select("row.doc_id", "row.text"), read_table(spark, folder, "labels"), by_key)
+    toxic = scores.where("predicted = 1").select(F.col("doc_id").alias("key"))
+    return rows.join(toxic, "key", "left_anti").select("row.*")
