@@ -1,19 +1,19 @@
-"""Remove long passages that occur earlier in the corpus: a depth-limited radix sort of text windows.
+"""Remove long passages that occur earlier in the corpus: text windows grouped by hashes.
 
 A byte is removed when a string of ``LENGTH`` bytes that covers it also starts
 earlier: in a document with a smaller id, or further up in the same one.
-Only whole windows of ``LENGTH`` bytes matter, so suffixes are ordered through
-that depth and no further, by passes from the most significant digit on, and
-whatever stands alone after a pass is done:
+Only whole windows of ``LENGTH`` bytes matter, and only whether they are equal.
+So windows are not sorted by their bytes but grouped in steps, and whatever
+stands alone after a step is done:
 
-1. The leading digit of a window is its *anchor*: the ``GRAM`` bytes inside it
+1. Windows are grouped by their *anchor*: the ``GRAM`` bytes inside it
    whose hash is smallest.  Equal windows have equal anchors in equal places.
    Neighbouring windows with the same anchor travel as one run, which keeps the
-   table of suffixes at about three records per hundred bytes.
-2. The second digit is the content of the whole run.  In each group of equal
+   table of windows at about three records per hundred bytes.
+2. Runs are grouped by their whole content.  In each group of equal
    runs all but the first are repeats.  An anchor seen in one run only is done.
 3. Where an anchor has different runs, such as at the edges of a copied passage,
-   the first run of each kind is opened into its windows, which are sorted by
+   the first run of each kind is opened into its windows, which are grouped by
    their full content.  Again all but the first of each group are repeats.
 
 Equality of strings is judged by 64-bit hashes.
