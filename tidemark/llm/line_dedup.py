@@ -54,8 +54,8 @@ def drop_frequent_lines(docs: DataFrame, documents: int = DOCUMENTS, least_chars
     stays null.  A text that loses all its lines becomes empty.  Repeated rows and
     ids count as documents of their own.  Input columns of the two names are replaced.
     """
-    columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    rows = numbered_rows(docs.select(*columns))
+    docs = docs.drop("n_lines", "n_dropped")
+    rows = numbered_rows(docs)
     hashed = F.transform(_lines(F.col("row.text")), lambda line: _line_hash(line, least_chars))
     hashes = stored(rows.select("key", hashed.alias("hashes")), "line-hashes")
     frequent = stored(frequent_lines(hashes, documents), "frequent-lines")
@@ -75,7 +75,7 @@ def drop_frequent_lines(docs: DataFrame, documents: int = DOCUMENTS, least_chars
     kept = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(text)
     n_lines = F.size(_lines(F.col("row.text")))
     return rows.join(dropped, "key", "left").select(
-        *(kept.alias(c) if c == "text" else F.col(f"row.`{c}`").alias(c) for c in columns),
+        *(kept.alias(c) if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns),
         n_lines.alias("n_lines"),
         F.coalesce(F.size("dropped"), F.lit(0)).alias("n_dropped"),
     )
