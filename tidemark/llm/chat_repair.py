@@ -13,7 +13,6 @@ sequences of codes are aligned once per worker.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, Window
@@ -25,44 +24,48 @@ ROLES = {"u": "user", "a": "assistant"}  # what a turn can be made into
 ALTERNATING = ("su", "ua", "au")
 SPACES = " \t\n\x0b\x0c\r"
 
-Cell = tuple[int, int]
+NEVER = 10**9
 
 
-def _steps(roles: str, faults: str, target: str, i: int, j: int) -> Iterator[tuple[str, int, Cell]]:
-    """The edits possible before turn i and target place j, in alphabetical order: (edit, cost, next cell)."""
-    if i < len(roles):
-        yield "D", DELETE, (i + 1, j)
-    if j < len(target) and target[j] in ROLES:
-        yield "I", INSERT, (i, j + 1)
-    if i < len(roles) and j < len(target) and faults[i] in "-t":
-        extra = TRUNCATED if faults[i] == "t" else 0
-        if roles[i] == target[j]:
-            yield "K", extra, (i + 1, j + 1)
-        elif target[j] in ROLES:
-            yield "R", REROLE + extra, (i + 1, j + 1)
+def _stay_costs(roles: str, faults: str) -> list[dict[str, int]]:
+    """For each turn, what it costs to stay as system, user or assistant."""
+    costs = []
+    for role, fault in zip(roles, faults, strict=True):
+        extra = {"-": 0, "t": TRUNCATED}.get(fault, NEVER)
+        costs.append({to: extra if to == role else extra + REROLE if to in ROLES else NEVER for to in "sua"})
+    return costs
 
 
-def align(roles: str, faults: str, target: str, limit: int) -> tuple[int, str] | None:
+def align(roles: str, stay: list[dict[str, int]], target: str, limit: int) -> tuple[int, str] | None:
     """Cost and edits that turn ``roles`` into ``target``; None if they cost more than ``limit``.
 
-    Of equally cheap edits the alphabetically first are taken.
+    ``stay`` comes from :func:`_stay_costs`.  Of equally cheap edits the alphabetically first are taken.
     """
-    end = len(roles), len(target)
-    rest: dict[Cell, int] = {end: 0}  # the cheapest way from a cell to the end
-    for i in range(end[0], -1, -1):
+    n, m = len(roles), len(target)
+    insert = [INSERT if role in ROLES else NEVER for role in target]
+    rest = [[NEVER] * (m + 2) for _ in range(n + 2)]  # rest[i][j]: the cheapest way on from turn i and target place j
+    for i in range(n, -1, -1):
+        row, below = rest[i], rest[i + 1]
         # A cell off the diagonal is reached by so many deletions or insertions at least.
-        for j in range(min(end[1], i + limit // INSERT), max(0, i - limit // DELETE) - 1, -1):
-            costs = [cost + rest[cell] for _, cost, cell in _steps(roles, faults, target, i, j) if cell in rest]
-            if costs and min(costs) <= limit:
-                rest[i, j] = min(costs)
-    if (0, 0) not in rest:
+        for j in range(min(m, i + limit // INSERT), max(0, i - limit // DELETE) - 1, -1):
+            best = below[j] + DELETE
+            if j < m:
+                best = min(best, row[j + 1] + insert[j])
+                if i < n:
+                    best = min(best, below[j + 1] + stay[i][target[j]])
+            row[j] = best if i < n or j < m else 0
+    if rest[0][0] > limit:
         return None
-    at, edits = (0, 0), ""
-    while at != end:
-        steps = _steps(roles, faults, target, *at)
-        edit, at = next((edit, cell) for edit, cost, cell in steps if cell in rest and cost + rest[cell] == rest[at])
-        edits += edit
-    return rest[0, 0], edits
+    i = j = 0
+    edits = ""
+    while (i, j) != (n, m):
+        if rest[i + 1][j] + DELETE == rest[i][j]:
+            edits, i = edits + "D", i + 1
+        elif rest[i][j + 1] + insert[j] == rest[i][j]:
+            edits, j = edits + "I", j + 1
+        else:
+            edits, i, j = edits + ("K" if roles[i] == target[j] else "R"), i + 1, j + 1
+    return rest[0][0], edits
 
 
 @lru_cache(maxsize=100_000)
@@ -73,13 +76,15 @@ def cheapest_repair(roles: str, faults: str) -> tuple[int, str, str]:
     (duplicate) for turns that must go, t for truncated ones and - for the others.
     """
     best = (len(roles) * DELETE, "D" * len(roles), "")
-    live = len(roles) - faults.count("b") - faults.count("d")
+    stay = _stay_costs(roles, faults)
+    live = sum(cost["u"] < NEVER for cost in stay)
+    system = any(cost["s"] < NEVER for cost in stay)  # a system turn can only be kept
     longest = live + best[0] // INSERT
     for length in sorted(range(2, longest + 1), key=lambda n: abs(n - live)):  # near lengths soon lower the bound
         apart = (live - length) * DELETE if live > length else (length - live) * INSERT
-        if (len(roles) - live) * DELETE + apart <= best[0]:
+        if (len(roles) - live) * DELETE + apart <= best[0] and (system or length % 2 == 0):
             target = "s" * (length % 2) + "ua" * (length // 2)
-            if found := align(roles, faults, target, best[0]):
+            if found := align(roles, stay, target, best[0]):
                 best = min(best, (*found, target))
     return best
 
