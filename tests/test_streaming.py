@@ -56,25 +56,25 @@ def _feed_in_two_runs(spark, sf001, scratch, start_fn):
 
 
 def test_update_stream_equals_batch_merge(spark, sf001, scratch):
-    paths = _feed_in_two_runs(spark, sf001, scratch, feed_streams.start_update_stream)
     facts = read_table(spark, sf001, "parcel_facts")
+    paths = _feed_in_two_runs(spark, sf001, scratch, lambda s, p: feed_streams.start_update_stream(s, p, facts))
     updates = read_table(spark, sf001, "parcel_fact_updates")
-    assert _same(feed_streams.current_facts(facts, paths), merge_updates(facts, updates))
+    assert _same(feed_streams.current_facts(spark, paths), merge_updates(facts, updates))
 
 
 def test_update_stream_replayed_batch_adds_nothing(spark, sf001, scratch):
-    paths = _feed_in_two_runs(spark, sf001, scratch, feed_streams.start_update_stream)
     facts = read_table(spark, sf001, "parcel_facts")
-    before = feed_streams.current_facts(facts, paths)
+    paths = _feed_in_two_runs(spark, sf001, scratch, lambda s, p: feed_streams.start_update_stream(s, p, facts))
+    before = feed_streams.current_facts(spark, paths)
     before_rows = normalized(before.collect(), range(len(before.columns)))
-    # Replaying every batch into a fresh checkpoint writes the same epoch partitions again.
+    # A fresh checkpoint applies every batch to the table once more.
     again = StreamPaths(paths.root)
     import shutil
 
     shutil.rmtree(again.checkpoint)
     feed = os.path.join(scratch, "feed")
-    feed_streams.start_update_stream(_stream(spark, feed), again).awaitTermination()
-    after = feed_streams.current_facts(facts, again)
+    feed_streams.start_update_stream(_stream(spark, feed), again, facts).awaitTermination()
+    after = feed_streams.current_facts(spark, again)
     assert normalized(after.select(*before.columns).collect(), range(len(before.columns))) == before_rows
 
 

@@ -30,6 +30,26 @@ def test_folder_gives_the_files_as_a_table(spark, scratch):
     assert [r.path for r in workbooks.unreadable_workbooks(files).collect()] == ["notes.txt"]
 
 
+def test_names_that_spark_skips_are_found(spark, scratch):
+    book = workbook_bytes({"S": [["a", 1.5]], "Empty": []})
+    names = ["_a.xlsx", ".b", "_old/c.xlsx", "d e.xlsx"]
+    for name in names:
+        _write(f"{scratch}/in/{name}", book)
+    _write(f"{scratch}/in/_notes.txt", b"made up for this test")
+    got = {r.path: tuple(r)[1:] for r in jobs.workbook_folder_load(spark, f"{scratch}/in").collect()}
+    assert got == {name: (len(book), True, 2, 2) for name in names} | {"_notes.txt": (21, False, 0, 0)}
+    os.remove(f"{scratch}/in/_a.xlsx")
+    assert workbooks.read_folder(spark, f"{scratch}/in").count() == 4
+
+
+def test_population_reports_open_no_housing_workbook(spark, sf001, monkeypatch):
+    opened = []
+    parse = workbooks.parse_workbooks
+    monkeypatch.setattr(workbooks, "parse_workbooks", lambda files: opened.extend(r.path for r in files.select("path").collect()) or parse(files))
+    jobs.population_trend(spark, sf001, dec=-1)
+    assert opened and all("/population/" in path for path in opened)
+
+
 def test_reports_follow_a_replaced_input(spark, scratch):
     for cells in (["a"], ["a", "b", "c"]):
         _write(f"{scratch}/in/x.xlsx", workbook_bytes({"S": [cells]}))

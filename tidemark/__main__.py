@@ -46,6 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--years", type=int, nargs="+", help="years of the report, where it has a choice of years")
     run.add_argument("--class-column", help="parcel class to split by, where the report has a choice")
     run.add_argument("--state", help="folder of a streaming report's progress, to go on where the last run ended")
+    run.add_argument("--live", help="stored result of live_totals, for the impact of a delivery")
     run.add_argument("--dec", type=int, help="decimals to round to, where the report has a choice")
     ingest = sub.add_parser("ingest", help="parse the workbooks into a cell table and a quarantine table")
     source = ingest.add_mutually_exclusive_group(required=True)
@@ -61,7 +62,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = _session()
     if args.command == "run":
         report = getattr(jobs, args.report)
-        chosen = {k: v for k in ("years", "class_column", "dec", "state") if (v := getattr(args, k)) is not None}
+        chosen = {k: v for k in ("years", "class_column", "dec", "state", "live") if (v := getattr(args, k)) is not None}
         if unknown := sorted(set(chosen) - set(inspect.signature(report).parameters)):
             parser.error(f"{args.report} has no choice of {', '.join(unknown)}")
         df = report(spark, args.tables, **chosen)

@@ -12,9 +12,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import feed, housing, imputation, lineage, parcel_reports, population, published, quality, transit
+from tidemark.plans import (
+    feed,
+    housing,
+    imputation,
+    lineage,
+    parcel_reports,
+    population,
+    published,
+    quality,
+    revisions,
+    transit,
+)
 from tidemark.sources import workbooks
 from tidemark.sources import parcels
+from tidemark.sources.parcel_store import read_parcel_store
 from tidemark.session import new_run_dir, stored
 from tidemark.sources.tables import Tables, stream_table
 from tidemark.streaming import feed_streams
@@ -26,6 +38,14 @@ def _t(spark: SparkSession, folder: str) -> Tables:
     return Tables(spark, folder)
 
 
+def _estimates(spark: SparkSession, folder: str, store: str | None) -> tuple[DataFrame | list[DataFrame], DataFrame]:
+    """Parcel facts and snapshots: the tables of ``folder`` or, with ``store``, those of a parcel store."""
+    if store:
+        return read_parcel_store(spark, store)
+    t = _t(spark, folder)
+    return t.parcel_facts, t.parcel_dim
+
+
 # Parcel scans and enrichment -------------------------------------------------
 
 def parcel_fact_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,9 +53,11 @@ def parcel_fact_scan(spark: SparkSession, folder: str) -> DataFrame:
     return parcels.parcel_fact_scan(_t(spark, folder).parcel_facts)
 
 
-def parcel_dim_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Parcel snapshots of both base years with county and the station-area class."""
-    return parcels.parcel_dim_scan(_t(spark, folder).parcel_dim)
+def parcel_dim_scan(
+    spark: SparkSession, folder: str, class_column: str = parcels.DEFAULT_CLASS_COLUMN
+) -> DataFrame:
+    """Parcel snapshots of both base years with county and one class column, by default the station area."""
+    return parcels.parcel_dim_scan(_t(spark, folder).parcel_dim, class_column)
 
 
 def enrich_parcels(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,10 +74,10 @@ def transit_area_growth(
     years: Sequence[int] = parcels.DEFAULT_YEARS,
     class_column: str = parcels.DEFAULT_CLASS_COLUMN,
     dec: int = 0,
+    store: str | None = None,
 ) -> DataFrame:
     """Population, housing units and households inside and outside station areas."""
-    t = _t(spark, folder)
-    return transit.transit_area_growth(t.parcel_facts, t.parcel_dim, years, class_column, dec)
+    return transit.transit_area_growth(*_estimates(spark, folder, store), years, class_column, dec)
 
 
 def station_area_level_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,54 +97,53 @@ def station_area_share_of_period_growth(spark: SparkSession, folder: str) -> Dat
     return transit.station_area_share_of_period_growth(growth, start, end)
 
 
-def county_by_class(spark: SparkSession, folder: str) -> DataFrame:
+def county_by_class(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Strict rounded sums per year, county and station-area class."""
-    t = _t(spark, folder)
-    return transit.county_by_class(t.parcel_facts, t.parcel_dim)
+    return transit.county_by_class(*_estimates(spark, folder, store))
 
 
-def county_total(spark: SparkSession, folder: str) -> DataFrame:
+def county_total(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Strict rounded sums per year and county over all classes."""
-    t = _t(spark, folder)
-    return transit.county_total(t.parcel_facts, t.parcel_dim)
+    return transit.county_total(*_estimates(spark, folder, store))
 
 
-def region_by_class(spark: SparkSession, folder: str) -> DataFrame:
+def region_by_class(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Strict rounded sums per year and class over the whole region."""
-    t = _t(spark, folder)
-    return transit.region_by_class(t.parcel_facts, t.parcel_dim)
+    return transit.region_by_class(*_estimates(spark, folder, store))
 
 
-def region_grand_total(spark: SparkSession, folder: str) -> DataFrame:
+def region_grand_total(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Strict rounded sums per year over every fact, matched or not."""
-    t = _t(spark, folder)
-    return transit.region_grand_total(t.parcel_facts, t.parcel_dim)
+    return transit.region_grand_total(*_estimates(spark, folder, store))
 
 
-def class_pivot(spark: SparkSession, folder: str) -> DataFrame:
+def class_pivot(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """One row per year and county with each measure inside and outside station areas."""
-    t = _t(spark, folder)
-    return transit.class_pivot(t.parcel_facts, t.parcel_dim)
+    return transit.class_pivot(*_estimates(spark, folder, store))
 
 
-def household_size_by_area(spark: SparkSession, folder: str) -> DataFrame:
+def household_size_by_area(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Persons per household by year, core county or region, and class (or all)."""
-    t = _t(spark, folder)
-    return transit.household_size_by_area(t.parcel_facts, t.parcel_dim)
+    return transit.household_size_by_area(*_estimates(spark, folder, store))
 
 
-def occupancy_rate_by_area(spark: SparkSession, folder: str) -> DataFrame:
+def occupancy_rate_by_area(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Occupied share of housing units by year, core county or region, and class (or all)."""
-    t = _t(spark, folder)
-    return transit.occupancy_rate_by_area(t.parcel_facts, t.parcel_dim)
+    return transit.occupancy_rate_by_area(*_estimates(spark, folder, store))
 
 
 # Other parcel reports -----------------------------------------------------------
 
-def growth_by_parcel_class(spark: SparkSession, folder: str) -> DataFrame:
+def growth_by_parcel_class(
+    spark: SparkSession,
+    folder: str,
+    years: Sequence[int] = parcels.DEFAULT_YEARS,
+    class_column: str = "regional_geography",
+    dec: int = 0,
+) -> DataFrame:
     """Yearly sums and changes per value of a named parcel class column."""
     t = _t(spark, folder)
-    return parcel_reports.growth_by_parcel_class(t.parcel_facts, t.parcel_dim)
+    return parcel_reports.growth_by_parcel_class(t.parcel_facts, t.parcel_dim, years, class_column, dec)
 
 
 def jurisdiction_growth_from_parcels(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,20 +241,57 @@ def update_batch_audit(spark: SparkSession, folder: str) -> DataFrame:
     return feed.update_batch_audit(_t(spark, folder).parcel_fact_updates)
 
 
+def county_totals_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """County totals per release and year as they were known at the end of each month."""
+    t = _t(spark, folder)
+    return revisions.county_totals_as_known(t.parcel_facts, t.parcel_fact_updates, t.parcel_dim)
+
+
+def live_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals of the live facts that ``delivery_impact_report`` can start from."""
+    t = _t(spark, folder)
+    return revisions.live_totals(t.parcel_facts, t.parcel_dim)
+
+
+def delivery_impact_report(spark: SparkSession, folder: str, live: str | None = None) -> DataFrame:
+    """How the delivered updates would change the yearly totals of the station-area report.
+
+    ``live`` names the stored result of ``live_totals``; with it, only the facts of
+    updated keys are summed.
+    """
+    t = _t(spark, folder)
+    totals = spark.read.parquet(live) if live else live_totals(spark, folder)
+    return revisions.delivery_impact_report(
+        totals, revisions.delivery_changes(t.parcel_facts, t.parcel_fact_updates, t.parcel_dim)
+    )
+
+
 # Workbooks ---------------------------------------------------------------------
 
-def _cells(spark: SparkSession, folder: str) -> DataFrame:
-    """The parsed cells of a folder's workbooks as they are now.
+POPULATION = (workbooks.INTERCENSAL_PATTERN, workbooks.POSTCENSAL_PATTERN)
+HOUSING = (workbooks.HOUSING_PATTERN,)
 
-    Filters cannot pass through the Python parser, so the workbooks are parsed
-    once for each call and the cells are stored for the report to read.
+
+def _cells(spark: SparkSession, folder: str, families: Sequence[str] = ()) -> DataFrame:
+    """The parsed cells of a folder's workbooks as they are now, or of some families of them.
+
+    Filters cannot pass through the Python parser, so the workbooks are chosen
+    first and parsed once for each call, and the cells are stored for the report to read.
     """
-    return stored(workbooks.workbook_cells(_t(spark, folder).workbook_files), "workbook_cells")
+    files = _t(spark, folder).workbook_files
+    if families:
+        files = workbooks.workbooks_named(files, families)
+    return stored(workbooks.workbook_cells(files), "workbook_cells")
 
 
-def _grid(spark: SparkSession, folder: str) -> DataFrame:
+def _grid(spark: SparkSession, folder: str, families: Sequence[str]) -> DataFrame:
     """The estimate sheets as a dense grid, built once for the reports that filter it."""
-    return stored(workbooks.sheet_grid(_cells(spark, folder)), "workbook_grid")
+    return stored(workbooks.sheet_grid(_cells(spark, folder, families)), "workbook_grid")
+
+
+def workbook_folder_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file below a folder of downloads, with what it holds; ``ingest --files`` stores the tables."""
+    return workbooks.workbook_folder_load(workbooks.read_folder(spark, folder))
 
 
 def workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,120 +311,125 @@ def sheet_numeric_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def intercensal_population_long(spark: SparkSession, folder: str) -> DataFrame:
     """One row per core county and year of the inter-censal sheet."""
-    return population.intercensal_population_long(_grid(spark, folder))
+    return population.intercensal_population_long(_grid(spark, folder, POPULATION))
 
 
 def postcensal_population_long(spark: SparkSession, folder: str) -> DataFrame:
     """County totals of the latest post-censal release, one row per core county and year after 2020."""
-    return population.postcensal_population_long(_grid(spark, folder))
+    return population.postcensal_population_long(_grid(spark, folder, POPULATION))
 
 
 def population_series_splice(spark: SparkSession, folder: str) -> DataFrame:
     """Inter-censal years up to 2020 followed by post-censal years after it."""
-    return population.population_series_splice(_grid(spark, folder))
+    return population.population_series_splice(_grid(spark, folder, POPULATION))
 
 
 def population_region_total(spark: SparkSession, folder: str) -> DataFrame:
     """Region population per year: the strict sum of the core counties present."""
-    return population.population_region_total(_grid(spark, folder))
+    return population.population_region_total(_grid(spark, folder, POPULATION))
 
 
-def population_trend(spark: SparkSession, folder: str) -> DataFrame:
+def population_trend(spark: SparkSession, folder: str, dec: int = 0) -> DataFrame:
     """Annual population per core county and region, with change and change over level."""
-    return population.population_trend(_grid(spark, folder))
+    return population.population_trend(_grid(spark, folder, POPULATION), dec)
 
 
 def population_by_release(spark: SparkSession, folder: str) -> DataFrame:
     """County totals of every readable post-censal release, 2020 census column included."""
-    return population.population_by_release(_grid(spark, folder))
+    return population.population_by_release(_grid(spark, folder, POPULATION))
 
 
 def release_revision_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Revision of each county figure against the highest earlier release that has it."""
-    return population.release_revision_diff(_grid(spark, folder))
+    return population.release_revision_diff(_grid(spark, folder, POPULATION))
 
 
 def intercensal_postcensal_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """The 2020 census count of each core county: inter-censal sheet against every release."""
-    return population.intercensal_postcensal_overlap(_grid(spark, folder))
+    return population.intercensal_postcensal_overlap(_grid(spark, folder, POPULATION))
 
 
 def jurisdiction_sum_check(spark: SparkSession, folder: str) -> DataFrame:
     """Per release, county and year: the county total against the sum of its parts."""
-    return population.jurisdiction_sum_check(_grid(spark, folder))
+    return population.jurisdiction_sum_check(_grid(spark, folder, POPULATION))
 
 
 def jurisdiction_population_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Annual population of every city and unincorporated area of the latest release."""
-    return population.jurisdiction_population_trend(_grid(spark, folder))
+    return population.jurisdiction_population_trend(_grid(spark, folder, POPULATION))
 
 
 def county_population_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Straight-line population forecast 2025-2030 per core county and region from the last ten years."""
-    return population.county_population_forecast(population.population_trend(_grid(spark, folder)))
+    return population.county_population_forecast(population.population_trend(_grid(spark, folder, POPULATION)))
+
+
+def population_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the straight-line forecast would have missed in the past, per geography and years ahead."""
+    return population.population_forecast_backtest(population.population_trend(_grid(spark, folder, POPULATION)))
 
 
 def housing_vs_population_growth(spark: SparkSession, folder: str) -> DataFrame:
     """People per housing unit and people added per unit added, per core county and region."""
-    return published.housing_vs_population_growth(_grid(spark, folder))
+    return published.housing_vs_population_growth(_grid(spark, folder, POPULATION + HOUSING))
 
 
 def housing_header_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Each measure header of the latest housing workbook with its decoded parts."""
-    return housing.housing_header_parse(_cells(spark, folder))
+    return housing.housing_header_parse(_cells(spark, folder, HOUSING))
 
 
 def housing_estimate_long(spark: SparkSession, folder: str) -> DataFrame:
     """County rows of the latest housing workbook: one row per county, year and type."""
-    return housing.housing_estimate_long(_grid(spark, folder))
+    return housing.housing_estimate_long(_grid(spark, folder, HOUSING))
 
 
 def housing_region_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Region housing units per year and type: the sum of the core counties."""
-    return housing.housing_region_by_type(_grid(spark, folder))
+    return housing.housing_region_by_type(_grid(spark, folder, HOUSING))
 
 
 def housing_type_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """One wide row per geography and year with sf, mf, mh and total."""
-    return housing.housing_type_pivot(_grid(spark, folder))
+    return housing.housing_type_pivot(_grid(spark, folder, HOUSING))
 
 
 def housing_type_share_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Share of the stock in each structure type, per geography and year."""
-    return housing.housing_type_share_trend(_grid(spark, folder))
+    return housing.housing_type_share_trend(_grid(spark, folder, HOUSING))
 
 
-def housing_unit_trend(spark: SparkSession, folder: str) -> DataFrame:
+def housing_unit_trend(spark: SparkSession, folder: str, dec: int = 0) -> DataFrame:
     """Housing stock by type with each type's change and share of the total change."""
-    return housing.housing_unit_trend(_grid(spark, folder))
+    return housing.housing_unit_trend(_grid(spark, folder, HOUSING), dec)
 
 
 def housing_total_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Published total against the sum of the three structure types, per county and year."""
-    return housing.housing_total_consistency(_grid(spark, folder))
+    return housing.housing_total_consistency(_grid(spark, folder, HOUSING))
 
 
 def jurisdiction_housing_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Housing units by type for every city and unincorporated area of the latest workbook."""
-    return housing.jurisdiction_housing_trend(_grid(spark, folder))
+    return housing.jurisdiction_housing_trend(_grid(spark, folder, HOUSING))
 
 
 def parcel_vs_published_population(spark: SparkSession, folder: str) -> DataFrame:
     """County population from parcels against the published county estimate, per year since 2020."""
     t = _t(spark, folder)
-    return published.parcel_vs_published_population(t.parcel_facts, t.parcel_dim, _grid(spark, folder))
+    return published.parcel_vs_published_population(t.parcel_facts, t.parcel_dim, _grid(spark, folder, POPULATION))
 
 
 def parcel_vs_published_housing(spark: SparkSession, folder: str) -> DataFrame:
     """County housing units from parcels against the published total, per year with parcel estimates."""
     t = _t(spark, folder)
-    return published.parcel_vs_published_housing(t.parcel_facts, t.parcel_dim, _grid(spark, folder))
+    return published.parcel_vs_published_housing(t.parcel_facts, t.parcel_dim, _grid(spark, folder, HOUSING))
 
 
 def parcel_control_to_county(spark: SparkSession, folder: str) -> DataFrame:
     """Scale parcel population so each core county adds up to the published estimate."""
     t = _t(spark, folder)
-    return published.parcel_control_to_county(t.parcel_facts, t.parcel_dim, _grid(spark, folder))
+    return published.parcel_control_to_county(t.parcel_facts, t.parcel_dim, _grid(spark, folder, POPULATION))
 
 
 # Streaming over the delivery feed --------------------------------------------------
@@ -382,10 +445,10 @@ def _run(query) -> None:
 
 
 def parcel_fact_update_stream(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
-    """Apply the delivery feed as a stream, then return the facts with every update applied."""
+    """Apply the delivery feed to a facts table as it arrives, and return the table's newest version."""
     paths = StreamPaths(state or new_run_dir(spark, "parcel_fact_update_stream"))
-    _run(feed_streams.start_update_stream(_feed(spark, folder), paths))
-    return feed_streams.current_facts(_t(spark, folder).parcel_facts, paths)
+    _run(feed_streams.start_update_stream(_feed(spark, folder), paths, _t(spark, folder).parcel_facts))
+    return feed_streams.current_facts(spark, paths)
 
 
 def update_dedup_stream(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
@@ -428,6 +491,12 @@ def parcel_family_growth_by_county(spark: SparkSession, folder: str) -> DataFram
     return lineage.parcel_family_growth_by_county(t.parcel_lineage, t.parcel_dim, t.parcel_facts)
 
 
+def parcel_snapshot_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
+    """Every parcel of the 2018 snapshot with the 2014 parcels its land came from."""
+    t = _t(spark, folder)
+    return lineage.parcel_snapshot_crosswalk(t.parcel_lineage, t.parcel_dim)
+
+
 def parcel_family_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each parcel of the lineage table with its family (smallest member) and family size."""
     return lineage.parcel_family_components(_t(spark, folder).parcel_lineage)
@@ -461,7 +530,7 @@ def regional_geography_share_of_growth(spark: SparkSession, folder: str) -> Data
 
 def housing_release_revision_diff(spark: SparkSession, folder: str) -> DataFrame:
     """How each housing workbook release revised a core county's total housing units."""
-    return housing.housing_release_revision_diff(_grid(spark, folder))
+    return housing.housing_release_revision_diff(_grid(spark, folder, HOUSING))
 
 
 def station_area_growth_by_land_use(spark: SparkSession, folder: str) -> DataFrame:

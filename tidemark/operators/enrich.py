@@ -23,6 +23,15 @@ from tidemark.functions.expressions import base_year, strict_sum_of_partials, ro
 MEASURE_COLUMNS = {"pop": "total_pop", "hu": "housing_units", "hh": "occupied_housing_units"}
 
 
+def _of_snapshot(facts: DataFrame, dim: DataFrame) -> Column:
+    """Join condition of facts and the snapshots of their base year.
+
+    Only the parcel key is an equality between the sides, so tables that are
+    bucketed by it need no shuffle.  A snapshot key belongs to one base year anyway.
+    """
+    return (facts.parcel_dim_id == dim._dim_id) & (facts._base_year - dim._dim_base_year == 0)
+
+
 def enrich_parcels(facts_scan: DataFrame, dim_scan: DataFrame) -> DataFrame:
     """Each fact joined to every snapshot row of its key and base year.
 
@@ -36,7 +45,7 @@ def enrich_parcels(facts_scan: DataFrame, dim_scan: DataFrame) -> DataFrame:
         "county",
         "hct",
     )
-    j = f.join(d, (f.parcel_dim_id == d._dim_id) & (f._base_year == d._dim_base_year), "left")
+    j = f.join(d, _of_snapshot(f, d), "left")
     return j.select(
         "parcel_dim_id", "estimate_year", "total_pop", "housing_units", "occupied_housing_units", "county", "hct"
     )
@@ -71,7 +80,7 @@ def enriched_partials(
         F.col("base_year").alias("_dim_base_year"),
         *[F.col(src).alias(name) for name, src in attributes.items()],
     )
-    j = p.join(d, (p.parcel_dim_id == d._dim_id) & (p._base_year == d._dim_base_year), "left")
+    j = p.join(d, _of_snapshot(p, d), "left")
     return j.withColumn("matched", F.col("_dim_id").isNotNull()).drop("_dim_id", "_dim_base_year", "_base_year")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.expressions import BASE_YEAR_EARLY, BASE_YEAR_LATE
 from tidemark.operators.components import connected_components
-from tidemark.session import shared_dir
+from tidemark.session import new_run_dir, shared_dir, stored
 
 
 def parcel_family_components(lineage: DataFrame) -> DataFrame:
@@ -85,3 +85,44 @@ def parcel_family_growth_by_county(
     )
     growth = F.col("family_hu_2020") - F.col("family_hu_2015")
     return sums.select("county", "families", "family_hu_2015", "family_hu_2020", growth.alias("family_growth"), "other_growth")
+
+
+CROSSWALK_SCHEMA = "parcel_2018 bigint, parcel bigint, known boolean, steps int"
+
+
+def parcel_snapshot_crosswalk(lineage: DataFrame, dim: DataFrame) -> DataFrame:
+    """Each parcel of the 2018 snapshot with the 2014 parcels its land came from, and the links to them.
+
+    A parcel that exists in both snapshots maps to itself.  Any other is traced
+    from child to parent, one link further in each round, until every path has met
+    a parcel of the 2014 snapshot, a parcel seen before (circular links) or its end.
+    The number of rounds is that of the longest path.  Each round is written as its
+    own partition of one table and joins only the parcels reached last.
+    """
+    spark = dim.sparkSession
+    parcels = dim.groupBy("parcel_id").agg(
+        F.max(F.col("base_year") == BASE_YEAR_EARLY).alias("early"), F.max(F.col("base_year") == BASE_YEAR_LATE).alias("late")
+    )
+    parcels = stored(parcels, "crosswalk-parcels")
+    early = parcels.where("early").select(F.col("parcel_id").alias("parent_parcel_id"), F.lit(True).alias("known"))
+    links = lineage.select("parcel_id", "parent_parcel_id").distinct().join(early, "parent_parcel_id", "left")
+    links = stored(links.withColumn("known", F.coalesce("known", F.lit(False))), "crosswalk-links")
+
+    path = new_run_dir(spark, "crosswalk")
+
+    def reached() -> DataFrame:
+        return spark.read.schema(CROSSWALK_SCHEMA).parquet(path)
+
+    traced = parcels.where("late AND NOT early").select(F.col("parcel_id").alias("parcel_2018"))
+    traced.select("parcel_2018", F.col("parcel_2018").alias("parcel"), F.lit(False).alias("known")).write.parquet(f"{path}/steps=0")
+    steps = 0
+    while not (last := reached().where((F.col("steps") == steps) & ~F.col("known"))).isEmpty():
+        steps += 1
+        found = last.select("parcel_2018", F.col("parcel").alias("parcel_id")).join(links, "parcel_id")
+        found = found.select("parcel_2018", F.col("parent_parcel_id").alias("parcel"), "known").distinct()
+        found.join(reached(), ["parcel_2018", "parcel"], "left_anti").write.parquet(f"{path}/steps={steps}")
+    origins = reached().where("known").select("parcel_2018", F.col("parcel").alias("parcel_2014"), "steps")
+    same = parcels.where("late AND early").select(
+        F.col("parcel_id").alias("parcel_2018"), F.col("parcel_id").alias("parcel_2014"), F.lit(0).alias("steps")
+    )
+    return same.unionByName(traced.join(origins, "parcel_2018", "left"))

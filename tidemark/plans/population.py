@@ -215,6 +215,30 @@ def county_population_forecast(
     )
 
 
+def population_forecast_backtest(trend: DataFrame, fitted_years: int = 10, years_ahead: int = 6) -> DataFrame:
+    """How far straight-line forecasts made in past years missed, per geography and years ahead.
+
+    For every year that ends ``fitted_years`` published years in a row, a line is
+    fitted to them in a sliding window, as :func:`county_population_forecast`
+    does for the last ones, and compared with the population published later.
+    """
+    series = trend.where("population IS NOT NULL").select("geography", "year", "population")
+    fit = Window.partitionBy("geography").orderBy("year").rangeBetween(1 - fitted_years, 0)
+    fits = series.select(
+        "geography", "year", F.count("*").over(fit).alias("n"),
+        (F.covar_pop("year", "population").over(fit) / F.nullif(F.var_pop("year").over(fit), F.lit(0.0))).alias("slope"),
+        F.avg("year").over(fit).alias("mean_year"), F.avg("population").over(fit).alias("mean_population"),
+    ).where(F.col("n") == fitted_years)
+    ahead = fits.withColumn("years_ahead", F.explode(F.sequence(F.lit(1), F.lit(years_ahead))))
+    target = F.col("year") + F.col("years_ahead")
+    forecast = F.col("mean_population") + F.col("slope") * (target - F.col("mean_year"))
+    forecasts = ahead.select("geography", target.alias("year"), "years_ahead", forecast.alias("forecast"))
+    error = F.col("forecast") - F.col("population")
+    return forecasts.join(series, ["geography", "year"]).groupBy("geography", "years_ahead").agg(
+        F.count("*").alias("tests"), F.avg(error).alias("mean_error"), F.avg(F.abs(error) / F.col("population")).alias("mean_abs_pct_error")
+    )
+
+
 def sheet_numeric_quarantine(cells: DataFrame) -> DataFrame:
     """Measure cells of every estimate sheet whose content is not a number."""
     p = promote_headers(cells)

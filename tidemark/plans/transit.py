@@ -10,6 +10,7 @@ changes.  The year loop of a row-at-a-time implementation becomes a
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,17 +51,23 @@ TRANSIT_COLUMNS = ["year", "geography"] + [
 
 
 def station_area_partials(
-    facts: DataFrame,
+    facts: DataFrame | Sequence[DataFrame],
     dim: DataFrame,
     years: Sequence[int] = DEFAULT_YEARS,
     class_column: str = DEFAULT_CLASS_COLUMN,
 ) -> DataFrame:
-    """Year partials of the chosen facts with the county and class of their snapshot."""
-    scan = parcel_fact_scan(facts, years)
+    """Year partials of the chosen facts with the county and class of their snapshot.
+
+    ``facts`` may come in parts that share no parcel key, as from a parcel store;
+    each is joined on its own, so that bucketed parts stay where they are.
+    """
     snapshots = parcel_dim_scan(dim, class_column)
-    return enriched_partials(parcel_year_partials(scan), snapshots, {"county": "county", "hct": "hct"}).withColumnRenamed(
-        "estimate_year", "year"
-    )
+    parts = [facts] if isinstance(facts, DataFrame) else facts
+    joined = [
+        enriched_partials(parcel_year_partials(parcel_fact_scan(part, years)), snapshots, {"county": "county", "hct": "hct"})
+        for part in parts
+    ]
+    return reduce(DataFrame.unionByName, joined).withColumnRenamed("estimate_year", "year")
 
 
 def class_parts() -> dict:

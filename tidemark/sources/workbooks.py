@@ -9,11 +9,15 @@ Everything after parsing is ordinary DataFrame work on the cell table.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.session import new_run_dir
 from tidemark.sources import xlsx
 
 # The parser is plain Python; shipping its module by value lets executors run
@@ -48,27 +52,69 @@ HOUSING_PATTERN = r"(^|/)april1_postcensal_housing_[^/]*?([0-9]{4})\.xlsx$"
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files below ``folder`` in the form of the ``workbook_files`` table, with paths relative to it."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder).toUri().getPath().rstrip("/") + "/"
+    """The files below ``folder`` in the form of the ``workbook_files`` table, with paths relative to it.
+
+    Every file counts, whatever its name.  Spark's readers skip names that start
+    with an underscore or a dot, also those of folders.  Such files are first
+    copied under plain names to the shared folder.
+    """
+
+    def contents(path: str) -> DataFrame:
+        return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    top = jvm.org.apache.hadoop.fs.Path(folder)
+    source = top.getFileSystem(conf)
+    files = contents(folder)
+    skipped, listing, seen = {}, source.listFiles(top, True), {r.path for r in files.select("path").collect()}
+    copies = jvm.org.apache.hadoop.fs.Path(new_run_dir(spark, "workbook_folder"))
+    while listing.hasNext():
+        status = listing.next()
+        if status.getPath().toString() not in seen:
+            copy = jvm.org.apache.hadoop.fs.Path(copies, f"file{len(skipped)}")
+            jvm.org.apache.hadoop.fs.FileUtil.copy(source, status.getPath(), copies.getFileSystem(conf), copy, False, conf)
+            modified = dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.timezone.utc)
+            skipped[copy.getName()] = (status.getPath().toString(), modified)
+    if skipped:
+        names = spark.createDataFrame([(k, *v) for k, v in skipped.items()], "copy string, path string, modificationTime timestamp")
+        copied = contents(copies.toString()).select(file_name().alias("copy"), "length", "content")
+        files = files.unionByName(copied.join(names, "copy").select(*files.columns))
+    root = top.toUri().getPath().rstrip("/") + "/"
     below = F.col("path").substr(F.instr("path", F.lit(root)) + len(root), F.length("path"))
     return files.select(
         below.alias("path"), F.col("modificationTime").alias("modified_at"), F.col("length").alias("size_bytes"), "content"
     )
 
 
+def _spread(files: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``files`` dealt out evenly: one task for each file, up to the session's shuffle partitions.
+
+    An explicit count keeps adaptive execution from merging the small partitions
+    back into one task.
+    """
+    most = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return files.repartition(partitions or max(1, min(files.select("path").count(), most)))
+
+
 def parse_workbooks(files: DataFrame, partitions: int | None = None) -> DataFrame:
     """Cells of every readable workbook, and one row with a reason per unreadable file.
 
-    Files are spread over ``partitions`` tasks by path before parsing (by
-    default the session's shuffle partitions), so the number of parsing tasks
-    follows the number of files rather than the row groups of the input table.
-    An explicit count keeps adaptive execution from merging the small
-    partitions back into one task.
+    No filter passes through the parser, so choose the files first
+    (:func:`workbooks_named`).
     """
-    n = partitions or int(files.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    spread = files.select("path", "content").repartition(n, "path")
-    return spread.mapInPandas(xlsx.parse_batches, PARSED_SCHEMA)
+    return _spread(files.select("path", "content"), partitions).mapInPandas(xlsx.parse_batches, PARSED_SCHEMA)
+
+
+def workbooks_named(files: DataFrame, patterns: Sequence[str]) -> DataFrame:
+    """The files of some workbook families; the contents of all others are not read."""
+    return files.where(F.col("path").rlike("|".join(f"(?:{p})" for p in patterns)))
+
+
+def workbook_folder_load(files: DataFrame) -> DataFrame:
+    """Each file with its length, whether it is a readable workbook, and its numbers of sheets and cells."""
+    counted = _spread(files.select("path", "size_bytes", "content"))
+    return counted.mapInPandas(xlsx.count_batches, "path string, size_bytes bigint, readable boolean, sheets int, cells bigint")
 
 
 def workbook_cells(files: DataFrame) -> DataFrame:

@@ -133,7 +133,12 @@ def _sheet_cells(data: bytes, shared: list[str]) -> Iterator[tuple[int, int, str
 
 
 def read_cells(content: bytes) -> list[tuple[str, int, int, str | None, float | None]]:
-    """All cells with a value: (sheet, row, column, text, number).
+    """All cells with a value: (sheet, row, column, text, number)."""
+    return read_workbook(content)[1]
+
+
+def read_workbook(content: bytes) -> tuple[list[str], list[tuple[str, int, int, str | None, float | None]]]:
+    """The sheet names, and all cells with a value: (sheet, row, column, text, number).
 
     Raises :class:`UnreadableWorkbook` when the bytes are not a readable
     workbook; a file is either read whole or not at all.
@@ -149,7 +154,7 @@ def read_cells(content: bytes) -> list[tuple[str, int, int, str | None, float |
         for sheet, part in sheets:
             for row, col, text, number in _sheet_cells(z.read(part), shared):
                 out.append((sheet, row, col, text, number))
-        return out
+        return [sheet for sheet, _ in sheets], out
     except UnreadableWorkbook:
         raise
     except Exception as e:
@@ -183,3 +188,18 @@ def parse_batches(batches: Iterable) -> Iterator:
             frame["number"] = frame["number"].astype("float64")
             frame["reason"] = None
             yield frame[PARSED_COLUMNS]
+
+
+def count_batches(batches: Iterable) -> Iterator:
+    """``mapInPandas`` body: (path, size_bytes, content) to (path, size_bytes, readable, sheets, cells)."""
+    import pandas as pd
+
+    for batch in batches:
+        rows = []
+        for path, size, content in zip(batch["path"], batch["size_bytes"], batch["content"]):
+            try:
+                sheets, cells = read_workbook(bytes(content))
+                rows.append((path, size, True, len(sheets), len(cells)))
+            except UnreadableWorkbook:
+                rows.append((path, size, False, 0, 0))
+        yield pd.DataFrame(rows, columns=["path", "size_bytes", "readable", "sheets", "cells"])

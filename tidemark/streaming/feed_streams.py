@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.expressions import BASE_YEAR_LATE
-from tidemark.operators.merge import apply_updates, latest_updates
-from tidemark.sources.tables import read_or_empty
+from tidemark.operators.merge import latest_updates
+from tidemark.session import stored
+from tidemark.sources.tables import FACT_COLUMNS, FACT_KEY, read_or_empty
+from tidemark.sources.versions import VersionedTable
 
 LATE_AFTER_HOURS = 24
 
@@ -68,24 +70,56 @@ def _start(stream: DataFrame, paths: StreamPaths, batch_fn, trigger_once: bool =
     return writer.start()
 
 
-def start_update_stream(updates_stream: DataFrame, paths: StreamPaths, vintages=None) -> StreamingQuery:
-    """Start applying the feed: each batch's winning updates go to the winner log.
+# The facts table of the update stream: a fact that was updated also carries its
+# winning update, deletions included, so that late records can be judged.
+UPDATED_FACTS_SCHEMA = "parcel_dim_id bigint, ofm_vintage int, estimate_year int, block_geoid string, " + (
+    "revised_at timestamp, update_id bigint, op string, total_pop double, housing_units double, occupied_housing_units double"
+)
+TRACT_DIGITS = 11  # of a block code: state, county and tract
+
+
+def facts_table(spark: SparkSession, paths: StreamPaths) -> VersionedTable:
+    return VersionedTable(spark, paths.table("facts"), UPDATED_FACTS_SCHEMA)
+
+
+def _part(areas: int) -> Column:
+    """The part of the table that a fact belongs to: its release and a group of census tracts."""
+    tract = F.substring("block_geoid", 1, TRACT_DIGITS)
+    return F.concat_ws("-", "ofm_vintage", F.pmod(F.xxhash64(tract), F.lit(areas)))
+
 
-    ``vintages`` limits the log to some estimate vintages.
+def upsert_facts(table: VersionedTable, updates: DataFrame, areas: int) -> None:
+    """Apply updates to the facts table, rewriting only the parts that they touch.
+
+    A key keeps the update with the latest revision time, ties broken by the larger
+    id, wherever it was delivered.  So applying a batch again changes nothing.
     """
-    log = paths.table("winners")
+    winners = stored(latest_updates(updates).withColumn("part", _part(areas)), "upsert_facts")
+    parts = [row.part for row in winners.select("part").distinct().collect()]
+    if not parts:
+        return
+    now = table.read(parts)
+    untouched = now.where("update_id IS NULL").join(winners.select(*FACT_KEY), FACT_KEY, "left_anti")
+    updated = latest_updates(now.where("update_id IS NOT NULL").unionByName(winners.drop("part")))
+    table.replace(untouched.unionByName(updated).withColumn("part", _part(areas)), parts)
 
-    def batch(df: DataFrame, epoch_id: int) -> None:
-        if vintages is not None:
-            df = df.where(F.col("ofm_vintage").isin(list(vintages)))
-        _write_epoch(latest_updates(df), log, epoch_id)
 
-    return _start(updates_stream, paths, batch)
+def start_update_stream(updates_stream: DataFrame, paths: StreamPaths, facts: DataFrame, areas: int = 16) -> StreamingQuery:
+    """Start applying the feed to a facts table that begins as a copy of ``facts``.
+
+    ``areas`` divides each release; choose it so that one part is a few hundred
+    megabytes.  The cost of a batch follows the parts it touches, not the batches before it.
+    """
+    table = facts_table(facts.sparkSession, paths)
+    if table.version() is None:
+        empty = {c: F.lit(None).cast(t) for c, t in (("revised_at", "timestamp"), ("update_id", "bigint"), ("op", "string"))}
+        table.replace(facts.withColumns(empty).withColumn("part", _part(areas)), [])
+    return _start(updates_stream, paths, lambda df, _: upsert_facts(table, df, areas))
 
 
-def current_facts(facts: DataFrame, paths: StreamPaths) -> DataFrame:
-    """The facts table as of the last completed batch: base facts with the feed applied."""
-    return apply_updates(facts, read_winner_log(facts.sparkSession, paths.table("winners")))
+def current_facts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The facts table as of the last completed batch."""
+    return facts_table(spark, paths).read().where("op IS NULL OR op = 'upsert'").select(*FACT_COLUMNS)
 
 
 def county_totals(winners: DataFrame, dim: DataFrame) -> DataFrame:
