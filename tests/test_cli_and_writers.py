@@ -30,6 +30,34 @@ def test_ingest_writes_cells_and_quarantine(spark, sf001, scratch):
     assert spark.read.parquet(os.path.join(scratch, "cells")).count() > 1000
 
 
+def test_decimals_and_class_column_are_choices(spark, sf001, scratch):
+    rounded, classes = os.path.join(scratch, "rounded"), os.path.join(scratch, "classes")
+    assert main(["run", "population_trend", "--dec", "-3", "--tables", sf001, "--out", rounded]) == 0
+    changes = [r.population_chg for r in spark.read.parquet(rounded).where("population_chg IS NOT NULL").collect()]
+    assert changes and all(c % 1000 == 0 for c in changes)
+    options = ["--class-column", "land_use", "--years", "2018", "2023"]
+    assert main(["run", "growth_by_parcel_class", *options, "--tables", sf001, "--out", classes]) == 0
+    got = spark.read.parquet(classes)
+    uses = {r[0] for r in read_table(spark, sf001, "parcel_dim").select("land_use").distinct().collect()}
+    assert uses & {r[0] for r in got.select(got.columns[1]).collect()} and {r.year for r in got.collect()} == {2018, 2023}
+
+
+def test_write_commands(spark, sf001, scratch):
+    facts, updates = read_table(spark, sf001, "parcel_facts"), read_table(spark, sf001, "parcel_fact_updates")
+    assert main(["merge", "--tables", sf001, "--out", f"{scratch}/merged"]) == 0
+    assert spark.read.parquet(f"{scratch}/merged").count() == feed.parcel_fact_merge(facts, updates).count()
+    assert main(["validate", "--tables", sf001, "--out", scratch]) == 0
+    assert spark.read.parquet(f"{scratch}/rejected").where("reason = 'null_key'").count() == facts.where("parcel_dim_id IS NULL").count()
+    assert main(["load-vintages", "--tables", sf001, "--store", f"{scratch}/store"]) == 0
+    assert {r[0] for r in spark.read.parquet(f"{scratch}/store").select("ofm_vintage").distinct().collect()} == {2025}
+    name = f"cli_{os.path.basename(scratch).replace('-', '_')}"
+    assert main(["bucket", "--tables", sf001, "--name", name, "--buckets", "4"]) == 0
+    assert main(["run", "county_total", "--store", name, "--tables", sf001, "--out", f"{scratch}/totals"]) == 0
+    assert spark.read.parquet(f"{scratch}/totals").count() > 0
+    for table in ("facts", "common_facts", "dim"):
+        spark.sql(f"DROP TABLE {name}_{table}")
+
+
 def test_merged_facts_rerun_is_stable(spark, sf001, scratch):
     facts = read_table(spark, sf001, "parcel_facts")
     updates = read_table(spark, sf001, "parcel_fact_updates")
