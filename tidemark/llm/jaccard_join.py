@@ -4,10 +4,11 @@ Two documents link when the Jaccard similarity of their sets of distinct word
 5-grams reaches 0.75.  The join never compares all pairs:
 
 1. Documents with equal sets become one *set*; copies cost nothing further.
-2. A first pass leaves out the sets that cannot have a partner.  It looks at a
-   sketch of each: its 64 smallest gram hashes, or the whole set up to 96 grams.
-   Similar sets share at least ``MIN_SHARED`` of these.  This holds exactly for
-   whole sets and fails with a chance below 1e-12 for larger ones, which is the
+2. Two passes leave out the sets that cannot have a partner.  The first looks at
+   the ``FIRST`` smallest gram hashes of each set, of which similar sets share one.
+   The second looks at a sketch: the 64 smallest hashes, or the whole set up to 96
+   grams.  Similar sets share at least ``MIN_SHARED`` of these.  Both hold exactly
+   for small sets and fail with a chance below 1e-12 for larger ones, which is the
    order of a hash collision.
 3. The grams of the remaining sets are counted and ordered from rare to common.
    Similar sets share a gram among the rarest quarter, so passages that many
@@ -53,6 +54,7 @@ WHOLE = 96  # sets up to this size are kept whole in the sketch
 EXACT = 72  # partners of sets up to this size are whole, too: 72 / 0.75 = 96
 LARGEST_SMALL = 1000  # sets beyond this size never enumerate subsets
 PARITY_BITS = 512
+FIRST = 20  # 0.25 ** 20 < 1e-12; sets of fewer than 80 grams need only a quarter of them
 MIN_SHARED = 21  # P(Binomial(64, 0.75) < 21) < 1e-12
 
 SET_SCHEMA = "doc_id long, n_shingles long, set_hi long, set_lo long, sketch array<long>"
@@ -104,6 +106,14 @@ def _full(chunk: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
+def _with_common_start(sets: DataFrame) -> DataFrame:
+    """The ``set_id`` of sets that have one of their smallest gram hashes in common with another set."""
+    start = F.slice("grams", 1, F.least(F.floor(F.col("n_shingles") / 4) + 1, F.lit(FIRST)).cast("int"))
+    each = sets.select("set_id", F.explode(start).alias("gram"))
+    common = each.groupBy("gram").agg(F.count("*").alias("df")).where("df > 1").select("gram")
+    return each.join(common, "gram", "left_semi").select("set_id").distinct()
+
+
 def _rare_grams(grams: DataFrame, shared) -> DataFrame:
     """Per set, its rarest grams that other sets have too, rare ones first.
 
@@ -222,9 +232,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = described.where("n_shingles > 0").groupBy(*key).agg(
         F.min("doc_id").alias("set_id"), F.first("sketch").alias("grams")
     )
-    sketches = sets.withColumnRenamed("n_shingles", "n")
+    sets = stored(sets, "near-duplicates")
+    likely = stored(_with_common_start(sets), "near-duplicates")
+    sketches = sets.withColumnRenamed("n_shingles", "n").join(likely, "set_id", "left_semi")
     shared = F.when(F.col("n") <= EXACT, F.ceil(F.col("n") * 0.75)).otherwise(MIN_SHARED)
-    maybe = _postings(_rare_grams(sketches, shared), 0).select("set_id").distinct()
+    maybe = stored(_postings(_rare_grams(sketches, shared), 0).select("set_id").distinct(), "near-duplicates")
 
     whole = map_text_chunks(docs.join(maybe, docs["doc_id"] == maybe["set_id"], "left_semi"), _full, "set_id long, grams array<long>, parities array<long>")
     # Rows that share an id give one set: the first in order.
