@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans import (
+    census,
     feed,
     housing,
     imputation,
@@ -21,6 +22,7 @@ from tidemark.plans import (
     population,
     published,
     quality,
+    review,
     revisions,
     transit,
 )
@@ -247,6 +249,30 @@ def county_totals_as_known(spark: SparkSession, folder: str) -> DataFrame:
     return revisions.county_totals_as_known(t.parcel_facts, t.parcel_fact_updates, t.parcel_dim)
 
 
+def parcel_fact_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value a parcel estimate ever had, with the time from and until which it was known."""
+    t = _t(spark, folder)
+    return revisions.parcel_fact_versions(t.parcel_facts, t.parcel_fact_updates)
+
+
+def growth_vs_revision(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly changes split into growth within one release and the switch to another release."""
+    t = _t(spark, folder)
+    return revisions.growth_vs_revision(t.parcel_facts, t.parcel_dim)
+
+
+def new_release_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Day by day and county, how much of the new release has been delivered."""
+    t = _t(spark, folder)
+    return revisions.new_release_completeness(t.parcel_facts, t.parcel_fact_updates)
+
+
+def suspicious_estimate_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered estimates that do not fit the parcel's history or similar parcels, worst first per county."""
+    t = _t(spark, folder)
+    return review.suspicious_estimate_review(t.parcel_fact_updates, t.parcel_facts, t.parcel_dim)
+
+
 def live_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Totals of the live facts that ``delivery_impact_report`` can start from."""
     t = _t(spark, folder)
@@ -508,12 +534,36 @@ def family_growth_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return lineage.family_growth_rollup(t.parcel_lineage, t.parcel_dim, t.parcel_facts)
 
 
+def parcel_history_on_2018_base(spark: SparkSession, folder: str) -> DataFrame:
+    """The estimates of 2010-2017 restated on the parcels of 2018."""
+    t = _t(spark, folder)
+    return lineage.parcel_history_on_2018_base(t.parcel_lineage, t.parcel_dim, t.parcel_facts)
+
+
+def housing_gains_and_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Each year's homes added and removed per county."""
+    t = _t(spark, folder)
+    return lineage.housing_gains_and_losses(t.parcel_lineage, t.parcel_dim, t.parcel_facts)
+
+
 def household_imputation(spark: SparkSession, folder: str) -> DataFrame:
     """Every fact row, with missing households filled from the model where inputs are known."""
     t = _t(spark, folder)
     return imputation.household_imputation(t.parcel_facts, t.parcel_dim)
 
 
+# Census areas ---------------------------------------------------------------------
+
+def census_area_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly sums and changes of census blocks, block groups, tracts and counties."""
+    return census.census_area_estimates(_t(spark, folder).parcel_facts)
+
+
+def whole_number_parcel_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Parcel estimates in whole numbers that still add up in every census tract."""
+    return census.whole_number_parcel_estimates(_t(spark, folder).parcel_facts)
+
+
 # Further reports ------------------------------------------------------------------
 
 def station_area_growth_by_jurisdiction(spark: SparkSession, folder: str) -> DataFrame:

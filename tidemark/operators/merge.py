@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.sources.tables import FACT_COLUMNS, FACT_KEY, MEASURES
@@ -25,6 +25,19 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return w.select(*FACT_KEY, *[F.col(f"_w.{c}").alias(c) for c in WINNER_FIELDS])
 
 
+def winner_changes(updates: DataFrame, known: Column) -> DataFrame:
+    """Each time another update becomes the winner of a key: (key, known, winner, before).
+
+    ``known`` is when an update counts as delivered.  Of updates that become known
+    together only the best can win; late ones that are older than the winner never do.
+    """
+    best = updates.groupBy(*FACT_KEY, known.alias("known")).agg(F.max(F.struct(*WINNER_FIELDS)).alias("winner"))
+    history = Window.partitionBy(*FACT_KEY).orderBy("known")
+    so_far = best.withColumn("winner", F.max("winner").over(history.rowsBetween(Window.unboundedPreceding, 0)))
+    so_far = so_far.withColumn("before", F.lag("winner").over(history))
+    return so_far.where(~F.col("winner").eqNullSafe(F.col("before")))
+
+
 def apply_updates(facts: DataFrame, winners: DataFrame) -> DataFrame:
     """Facts with every updated key replaced by its winning upsert, or removed by a delete.
 

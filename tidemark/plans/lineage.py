@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.expressions import BASE_YEAR_EARLY, BASE_YEAR_LATE
 from tidemark.operators.components import connected_components
+from tidemark.plans.revisions import compared_years, for_report_years, serves
 from tidemark.session import new_run_dir, shared_dir, stored
 
 
@@ -126,3 +129,63 @@ def parcel_snapshot_crosswalk(lineage: DataFrame, dim: DataFrame) -> DataFrame:
         F.col("parcel_id").alias("parcel_2018"), F.col("parcel_id").alias("parcel_2014"), F.lit(0).alias("steps")
     )
     return same.unionByName(traced.join(origins, "parcel_2018", "left"))
+
+
+def parcel_history_on_2018_base(lineage: DataFrame, dim: DataFrame, facts: DataFrame, release: int = 2020) -> DataFrame:
+    """The estimates before 2018 restated on the parcels of 2018.
+
+    A parcel's values are shared among its successors in proportion to the homes
+    they have in 2018, or equally if they have none.  What belongs to no parcel or
+    successor stays under a NULL parcel, so that each year's sums are kept.
+    """
+    measures = {"pop": "total_pop", "hu": "housing_units", "hh": "occupied_housing_units"}
+    parcels = dim.select("parcel_dim_id", "parcel_id").distinct()
+    # Facts are summed by snapshot key first, so that a key with many rows reaches the join as one row a year.
+    sums = facts.where((F.col("ofm_vintage") == release) & F.col("estimate_year").between(2010, BASE_YEAR_LATE)).groupBy(
+        "parcel_dim_id", F.col("estimate_year").alias("year")
+    ).agg(*(F.coalesce(F.sum(column), F.lit(0.0)).alias(m) for m, column in measures.items()))
+    placed = sums.join(parcels, "parcel_dim_id", "left")
+    placed = stored(placed.groupBy("parcel_id", "year").agg(*(F.sum(m).alias(m) for m in measures)), "parcel-history")
+
+    homes = placed.where(F.col("year") == BASE_YEAR_LATE).select(F.col("parcel_id").alias("parcel_2018"), F.greatest("hu", F.lit(0.0)).alias("homes"))
+    successors = parcel_snapshot_crosswalk(lineage, dim).where("parcel_2014 IS NOT NULL").join(homes, "parcel_2018", "left")
+    successors = successors.select("parcel_2018", F.col("parcel_2014").alias("parcel_id"), F.coalesce("homes", F.lit(0.0)).alias("homes"))
+    total = successors.groupBy("parcel_id").agg(F.sum("homes").alias("all_homes"), F.count("*").alias("n"))
+    share = F.when(F.col("all_homes") > 0, F.col("homes") / F.nullif("all_homes", F.lit(0.0))).otherwise(1 / F.col("n"))
+    successors = successors.join(total, "parcel_id").select("parcel_id", "parcel_2018", share.alias("share"))
+
+    early = placed.where(F.col("year") < BASE_YEAR_LATE).join(successors, "parcel_id", "left")
+    part = F.coalesce("share", F.lit(1.0))
+    return early.groupBy(F.col("parcel_2018").alias("parcel_id"), "year").agg(*(F.sum(F.col(m) * part).alias(m) for m in measures))
+
+
+def housing_gains_and_losses(
+    lineage: DataFrame, dim: DataFrame, facts: DataFrame, years: Sequence[int] = range(2011, 2024)
+) -> DataFrame:
+    """Each year's homes added and removed per county, by sites that grew and sites that shrank.
+
+    A site is a parcel family, or a parcel in none, within one county.  Years are
+    compared within one release.  Facts repeated for a block count once, with the
+    largest value; sites with a missing value left are only counted.
+    """
+    uses = {k: kept for k, served in compared_years(years).items() if (kept := [u for u in served if u[1] in ("end", "start")])}
+    chosen = facts.where(serves(uses) & F.col("parcel_dim_id").isNotNull())
+    once = chosen.groupBy("parcel_dim_id", "ofm_vintage", "estimate_year", "block_geoid").agg(F.max("housing_units").alias("hu"))
+    families = parcel_family_components(lineage).select("parcel_id", "family_id")
+    sites = dim.select("parcel_dim_id", "parcel_id").distinct().join(families, "parcel_id", "left")
+    sites = sites.select("parcel_dim_id", F.coalesce("family_id", "parcel_id").alias("site"))
+    county = F.substring("block_geoid", 1, 5).alias("county")
+    units = once.join(sites, "parcel_dim_id").groupBy("ofm_vintage", "estimate_year", "site", county).agg(
+        F.sum("hu").alias("hu"), F.count_if(F.col("hu").isNull()).alias("missing")
+    )
+    sign = F.when(F.col("role") == "end", 1).otherwise(-1)
+    changes = for_report_years(units, uses).groupBy("year", "county", "site").agg(
+        F.coalesce(F.sum(F.col("hu") * sign), F.lit(0.0)).alias("change"), F.sum("missing").alias("missing")
+    )
+    known = F.when(F.col("missing") == 0, F.col("change")).otherwise(0.0)
+    return changes.groupBy("year", "county").agg(
+        F.sum(F.greatest(known, F.lit(0.0))).alias("units_added"),
+        F.sum(F.greatest(-known, F.lit(0.0))).alias("units_removed"),
+        F.sum(known).alias("net_change"),
+        F.count_if(F.col("missing") > 0).alias("sites_unknown"),
+    )

@@ -8,14 +8,25 @@ total, a missing one included.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.expressions import CORE_COUNTIES, DEFAULT_CLASS_COLUMN, IN_STATION_AREA, REGION, round_half_even
-from tidemark.functions.expressions import vintage_year_predicate
+from tidemark.functions.expressions import (
+    CORE_COUNTIES,
+    DEFAULT_CLASS_COLUMN,
+    IN_STATION_AREA,
+    OUT_STATION_AREA,
+    REGION,
+    chosen_vintage_value,
+    round_half_even,
+    utc_day,
+    vintage_year_predicate,
+)
 from tidemark.operators.enrich import MEASURE_COLUMNS, enriched_partials
-from tidemark.operators.merge import WINNER_FIELDS, latest_updates
+from tidemark.operators.merge import latest_updates, winner_changes
 from tidemark.sources.tables import FACT_COLUMNS, FACT_KEY, MEASURES
 
 MEASURE_NAMES = tuple(MEASURE_COLUMNS)
@@ -40,7 +51,7 @@ def _total(measure: str, rows: str = "rows", prefix: str = "") -> Column:
 
 def utc_month(ts: str) -> Column:
     """The first day of a timestamp's UTC month, whatever the session time zone."""
-    return F.trunc(F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int")), "month")
+    return F.trunc(utc_day(ts), "month")
 
 
 def county_totals_as_known(facts: DataFrame, updates: DataFrame, dim: DataFrame) -> DataFrame:
@@ -54,12 +65,7 @@ def county_totals_as_known(facts: DataFrame, updates: DataFrame, dim: DataFrame)
     first, last = updates.agg(F.min(utc_month("delivered_at")), F.max(utc_month("delivered_at"))).first()
     first, last = F.lit(first).cast("date"), F.lit(last).cast("date")
 
-    monthly = updates.groupBy(*FACT_KEY, utc_month("delivered_at").alias("month")).agg(
-        F.max(F.struct(*WINNER_FIELDS)).alias("winner")
-    )
-    months = Window.partitionBy(*FACT_KEY).orderBy("month")
-    known = monthly.withColumn("winner", F.max("winner").over(months.rowsBetween(Window.unboundedPreceding, 0)))
-    known = known.withColumn("before", F.lag("winner").over(months)).where(~F.col("winner").eqNullSafe(F.col("before")))
+    known = winner_changes(updates, utc_month("delivered_at")).withColumnRenamed("known", "month")
     sides = F.array(*(
         F.struct(F.col(value).alias("value"), F.lit(sign).alias("sign")) for value, sign in (("winner", 1), ("before", -1))
     ))
@@ -67,7 +73,7 @@ def county_totals_as_known(facts: DataFrame, updates: DataFrame, dim: DataFrame)
     changes = changes.select("month", *FACT_KEY, *(f"side.value.{m}" for m in MEASURES), "side.sign")
 
     # A fact holds from the start to the first month that has an update of its key.
-    ends = monthly.groupBy(*FACT_KEY).agg(F.min("month").alias("end"))
+    ends = known.groupBy(*FACT_KEY).agg(F.min("month").alias("end"))
     spans = F.array(*(
         F.struct(month.alias("month"), F.lit(sign).alias("sign")) for month, sign in ((first, 1), (F.col("end"), -1))
     ))
@@ -155,3 +161,123 @@ def delivery_impact_report(live: DataFrame, changes: DataFrame) -> DataFrame:
         "old_total", "new_total", (F.col("new_total") - F.col("old_total")).alias("total_revision"),
         "old_in_hct", "new_in_hct", (F.col("new_in_hct") - F.col("old_in_hct")).alias("in_hct_revision"),
     )
+
+
+def parcel_fact_versions(facts: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every value that a parcel estimate ever had, with the time from and until which it was known.
+
+    Facts are known from the start (no ``valid_from``) until the first delivery for
+    their key.  A deletion ends the value before it and gives no row.  The rows
+    without ``valid_to`` are the merged facts.
+    """
+    changes = winner_changes(updates, F.col("delivered_at"))
+    later = F.lead("known").over(Window.partitionBy(*FACT_KEY).orderBy("known"))
+    delivered = changes.withColumn("valid_to", later).where("winner.op = 'upsert'").select(
+        *FACT_KEY, *(f"winner.{m}" for m in MEASURES), "winner.update_id", F.col("known").alias("valid_from"), "valid_to"
+    )
+    ends = changes.groupBy(*FACT_KEY).agg(F.min("known").alias("valid_to"))
+    loaded = facts.select(*FACT_COLUMNS).join(ends, FACT_KEY, "left").select(
+        *FACT_KEY, *MEASURES, F.lit(None).cast("bigint").alias("update_id"), F.lit(None).cast("timestamp").alias("valid_from"), "valid_to"
+    )
+    return loaded.unionByName(delivered)
+
+
+def release_within(year: int) -> int:
+    """The release in which a year can be compared with the year before: the chosen one if it covers both."""
+    return chosen_vintage_value(year) if year != 2020 else chosen_vintage_value(2019)
+
+
+def compared_years(years: Sequence[int]) -> dict[tuple[int, int], list[tuple[int, str]]]:
+    """For each (release, year) of facts, the report years it serves and as what.
+
+    ``now`` and ``before`` are the two sides of the published change, ``end`` and
+    ``start`` those of the change within one release.
+    """
+    uses: dict[tuple[int, int], list[tuple[int, str]]] = {}
+    for year in years:
+        within = release_within(year)
+        for release, of, role in (
+            (chosen_vintage_value(year), year, "now"), (chosen_vintage_value(year - 1), year - 1, "before"),
+            (within, year, "end"), (within, year - 1, "start"),
+        ):
+            uses.setdefault((release, of), []).append((year, role))
+    return uses
+
+
+def serves(uses: dict[tuple[int, int], list[tuple[int, str]]]) -> Column:
+    """Whether a fact is of one of these releases and years, in literals that reach the scan."""
+    return reduce(or_, ((F.col("ofm_vintage") == release) & (F.col("estimate_year") == of) for release, of in uses))
+
+
+def for_report_years(rows: DataFrame, uses: dict[tuple[int, int], list[tuple[int, str]]]) -> DataFrame:
+    """``rows`` (ofm_vintage, estimate_year and more) once for each report year they serve, with ``year`` and ``role``."""
+    roles = F.lit(None).cast("array<struct<year:int,role:string>>")
+    for (release, of), served in uses.items():
+        here = (F.col("ofm_vintage") == release) & (F.col("estimate_year") == of)
+        listed = F.array(*(F.struct(F.lit(y).alias("year"), F.lit(role).alias("role")) for y, role in served))
+        roles = F.when(here, listed).otherwise(roles)
+    return rows.select("*", F.inline(roles))
+
+
+def growth_vs_revision(facts: DataFrame, dim: DataFrame, years: Sequence[int] = range(2011, 2024)) -> DataFrame:
+    """Each yearly change of the station-area report split into growth within a release and the switch to another.
+
+    One row per year, core county or region and station-area class (or all).  All
+    sums come from one pass over the facts of the releases involved.
+    """
+    uses = compared_years(years)
+    rows = facts.where(serves(uses)).withColumn("sign", F.lit(1))
+    partials = _signed_partials(rows, ["ofm_vintage", "estimate_year", "parcel_dim_id"])
+    parts = enriched_partials(partials, dim, {"county": "county_name", "hct": DEFAULT_CLASS_COLUMN})
+    by = ["ofm_vintage", "estimate_year"]
+    sums = parts.groupingSets([[*by, "county", "hct"], [*by, "county"], [*by, "hct"], by], *by, "county", "hct").agg(
+        F.grouping("county").alias("all_counties"), F.grouping("hct").alias("all_classes"), *(F.sum(c).alias(c) for c in PARTIALS)
+    )
+    geography = F.when(F.col("all_counties") == 1, REGION).when(F.col("county").isin(*CORE_COUNTIES), F.col("county"))
+    hct = F.when(F.col("all_classes") == 1, "all").when(F.col("hct").isin(IN_STATION_AREA, OUT_STATION_AREA), F.col("hct"))
+    totals = sums.select(*by, geography.alias("geography"), hct.alias("hct"), *(_total(m).alias(m) for m in MEASURE_NAMES))
+    served = for_report_years(totals.where("geography IS NOT NULL AND hct IS NOT NULL"), uses)
+
+    def side(measure: str, role: str) -> Column:
+        return F.max(F.when(F.col("role") == role, F.col(measure)))
+
+    changes = served.groupBy("year", "geography", "hct").agg(
+        F.count_if(F.col("role") == "now").alias("present"),
+        *((side(m, "now") - side(m, "before")).alias(f"{m}_chg") for m in MEASURE_NAMES),
+        *((side(m, "end") - side(m, "start")).alias(f"{m}_growth") for m in MEASURE_NAMES),
+    )
+    columns = [
+        c for m in MEASURE_NAMES for c in (f"{m}_chg", f"{m}_growth", (F.col(f"{m}_chg") - F.col(f"{m}_growth")).alias(f"{m}_revision"))
+    ]
+    return changes.where("present > 0").select("year", "geography", "hct", *columns)
+
+
+def new_release_completeness(facts: DataFrame, updates: DataFrame, release: int = 2025, previous: int = 2024) -> DataFrame:
+    """Day by day and county, how many of the keys expected from the previous release have been delivered.
+
+    A key is a parcel and block; it counts from the UTC day of its first delivery.
+    """
+    key = ["parcel_dim_id", "block_geoid"]
+    expected = facts.where((F.col("ofm_vintage") == previous) & (F.col("estimate_year") == previous) & F.col("parcel_dim_id").isNotNull())
+    expected = expected.select(*key).distinct().withColumn("expected", F.lit(1))
+    received = updates.where((F.col("ofm_vintage") == release) & (F.col("estimate_year") == release) & (F.col("op") == "upsert"))
+    received = received.groupBy(*key).agg(F.min(utc_day("delivered_at")).alias("day"))
+    counts = expected.join(received, key, "full").groupBy(F.substring("block_geoid", 1, 5).alias("county"), "day").agg(
+        F.count("expected").alias("known"), F.count_if(F.col("expected").isNull()).alias("unexpected")
+    )
+    # From here on there is one row per county and day at most.
+    county, everything = Window.partitionBy("county"), Window.partitionBy()
+    counts = counts.withColumns({
+        "expected": F.sum("known").over(county), "first": F.min("day").over(everything), "last": F.max("day").over(everything)
+    })
+    start = counts.select("county", F.col("first").alias("day"), F.lit(0).alias("known"), F.lit(0).alias("unexpected"), "expected", "last").distinct()
+    daily = counts.where("day IS NOT NULL").drop("first").unionByName(start).groupBy("county", "day", "expected", "last").agg(
+        F.sum("known").alias("known"), F.sum("unexpected").alias("unexpected")
+    )
+    so_far = county.orderBy("day")
+    until = F.coalesce(F.date_sub(F.lead("day").over(so_far), 1), F.col("last"))
+    filled = daily.select(
+        "county", "day", "expected", until.alias("until"), F.sum("known").over(so_far).alias("received"), F.sum("unexpected").over(so_far).alias("unexpected")
+    ).withColumn("day", F.explode(F.sequence("day", "until")))
+    share = F.when(F.col("expected") > 0, F.col("received") / F.col("expected"))
+    return filled.select("day", "county", "expected", "received", "unexpected", share.alias("share"))

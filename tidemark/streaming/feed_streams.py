@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.expressions import BASE_YEAR_LATE
+from tidemark.functions.expressions import BASE_YEAR_LATE, utc_day
 from tidemark.operators.merge import latest_updates
 from tidemark.session import stored
 from tidemark.sources.tables import FACT_COLUMNS, FACT_KEY, read_or_empty
@@ -168,11 +168,6 @@ def start_dedup_stream(updates_stream: DataFrame, paths: StreamPaths) -> Streami
     )
 
 
-def utc_day(ts: str) -> Column:
-    """The UTC calendar day of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-
-
 def start_revision_counts_stream(updates_stream: DataFrame, paths: StreamPaths) -> StreamingQuery:
     """Distinct revisions per day of revision time, vintage and operation.
 
