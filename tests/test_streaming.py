@@ -109,7 +109,16 @@ def test_county_totals_stream_matches_batch(spark, sf001, scratch):
 
     updates = read_table(spark, sf001, "parcel_fact_updates").where(F.col("ofm_vintage") == 2025)
     want = feed_streams.county_totals(latest_updates(updates), dim)
-    assert _same(spark.read.parquet(paths.table("totals")), want)
+    assert _same(feed_streams.current_county_totals(spark, paths), want)
+    # Applying the last file again, as after a failure, changes nothing.
+    again = StreamPaths(paths.root)
+    again_checkpoint = os.path.join(scratch, "other")
+    os.makedirs(os.path.join(again_checkpoint, "feed"))
+    last = sorted(os.listdir(os.path.join(scratch, "feed")))[-1]
+    os.link(os.path.join(scratch, "feed", last), os.path.join(again_checkpoint, "feed", last))
+    os.rename(again.checkpoint, os.path.join(again_checkpoint, "old"))
+    feed_streams.start_county_totals_stream(_stream(spark, os.path.join(again_checkpoint, "feed")), dim, again).awaitTermination()
+    assert _same(feed_streams.current_county_totals(spark, paths), want)
 
 
 def test_hourly_watermark_drops_only_late_records(spark, scratch):

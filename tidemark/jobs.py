@@ -488,7 +488,7 @@ def county_totals_stream(spark: SparkSession, folder: str, state: str | None = N
     """Running county totals of the 2025 vintage, refreshed after every streamed batch."""
     paths = StreamPaths(state or new_run_dir(spark, "county_totals_stream"))
     _run(feed_streams.start_county_totals_stream(_feed(spark, folder), _t(spark, folder).parcel_dim, paths))
-    return spark.read.parquet(paths.table("totals"))
+    return feed_streams.current_county_totals(spark, paths)
 
 
 def revision_counts_by_day(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:

@@ -1,14 +1,13 @@
 """Structured Streaming jobs over the parcel estimate delivery feed.
 
 Every job keeps its progress in a checkpoint folder, so a stopped job
-resumes where it left off.  Sinks are idempotent per micro-batch: a
-``foreachBatch`` sink writes the batch into its own ``epoch=<id>`` partition
-with dynamic partition overwrite, so a batch replayed after a failure
-replaces its earlier output instead of adding to it.
+resumes where it left off.  Sinks that update tables do so in versions
+(:mod:`tidemark.sources.versions`): a batch replaces the parts it touches, and
+readers see it whole or not at all.
 
 The winning update of a key is an associative, idempotent ``max`` (see
-:mod:`tidemark.operators.merge`), so the per-batch winners can be combined in
-any grouping: the result never depends on where batch boundaries fall.
+:mod:`tidemark.operators.merge`), so the result never depends on where batch
+boundaries fall, and a batch that is replayed after a failure changes nothing.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.expressions import BASE_YEAR_LATE, utc_day
 from tidemark.operators.merge import latest_updates
 from tidemark.session import stored
-from tidemark.sources.tables import FACT_COLUMNS, FACT_KEY, read_or_empty
+from tidemark.sources.tables import FACT_COLUMNS, FACT_KEY
 from tidemark.sources.versions import VersionedTable
 
 LATE_AFTER_HOURS = 24
@@ -43,27 +42,6 @@ class StreamPaths:
         return f"{self.root}/{name}"
 
 
-def _write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
-    (
-        df.withColumn("epoch", F.lit(int(epoch_id)).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("epoch")
-        .parquet(path)
-    )
-
-
-WINNER_LOG_SCHEMA = "parcel_dim_id bigint, ofm_vintage int, estimate_year int, block_geoid string, " + (
-    "revised_at timestamp, update_id bigint, op string, total_pop double, housing_units double, "
-    "occupied_housing_units double, epoch bigint"
-)
-
-
-def read_winner_log(spark: SparkSession, path: str) -> DataFrame:
-    """The per-batch winners written so far, combined into one winner per key."""
-    return latest_updates(read_or_empty(spark, path, WINNER_LOG_SCHEMA))
-
-
 def _start(stream: DataFrame, paths: StreamPaths, batch_fn, trigger_once: bool = True) -> StreamingQuery:
     writer = stream.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(batch_fn)
     writer = writer.trigger(availableNow=True) if trigger_once else writer
@@ -122,14 +100,17 @@ def current_facts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return facts_table(spark, paths).read().where("op IS NULL OR op = 'upsert'").select(*FACT_COLUMNS)
 
 
-def county_totals(winners: DataFrame, dim: DataFrame) -> DataFrame:
-    """Totals per estimate year and county of the winning upserts."""
+TOTALS_SCHEMA = "estimate_year int, county string, pop double, hu double, hh double, parcels bigint"
+
+
+def county_totals(winners: DataFrame, dim: DataFrame, *keys: str) -> DataFrame:
+    """Totals per estimate year and county (and ``keys``) of the winning upserts."""
     upserts = winners.where(F.col("op") == "upsert")
     snap = dim.where(F.col("base_year") == BASE_YEAR_LATE).select(
         F.col("parcel_dim_id").alias("_dim_id"), F.col("county_name").alias("county")
     )
     j = upserts.join(snap, upserts.parcel_dim_id == snap._dim_id, "left")
-    return j.groupBy("estimate_year", "county").agg(
+    return j.groupBy(*keys, "estimate_year", "county").agg(
         F.sum("total_pop").alias("pop"),
         F.sum("housing_units").alias("hu"),
         F.sum("occupied_housing_units").alias("hh"),
@@ -138,20 +119,36 @@ def county_totals(winners: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def start_county_totals_stream(
-    updates_stream: DataFrame, dim: DataFrame, paths: StreamPaths, vintage: int = 2025
+    updates_stream: DataFrame, dim: DataFrame, paths: StreamPaths, vintage: int = 2025, groups: int = 16
 ) -> StreamingQuery:
-    """Keep running county totals of one delivered vintage, refreshed after every batch."""
-    log = paths.table("winners")
-    totals = paths.table("totals")
+    """Keep running county totals of one delivered vintage, corrected after every batch.
 
-    def batch(df: DataFrame, epoch_id: int) -> None:
-        _write_epoch(latest_updates(df.where(F.col("ofm_vintage") == vintage)), log, epoch_id)
-        winners = read_winner_log(df.sparkSession, log)
-        county_totals(winners, dim).write.mode("overwrite").parquet(totals)
+    Winning updates are kept by groups of parcels, and so are the totals.  A batch
+    reads and replaces the groups that it touches, however many batches came before.
+    If it stops between the two tables, its repetition sets both right.
+    """
+    spark = dim.sparkSession
+    winners = VersionedTable(spark, paths.table("winners"), UPDATED_FACTS_SCHEMA)
+    totals = VersionedTable(spark, paths.table("totals"), TOTALS_SCHEMA)
+    part = F.pmod(F.xxhash64("parcel_dim_id"), F.lit(groups)).cast("string")
+
+    def batch(df: DataFrame, _: int) -> None:
+        new = stored(latest_updates(df.where(F.col("ofm_vintage") == vintage)).withColumn("part", part), "county_totals_stream")
+        parts = [row.part for row in new.select("part").distinct().collect()]
+        if parts:
+            merged = latest_updates(winners.read(parts).unionByName(new.drop("part")))
+            winners.replace(merged.withColumn("part", part), parts)
+            totals.replace(county_totals(winners.read(parts).withColumn("part", part), dim, "part"), parts)
 
     return _start(updates_stream, paths, batch)
 
 
+def current_county_totals(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The county totals as of the last completed batch; each parcel belongs to one group, so groups add up."""
+    totals = VersionedTable(spark, paths.table("totals"), TOTALS_SCHEMA).read()
+    return totals.groupBy("estimate_year", "county").agg(*(F.sum(c).alias(c) for c in ("pop", "hu", "hh", "parcels")))
+
+
 def start_dedup_stream(updates_stream: DataFrame, paths: StreamPaths) -> StreamingQuery:
     """Store each delivered update once: streaming de-duplication on ``update_id``.
 
