@@ -202,8 +202,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         map_text_chunks(named.join(opened, "doc_id"), _chunk_windows, RUN_SCHEMA)
         .withColumn("again", F.col("repeated") | (F.rank().over(place) > 1))
         .where("again")
+        .select("doc_id", "start", "width")
     )
-    repeats = runs.where("NOT open").select("doc_id", "start", "width").unionByName(windows.select("doc_id", "start", "width"))
+    windows = stored(windows, "repeated-text")  # many windows were moved for it; their files go before the texts move again
+    repeats = runs.where("NOT open").select("doc_id", "start", "width").unionByName(windows)
     per_document = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "width")).alias("runs"))
     schema = "doc_id long, n_bytes long, kept binary, removed array<struct<start: long, end: long>>"
     nameless = docs.where("doc_id IS NULL").withColumn("runs", F.lit(None).cast(per_document.schema["runs"].dataType))
