@@ -12,6 +12,7 @@ from tidemark.plans.housing import housing_unit_trend, published_county_housing
 from tidemark.plans.parcel_reports import latest_vintage_facts
 from tidemark.plans.population import population_trend, postcensal_values
 from tidemark.operators.sheets import latest_release
+from tidemark.session import stored
 from tidemark.sources.workbooks import POSTCENSAL_PATTERN
 
 
@@ -87,14 +88,9 @@ def parcel_control_to_county(
     rows = chosen.join(snap, chosen.parcel_dim_id == snap._dim_id, "inner").where(
         F.col("county").isin(list(CORE_COUNTIES))
     )
-    # County sums need one row per parcel only, combined before the join.
-    per_parcel = chosen.groupBy("parcel_dim_id").agg(F.sum("total_pop").alias("_pop"))
-    totals = (
-        per_parcel.join(snap, per_parcel.parcel_dim_id == snap._dim_id)
-        .where(F.col("county").isin(list(CORE_COUNTIES)))
-        .groupBy(F.col("county").alias("_c"))
-        .agg(F.sum("_pop").alias("_sum"))
-    )
+    # The joined rows are summed first and scaled then, so they are stored in between.
+    rows = stored(rows.select("parcel_dim_id", "block_geoid", "county", "total_pop"), "parcel_control_to_county")
+    totals = rows.groupBy(F.col("county").alias("_c")).agg(F.sum("total_pop").alias("_sum"))
     factors = totals.join(pub, totals._c == pub.geography, "left").select(
         "_c", ieee_divide(F.col("published_pop"), F.col("_sum")).alias("_factor")
     )

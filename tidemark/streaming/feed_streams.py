@@ -188,13 +188,20 @@ def start_revision_counts_stream(updates_stream: DataFrame, paths: StreamPaths)
 
 
 def run_by_month(updates: DataFrame, paths: StreamPaths, start: Callable[[DataFrame, StreamPaths], StreamingQuery]) -> None:
-    """Deliver a stored feed again, month by month, and let the stream catch up after each delivery."""
-    spark, path = updates.sparkSession, paths.table("deliveries")
-    month = F.date_trunc("month", "delivered_at")
-    months = [r[0] for r in updates.select(month.alias("m")).distinct().orderBy("m").collect()]  # calendar-bounded
-    for m in months:
-        updates.where(month.eqNullSafe(F.lit(m))).write.mode("append").parquet(path)
-        start(spark.readStream.schema(updates.schema).parquet(path), paths).awaitTermination()
+    """Deliver a stored feed again, month by month, and let the stream catch up after each delivery.
+
+    The feed is split by month in one pass; each month's files then move to the folder that the stream watches.
+    """
+    spark, months, feed = updates.sparkSession, paths.table("months"), paths.table("deliveries")
+    month = F.date_format(F.trunc(utc_day("delivered_at"), "month"), "yyyy-MM")
+    updates.withColumn("month", month).write.partitionBy("month").parquet(months)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(months).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(path(feed))
+    for folder in sorted(s.getPath().toString() for s in fs.listStatus(path(months)) if s.isDirectory()):
+        for file in fs.listStatus(path(folder)):
+            fs.rename(file.getPath(), path(feed, f"{folder.rsplit('=')[-1]}-{file.getPath().getName()}"))
+        start(spark.readStream.schema(updates.schema).parquet(feed), paths).awaitTermination()
 
 
 def start_hourly_watermark_stream(
