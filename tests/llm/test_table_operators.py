@@ -1,6 +1,7 @@
 """Mixing, sharding, decontamination, URL rules, chats and neighbours on small made-up tables."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -38,10 +39,45 @@ def test_mixed_tokens_keep_to_the_budget(spark):
     mixed = mixing.mix_sources(docs, {"source": "source"}, {}, budget_share=0.5, epochs=3).collect()
     total = sum(max(len((r[1] or "").split()), 1) for r in rows)
     used = sum(max(len((r.text or "").split()), 1) for r in mixed)
-    assert 0.5 * total - 30 <= used <= 0.5 * total
+    assert abs(used - 0.5 * total) <= 4.5  # half of the longest document
     assert mixing.mix_sources(docs.limit(0), {"source": "source"}, {}, 0.5, 3).count() == 0
 
 
+def test_a_very_long_document_leaves_no_source_short(spark):
+    # Each small source has one document with half of its words.
+    rows = [(f"s{s}", n) for s in range(12) for n in [40] + [1] * 40] + [("large", 3)] * 3000
+    docs = spark.createDataFrame([(i, "w " * n, s) for i, (s, n) in enumerate(rows)], "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(docs, {"source": "source"}, {("large",): 100.0}, budget_share=0.5, epochs=1)
+    used = {r.source: r.n for r in mixed.groupBy("source").agg(F.sum(F.size(F.split(F.trim("text"), " "))).alias("n")).collect()}
+    budget = sum(n for _, n in rows) / 2
+    assert abs(sum(used.values()) - budget) <= 20
+    amount = budget / 112
+    assert all(abs(used.get(f"s{s}", 0) - amount) <= 40 for s in range(12))
+
+
+def test_sources_end_like_a_plain_walk(spark):
+    r = random.Random(9)
+    rows = [(i, "w " * r.choice([1, 2, 3, 30]), f"s{r.randint(0, 6)}") for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    keys = {x.doc_id: x.key for x in docs.select("doc_id", F.xxhash64(F.lit(1), "doc_id").alias("key")).collect()}
+    expected, carried, total = set(), 0.0, sum(len(t.split()) for _, t, _ in rows)
+    for source in sorted({s for *_, s in rows}):  # equal weights, and no source is exhausted
+        amount = target = 0.3 * total / 7
+        target += carried
+        borders, read = [(0, 0)], 0
+        order = sorted((keys[i], i, len(t.split())) for i, t, s in rows if s == source)
+        for k, (_, _, n) in enumerate(order, 1):
+            read += n
+            borders.append((read, k))
+        below = max(b for b in borders if b[0] <= amount)
+        above = min(b for b in borders if b[0] > amount)
+        end = above if above[0] - target < target - below[0] else below
+        carried = target - end[0]
+        expected |= {i for _, i, _ in order[: end[1]]}
+    got = mixing.mix_sources(docs, {"source": "source"}, {}, budget_share=0.3, epochs=4).collect()
+    assert {x.doc_id for x in got} == expected and len(got) == len(expected)
+
+
 def test_replaced_words_do_not_hide_a_passage(spark):
     r = random.Random(4)
     words = [f"word{k}" for k in range(5000)]
@@ -79,6 +115,41 @@ def test_every_passage_within_the_threshold_is_found(spark):
     assert {(x.doc_id, x.item_id) for x in found} == {(i, n) for i, _, n in rows if n}
 
 
+def test_masks_leave_a_seed_whatever_is_replaced():
+    for window, masks in decontamination.MASKS.items():
+        places = [{at + k for k, one in enumerate(m) if one == "1"} for m in masks for at in range(window - len(m) + 1)]
+        for replaced in combinations(range(window), int(window * (1 - decontamination.AGREE))):
+            assert any(place.isdisjoint(replaced) for place in places), (window, replaced)
+
+
+def test_passages_equal_a_plain_search(spark):
+    r = random.Random(8)
+    words = [f"w{k}" for k in range(12)]
+    items = [(k, " ".join(r.choices(words, k=n))) for k, n in enumerate([2, 5, 8, 9, 11, 14, 17, 22])]
+    docs = [(k, " ".join(r.choices(words, k=r.randint(0, 60)))) for k in range(150)]
+    for k in range(150, 250):  # passages with some words replaced
+        item = r.choice(items)[1].split()
+        text = [w if r.random() < 0.8 else r.choice(words) for w in item]
+        docs.append((k, " ".join(r.choices(words, k=r.randint(0, 9)) + text + r.choices(words, k=3))))
+    expected = set()
+    for d, text in docs:
+        text = text.split()
+        for i, item in items:
+            item = item.split()
+            window = min(len(item), 16)
+            needed = window if window < 8 else 0.75 * window
+            best = max(
+                (sum(a == b for a, b in zip(item[x : x + window], text[y : y + window]))
+                 for x in range(len(item) - window + 1) for y in range(len(text) - window + 1)), default=-1,
+            )
+            if best >= needed:
+                expected.add((d, i, best))
+    found = decontamination.contaminated(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert {tuple(row) for row in found.collect()} == expected
+
+
 def test_longest_listed_rule_decides(spark):
     urls = {
         "http://WWW.Example.com/en/1?x": ("example.com/en/", "www.example.com", "allow"),
