@@ -1,18 +1,18 @@
-"""Find benchmark passages in training documents, substituted words included: seeds and a count.
+"""Find benchmark passages in training documents, substituted words included: spaced seeds and a count.
 
 A document is contaminated when a window of ``WINDOW`` aligned words (or a whole
-shorter item) agrees with the benchmark in at least ``AGREE`` of them.  A
-window of w words with e replaced ones still has w - 2 - 3e runs of three equal
-words in place.  So runs of three words are the seeds, each common seed fixes an
-alignment of the two texts, and the words of every alignment with enough common
-seeds are compared one by one.  No passage within the threshold is missed: only
-in an item of eight words can two replaced ones leave no such run, in one
-pattern, which has a seed of its own.
+shorter item) agrees with the benchmark in at least ``AGREE`` of them.  Seeds are
+hashes of four words at fixed distances; the words between them are ignored, so
+that replaced ones do no harm there.  The masks for each window length are chosen
+so that every way to replace the allowed words leaves one seed in common.  Each
+common seed fixes an alignment of the two texts, whose words are then compared
+one by one.  So no passage within the threshold is missed.
 
 Words are runs of letters and digits, in lower case.  An item of fewer than
 ``EXACT_BELOW`` words is too short to tell with replaced words and must occur
 exactly, as a whole.  An item of one common word is thus found in every document
-that has the word.
+that has the word.  Long texts are searched whole; an empty table on either side
+gives no rows.
 """
 
 from __future__ import annotations
@@ -23,8 +23,18 @@ from pyspark.sql import functions as F
 from tidemark.llm.corpus import numbered_rows
 from tidemark.sources.tables import read_table
 
-RUN = "111"  # seeds are masks over neighbouring words; words at 0 are ignored
-GAPPED = "11011011"
+# Masks over neighbouring words for windows of so many words; words at 0 are ignored.
+MASKS = {
+    8: ("11011", "11000011", "10100101"),
+    9: ("10111", "10100101"),
+    10: ("10111", "1000001011"),
+    11: ("10111",),
+    12: ("10111", "100100101"),
+    13: ("10111", "100000001011"),
+    14: ("101000101",),
+    15: ("100111",),
+    16: ("10111", "100000011001"),
+}
 EXACT_BELOW = 8
 WINDOW = 16
 AGREE = 0.75
@@ -36,34 +46,31 @@ def _words() -> Column:
     return F.filter(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def _masks(lengths: set[int]) -> list[str]:
-    """The masks that items of these numbers of words need."""
-    whole = {"1" * n for n in lengths if 0 < n < EXACT_BELOW}
-    return sorted(whole | {RUN} | ({GAPPED} if len(GAPPED) in lengths else set()))
+def _masks(lengths: set[int]) -> dict[str, list[int]]:
+    """The masks that items of these lengths need, each with the lengths that use it; ``WINDOW`` stands for longer ones."""
+    uses = {}
+    for n in sorted(lengths - {0}):
+        for mask in ("1" * n,) if n < EXACT_BELOW else MASKS[n]:
+            uses.setdefault(mask, []).append(n)
+    return uses
 
 
-def _suits(mask: str, n: Column) -> Column:
-    """Whether an item of ``n`` words is searched for by ``mask``."""
-    if mask == GAPPED:
-        return n == len(GAPPED)
-    whole = n == len(mask)
-    return whole | (n >= EXACT_BELOW) if mask == RUN else whole
-
-
-def _seeds(texts: DataFrame, ident: str, masks: list[str], items: bool = False) -> DataFrame:
+def _seeds(texts: DataFrame, ident: str, masks: dict[str, list[int]], items: bool = False) -> DataFrame:
     """(ident, n, at, seed) for every mask and place where it fits; ``n`` counts the words, ``at`` from 0.
 
     With ``items`` each text has the seeds of its own masks only.
     """
-    span = max(map(len, masks))
-    words = texts.select(ident, _words().alias("words"))
+    span = max(map(len, masks), default=1)
+    words = texts.select(ident, F.transform(_words(), lambda w: F.xxhash64(w)).alias("words"))
     shifted = F.arrays_zip(*(F.slice("words", k + 1, F.size("words")).alias(f"w{k}") for k in range(span)))
     windows = words.select(ident, F.size("words").alias("n"), F.posexplode(shifted).alias("at", "window"))
-    hashes = []
-    for mask in masks:
+    hashes = [F.lit(None).cast("long")]
+    for mask, lengths in masks.items():
         used = (F.col(f"window.w{k}") for k, one in enumerate(mask) if one == "1")
         fits = F.col(f"window.w{len(mask) - 1}").isNotNull()
-        hashes.append(F.when(fits & _suits(mask, F.col("n")) if items else fits, F.xxhash64(F.lit(int(mask, 2)), *used)))
+        if items:
+            fits = fits & F.least("n", F.lit(WINDOW)).isin(lengths)
+        hashes.append(F.when(fits, F.xxhash64(F.lit(int(mask, 2)), *used)))
     return windows.select(ident, "n", "at", F.explode(F.array(*hashes)).alias("seed")).where("seed IS NOT NULL")
 
 
@@ -76,23 +83,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     benchmark = benchmark.select("item_id", "text").where("item_id IS NOT NULL").distinct()
-    lengths = benchmark.select(F.least(F.size(_words()), F.lit(EXACT_BELOW + 1)).alias("n")).distinct()
-    masks = _masks({row["n"] for row in lengths.collect()})  # at most EXACT_BELOW + 2 rows
+    lengths = benchmark.select(F.least(F.size(_words()), F.lit(WINDOW)).alias("n")).distinct()
+    masks = _masks({row["n"] for row in lengths.collect()})  # at most WINDOW + 1 rows
     seeds = _seeds(benchmark, "item_id", masks, items=True).withColumnRenamed("at", "item_at").distinct()
     if seeds.count() <= BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)
     hits = _seeds(docs, "doc_id", masks).drop("n").join(seeds, "seed")
     shift = F.col("at") - F.col("item_at")
-    window = F.least(F.lit(WINDOW), F.col("n"))
-    replaced = F.floor(window * (1 - AGREE))
-    needed = F.when(F.col("n") < EXACT_BELOW, 1).otherwise(F.greatest(window - 2 - 3 * replaced, F.lit(1)))
-    aligned = (
-        hits.groupBy("doc_id", "item_id", "n", F.when(F.col("n") >= EXACT_BELOW, shift).alias("place"))
-        .agg(F.min(shift).alias("shift"), F.count("*").alias("common"))  # one exact copy of a short item is enough
-        .where(F.col("common") >= needed)
-        .select("doc_id", "item_id", "shift")
-        .distinct()
-    )
+    # One exact copy of a short item is enough; longer ones are compared at every place that a seed gives.
+    place = F.when(F.col("n") >= EXACT_BELOW, shift)
+    aligned = hits.groupBy("doc_id", "item_id", place.alias("place")).agg(F.min(shift).alias("shift")).drop("place")
 
     items = benchmark.select("item_id", _words().alias("item_words"))
     first = F.greatest(-F.col("shift"), F.lit(0))
