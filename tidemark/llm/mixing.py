@@ -4,13 +4,16 @@ At each node the budget is split among the children by weight.  A child gets
 at most what its documents can give in the allowed number of epochs; what it
 cannot use goes to its siblings first, and only when all of them are full does
 it remain with the parent's siblings.  Each source then reads its documents in a
-seeded order: whole epochs, and a prefix of one more that fits the rest.
+seeded order: whole epochs, and a prefix of one more for the rest.  The prefix ends
+at the document border nearest to its amount.  What it lacks or exceeds is carried on
+to the next source of the tree, so again to siblings first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -57,6 +60,22 @@ def budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[tuple, fl
     return given.withColumnRenamed("given", "amount")
 
 
+def _last_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For sources in tree order, where each one's prefix ends: its last document's key, or null for none."""
+    carried = 0.0
+    for batch in batches:
+        keys = []
+        for source in batch.to_pylist():
+            target = source["rest"] + carried
+            below, above = source["below"] or {"read": 0, "key": None}, source["above"]
+            end = above if above and above["read"] - target < target - below["read"] else below
+            carried = target - end["read"]
+            keys.append(end["key"])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("leaf"), batch.column("whole"), pa.array(keys, pa.int64())], names=["leaf", "whole", "last_key"]
+        )
+
+
 def mix_sources(
     docs: DataFrame,
     levels: Mapping[str, object],
@@ -69,9 +88,10 @@ def mix_sources(
 
     ``levels`` names the tree levels from the root down and gives the column
     expression of each; a null counts as "".  Tokens are words, with one at least
-    for each document.  ``budget_share`` is the budget as a share of all tokens.  A
-    source never exceeds its amount; it falls short of it by less than the
-    next document in its order.  A column ``epoch`` of ``docs`` is replaced.
+    for each document.  ``budget_share`` is the budget as a share of all tokens.  The
+    mix misses it by half a document at most, unless all sources are read to the end.
+    A source misses its amount by about a document, and by no more than the
+    largest one.  A column ``epoch`` of ``docs`` is replaced.
     """
     docs = docs.drop("epoch")
     names = list(levels)
@@ -96,14 +116,15 @@ def mix_sources(
     before = F.sum("cell_tokens").over(Window.partitionBy(*names).orderBy("cell")) - F.col("cell_tokens")
     sums = sums.withColumn("before", before).drop("cell_tokens")
     inside = F.sum("tokens").over(Window.partitionBy(*names, "cell").orderBy("key"))
-    ends = (
-        keyed.join(sums, [*names, "cell"])
-        .withColumn("read", F.col("before") + inside)
-        .where("read <= rest")
-        .groupBy(*names)
-        .agg(F.max("key").alias("last_key"))
+    read = F.struct((F.col("before") + inside).alias("read"), "key")
+    ends = keyed.join(sums, [*names, "cell"]).withColumn("end", read).groupBy(*names).agg(
+        F.max(F.when(F.col("end.read") <= F.col("rest"), F.col("end"))).alias("below"),
+        F.min(F.when((F.col("end.read") > F.col("rest")) & (F.col("whole") < epochs), F.col("end"))).alias("above"),
     )
-    plan = plan.join(ends, names, "left").select(F.struct(*names).alias("leaf"), "whole", "last_key")
+    # One row per source passes through one task, which keeps a single number.
+    plan = plan.join(ends, names, "left").select(F.struct(*names).alias("leaf"), "whole", "rest", "below", "above")
+    plan = plan.repartition(1).sortWithinPartitions("leaf")
+    plan = plan.mapInArrow(_last_keys, plan.select("leaf", "whole").schema.add("last_key", "long"))
 
     chosen = docs.select(F.struct("*").alias("row"), F.struct(*(c.alias(n) for n, c in level.items())).alias("leaf"), key.alias("key"))
     readings = F.col("whole") + F.when(F.col("key") <= F.col("last_key"), 1).otherwise(0)
