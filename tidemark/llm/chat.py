@@ -8,6 +8,8 @@ smallest id stays.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +25,9 @@ def maximal_conversations(turns: DataFrame, template: str = TURN) -> DataFrame:
     Turns are ordered by number, those with equal numbers by role and text.
     A null role or text counts as empty.  Rows without a conversation id are
     left out.  ``snapshots`` counts the equal conversations that one row stands for.
-    ``template`` has the places {role} and {text}, in this order.
+    ``template`` has the places {role} and {text}, in this order.  Markers of the
+    template such as <|im_end|> get a space inside where a role or text has them, so
+    that no text can pass for a turn.  An empty table gives no rows.
     """
     role, text = (F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text"))
     turns = turns.where("conv_id IS NOT NULL").select("conv_id", "turn", role, text)
@@ -35,7 +39,10 @@ def maximal_conversations(turns: DataFrame, template: str = TURN) -> DataFrame:
         turns = turns.withColumn(f"hash{k}", F.bit_xor(F.xxhash64(F.lit(k), "place", "role", "text")).over(in_order))
     head, rest = template.split("{role}")
     middle, tail = rest.split("{text}")
-    line = F.concat(F.lit(head), "role", F.lit(middle), "text", F.lit(tail))
+    said = {"role": F.col("role"), "text": F.col("text")}
+    for marker in sorted(set(re.findall(r"<\|.*?\|>", template))):
+        said = {k: F.replace(v, F.lit(marker), F.lit(marker.replace("<|", "< |"))) for k, v in said.items()}
+    line = F.concat(F.lit(head), said["role"], F.lit(middle), said["text"], F.lit(tail))
     talks = turns.groupBy("conv_id").agg(
         F.count("*").alias("n_turns"),
         F.array_sort(F.collect_list(F.struct("place", "hash1", "hash2"))).alias("prefixes"),
