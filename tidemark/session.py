@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,6 +69,7 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tidemark/{job}/{uuid.uuid4().hex}"
 
 
+_steps: list[list[str]] = []  # folders written by ``stored`` inside each open ``stored_alone``
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -86,4 +88,25 @@ def stored(df: DataFrame, job: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
+    if _steps:
+        _steps[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def stored_alone(make: Callable[[], DataFrame], job: str) -> DataFrame:
+    """The result of ``make`` stored, and the steps that ``make`` itself stored removed.
+
+    For results that are much smaller than the steps to them.
+    """
+    steps: list[str] = []
+    _steps.append(steps)
+    try:
+        df = make()
+    finally:
+        _steps.pop()
+    result = stored(df, job)
+    sc = df.sparkSession.sparkContext
+    for folder in steps:
+        path = sc._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
+    return result
