@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import stored
+from tidemark.session import stored, stored_alone
 
 # Bytes of text handled at once inside a task; a longer single text is handled alone.
 CHUNK_BYTES = 2_000_000
@@ -94,6 +94,16 @@ def numbered_rows(docs: DataFrame) -> DataFrame:
     return stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "corpus-rows")
 
 
+def without_rows(rows: DataFrame, gone: Callable[[], DataFrame]) -> DataFrame:
+    """The original rows of :func:`numbered_rows` whose ``key`` is not in the table that ``gone`` makes.
+
+    The keys are stored first, and the steps to them removed.  So Spark knows their
+    size: a small table goes to every task and the texts stay where they are, a
+    large one is joined by shuffle.
+    """
+    return rows.join(stored_alone(lambda: gone().select("key").distinct(), "corpus-rejected"), "key", "left_anti").select("row.*")
+
+
 class RangeHash:
     """Hashes of arbitrary byte ranges of one buffer, each in constant time."""
 

@@ -20,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.corpus import numbered_rows
+from tidemark.llm.corpus import numbered_rows, without_rows
+from tidemark.session import stored
 from tidemark.sources.tables import read_table
 
 # Masks over neighbouring words for windows of so many words; words at 0 are ignored.
@@ -93,6 +94,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # One exact copy of a short item is enough; longer ones are compared at every place that a seed gives.
     place = F.when(F.col("n") >= EXACT_BELOW, shift)
     aligned = hits.groupBy("doc_id", "item_id", place.alias("place")).agg(F.min(shift).alias("shift")).drop("place")
+    aligned = stored(aligned, "decontamination")  # few enough, as a rule, for Spark to leave the texts where they are
 
     items = benchmark.select("item_id", _words().alias("item_words"))
     first = F.greatest(-F.col("shift"), F.lit(0))
@@ -109,7 +111,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return (
         aligned.join(items, "item_id")
         .join(docs, "doc_id")
-        .withColumn("words", _words())
+        .withColumn("words", F.explode(F.array(_words())))  # one row each; so the words are made once, not for every use
         .where(length >= window)
         .select("doc_id", "item_id", equal.alias("equal"), window.alias("window"))
         .select("doc_id", "item_id", best.alias("agreeing"), "window")
@@ -127,5 +129,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` without the rows that hold a benchmark passage."""
     rows = numbered_rows(docs)
-    found = contaminated(rows.select(F.col("key").alias("doc_id"), "row.text"), read_table(spark, folder, "benchmark"))
-    return rows.join(found.select(F.col("doc_id").alias("key")), "key", "left_anti").select("row.*")
+
+    def leaks() -> DataFrame:
+        found = contaminated(rows.select(F.col("key").alias("doc_id"), "row.text"), read_table(spark, folder, "benchmark"))
+        return found.select(F.col("doc_id").alias("key"))
+
+    return without_rows(rows, leaks)

@@ -42,6 +42,7 @@ from tidemark.llm.corpus import (
     numbered_rows,
     rolling,
     text_bytes,
+    without_rows,
     word_ranges,
 )
 from tidemark.operators.components import connected_components
@@ -297,7 +298,13 @@ def one_per_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     Rows without words are no copies of each other and stay.
     """
     rows = numbered_rows(docs)
-    groups = near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text")).select(F.col("doc_id").alias("key"), "component_id")
-    order = F.struct(F.col("row.doc_id").isNull(), "row.doc_id", "key")
-    first = rows.select("key", order.alias("place")).join(groups, "key").groupBy("component_id").agg(F.min("place").alias("place"))
-    return rows.join(first.select("place.key"), "key", "left_semi").select("row.*")
+
+    def copies() -> DataFrame:
+        groups = near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"))
+        groups = groups.select(F.col("doc_id").alias("key"), "component_id")
+        order = F.struct(F.col("row.doc_id").isNull(), "row.doc_id", "key")
+        places = rows.select("key", order.alias("place")).join(groups, "key")
+        first = places.groupBy("component_id").agg(F.min("place").alias("place")).select("place.key")
+        return rows.select("key").join(first, "key", "left_anti")
+
+    return without_rows(rows, copies)

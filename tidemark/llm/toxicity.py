@@ -20,7 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import linear_model
-from tidemark.llm.corpus import RangeHash, lower_ascii, numbered_rows, text_bytes, text_chunks, word_ranges
+from tidemark.llm.corpus import (
+    RangeHash,
+    lower_ascii,
+    numbered_rows,
+    text_bytes,
+    text_chunks,
+    without_rows,
+    word_ranges,
+)
 from tidemark.session import stored
 from tidemark.sources.tables import read_table
 
@@ -261,6 +269,9 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     """``docs`` without the rows that the classifier takes for toxic."""
     rows = numbered_rows(docs)
     by_key = rows.select(F.col("key").alias("doc_id"), "row.text")
-    scores = toxicity_scores(rows.select("row.doc_id", "row.text"), read_table(spark, folder, "labels"), by_key)
-    toxic = scores.where("predicted = 1").select(F.col("doc_id").alias("key"))
-    return rows.join(toxic, "key", "left_anti").select("row.*")
+
+    def toxic() -> DataFrame:
+        scores = toxicity_scores(rows.select("row.doc_id", "row.text"), read_table(spark, folder, "labels"), by_key)
+        return scores.where("predicted = 1").select(F.col("doc_id").alias("key"))
+
+    return without_rows(rows, toxic)
