@@ -51,6 +51,27 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_sets_that_meet_in_many_lists_are_paired_once(spark):
+    """Twenty sets in three long lists, the last without the first set; two sets meet in a short one as well."""
+    members = [(key, s) for key in (1, 2, 3) for s in range(20) if (key, s) != (3, 0)] + [(4, 5), (4, 6)]
+    length = {1: 20, 2: 20, 3: 19, 4: 2}
+    apart = spark.createDataFrame(
+        [(key, s, 100, s, 6, length[key]) for key, s in members], "key long, set_id long, n int, component long, largest long, length long"
+    )
+    grams = spark.createDataFrame([(s, [7] * 8) for s in range(20)], "set_id long, parities array<long>")
+    pairs = sorted((r.a, r.b) for r in jaccard_join._pairs_between_groups(apart, grams).collect())
+    assert pairs == sorted([(a, b) for b in range(20) for a in range(b)] + [(5, 6)])
+
+
+def test_lists_with_the_same_sets_count_once(spark):
+    rare = [(s, 100, 3, [(2, g) for g in (11, 12, 13, 14)]) for s in (1, 2)] + [(3, 100, 1, [(2, 11), (2, 15)])]
+    rare = spark.createDataFrame(rare, "set_id long, n int, spare int, rare array<struct<df:long,gram:long>>")
+    lists = {}
+    for r in jaccard_join._postings(rare, 0).collect():
+        lists.setdefault(r.key, []).append(r.set_id)
+    assert sorted(map(sorted, lists.values())) == [[1, 2], [1, 2, 3]]
+
+
 def test_one_document_per_group_stays(spark):
     texts = [(3, "a b c d e f g h"), (1, "a b c d e f g h"), (2, "something else here"), (4, None), (4, None)]
     kept = jaccard_join.one_per_group(spark, frame(spark, texts), "")

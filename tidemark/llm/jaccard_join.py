@@ -21,7 +21,9 @@ Two documents link when the Jaccard similarity of their sets of distinct word
    members that are still in different components are compared with each other, so
    no link is lost and no large group is expanded into all its pairs.  A bitmap
    of gram parities bounds the difference of two sets and rules most of these out
-   inside the join.  Every link rests on an exact count of shared grams.
+   inside the join.  Sets that share a long passage meet in many lists; lists with
+   the same members count as one, and a pair is made only in the first long list
+   that has both.  Every link rests on an exact count of shared grams.
 
 Words are runs of non-whitespace bytes after lower-casing A-Z.  A shorter text
 counts as one gram; a text without words (or null) links with nothing.
@@ -57,7 +59,9 @@ LARGEST_SMALL = 1000  # sets beyond this size never enumerate subsets
 PARITY_BITS = 512
 FIRST = 20  # 0.25 ** 20 < 1e-12; sets of fewer than 80 grams need only a quarter of them
 MIN_SHARED = 21  # P(Binomial(64, 0.75) < 21) < 1e-12
+SHORT_LIST = 16  # lists up to this length may repeat a pair: they make 16 rows a posting at most
 
+FITS = "4 * least({0}, {1}) >= 3 * greatest({0}, {1})"  # sizes that similar sets can have
 SET_SCHEMA = "doc_id long, n_shingles long, set_hi long, set_lo long, sketch array<long>"
 
 
@@ -154,7 +158,10 @@ def _boundary(rare: DataFrame) -> int:
 
 
 def _postings(rare: DataFrame, limit: int) -> DataFrame:
-    """(key, set_id, n): keys that similar sets have in common, without keys of one set."""
+    """(key, set_id, n): keys that similar sets have in common, without keys of one set.
+
+    Of several keys that the same sets have, one stays.
+    """
     subsets = F.expr(
         "flatten(transform(rare, (x, i) -> transform(slice(rare, i + 2, size(rare)), y -> xxhash64(x.gram, y.gram))))"
     )
@@ -164,8 +171,11 @@ def _postings(rare: DataFrame, limit: int) -> DataFrame:
         F.explode(F.expr("slice(rare, 1, spare)")).alias("gram"), "set_id", "n"
     )
     postings = small.unionByName(large.select(F.col("gram.gram").alias("key"), "set_id", "n"))
-    heads = postings.groupBy("key").agg(F.min(F.struct("set_id", "n")).alias("head"), F.count("*").alias("members"))
-    return postings.join(heads.where("members > 1").drop("members"), "key")
+    heads = postings.groupBy("key").agg(
+        F.min(F.struct("set_id", "n")).alias("head"), F.count("*").alias("members"), F.bit_xor(F.xxhash64("set_id")).alias("mark")
+    )
+    lists = heads.where("members > 1").groupBy("head", "members", "mark").agg(F.min("key").alias("key")).select("key", "head")
+    return postings.join(lists, "key")
 
 
 def _similar(pairs: DataFrame, grams: DataFrame) -> DataFrame:
@@ -205,19 +215,45 @@ def _near_groups(links: DataFrame) -> DataFrame:
 def _apart(postings: DataFrame, groups: DataFrame) -> DataFrame:
     """Postings of lists whose members are not all in one of ``groups``, with each member's group.
 
-    ``largest`` is the list's largest group and ``pick`` one of its members.
+    ``largest`` is the list's largest group, ``pick`` one of its members and ``length``
+    the number of all members.
     """
     groups = groups.withColumnRenamed("node", "set_id")
     placed = postings.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     pick = F.min(F.struct(F.xxhash64("key", "set_id"), F.struct("set_id", "n").alias("set")))["set"]
     parts = placed.groupBy("key", "component").agg(F.count("*").alias("members"), pick.alias("pick"))
     largest = parts.groupBy("key").agg(
-        F.max(F.struct("members", "component", "pick")).alias("top"), F.count("*").alias("parts")
+        F.max(F.struct("members", "component", "pick")).alias("top"), F.count("*").alias("parts"), F.sum("members").alias("length")
     )
-    largest = largest.where("parts > 1").select("key", F.col("top.component").alias("largest"), F.col("top.pick").alias("pick"))
+    largest = largest.where("parts > 1").select("key", F.col("top.component").alias("largest"), F.col("top.pick").alias("pick"), "length")
     return stored(placed.join(largest, "key"), "near-duplicates")
 
 
+def _pairs_between_groups(apart: DataFrame, grams: DataFrame) -> DataFrame:
+    """(a, b) of sets that share a list, are in different groups and may be similar by size and parities.
+
+    A pair comes once from all long lists together, and once from each short one.
+    """
+    long_lists = apart.where(F.col("length") > SHORT_LIST).groupBy("set_id").agg(F.sort_array(F.collect_list("key")).alias("lists"))
+    apart = apart.join(grams.select("set_id", "parities"), "set_id").join(long_lists, "set_id", "left")
+    left = apart.where("component != largest").select(
+        "key", *(F.col(c).alias(f"other_{c}") for c in ("set_id", "n", "component", "parities", "lists"))
+    )
+    # Each parity that differs stands for a gram of one set alone; similar sets have a seventh of such grams at most.
+    differing = F.aggregate(
+        F.zip_with("parities", "other_parities", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x
+    )
+    first = F.get(F.array_intersect("lists", "other_lists"), F.lit(0))
+    return (
+        left.join(apart, "key")
+        .where("component != other_component AND (component = largest OR other_set_id < set_id)")
+        .where(FITS.format("n", "other_n"))
+        .where(7 * differing <= F.col("n") + F.col("other_n"))
+        .where((F.col("length") <= SHORT_LIST) | (first == F.col("key")))
+        .select(*_ordered("other_set_id", "set_id"))
+    )
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id, set_id) of every document with a non-null id.
 
@@ -246,35 +282,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rare = stored(_rare_grams(grams, F.ceil(F.col("n") * 0.75)), "near-duplicates")
     postings = stored(_postings(rare, _boundary(rare)), "near-duplicates")
 
-    fits = "4 * least({0}, {1}) >= 3 * greatest({0}, {1})"
-    tried = postings.where("set_id > head.set_id").where(fits.format("n", "head.n")).select(*_ordered("head.set_id", "set_id"))
+    tried = postings.where("set_id > head.set_id").where(FITS.format("n", "head.n")).select(*_ordered("head.set_id", "set_id"))
     tried = stored(tried.distinct(), "near-duplicates")
     links = stored(_similar(tried, grams), "near-duplicates")
     postings = postings.drop("head")
 
     apart = _apart(postings, _near_groups(links))
-    again = apart.where("component != largest").where(fits.format("n", "pick.n")).select(*_ordered("pick.set_id", "set_id"))
+    again = apart.where("component != largest").where(FITS.format("n", "pick.n")).select(*_ordered("pick.set_id", "set_id"))
     again = stored(again.distinct().join(tried, ["a", "b"], "left_anti"), "near-duplicates")
     links = stored(links.unionByName(_similar(again, grams)), "near-duplicates")
 
     apart = _apart(postings, connected_components(links, "a", "b"))
-    apart = apart.join(grams.select("set_id", "parities"), "set_id")
-    left = apart.where("component != largest").select(
-        "key", *(F.col(c).alias(f"other_{c}") for c in ("set_id", "n", "component", "parities"))
-    )
-    # Each parity that differs stands for a gram of one set alone; similar sets have a seventh of such grams at most.
-    differing = F.aggregate(
-        F.zip_with("parities", "other_parities", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x
-    )
-    rest = (
-        left.join(apart, "key")
-        .where("component != other_component AND (component = largest OR other_set_id < set_id)")
-        .where(fits.format("n", "other_n"))
-        .where(7 * differing <= F.col("n") + F.col("other_n"))
-        .select(*_ordered("other_set_id", "set_id"))
-        .distinct()
-        .join(tried.unionByName(again), ["a", "b"], "left_anti")
-    )
+    rest = _pairs_between_groups(apart, grams).distinct().join(tried.unionByName(again), ["a", "b"], "left_anti")
     links = stored(links.unionByName(_similar(stored(rest, "near-duplicates"), grams)), "near-duplicates")
     groups = connected_components(links, "a", "b")
 
