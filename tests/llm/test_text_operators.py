@@ -3,12 +3,15 @@
 import hashlib
 import random
 import tempfile
+import tracemalloc
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.llm import decontamination, jaccard_join, quality, repeated_text, toxicity
+from tidemark.llm.corpus import text_bytes, text_chunks
+from tidemark.session import BATCH_BYTES, stored
 
 SCHEMA = "doc_id long, text string, lang string, n long, size long"
 
@@ -95,6 +98,37 @@ def test_repeats_equal_brute_force(spark):
     assert {r[0]: r[1] for r in got} == want
 
 
+def test_wide_rows_reach_python_in_small_batches(spark):
+    docs = spark.range(0, 2000, 1, 1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["n"])
+
+    before = spark.conf.get(BATCH_BYTES)
+    got = [r.n for r in stored(docs.mapInArrow(sizes, "n long"), "batch-sizes").collect()]
+    assert sum(got) >= 20_000_000 and max(got) < 5_000_000
+    assert spark.conf.get(BATCH_BYTES) == before
+
+
+@pytest.mark.parametrize(
+    "work", [jaccard_join._full, lambda chunk: toxicity.word_features(*text_bytes(chunk.column("text")))]
+)
+def test_texts_take_little_memory_at_once(work):
+    """Four megabytes of text, with many arrays as long as the text."""
+    r = random.Random(2)
+    words = [f"word{k}" for k in range(5000)]
+    texts = [" ".join(r.choices(words, k=250)) for _ in range(2000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(2000)), pa.array(texts)], names=["doc_id", "text"])
+    tracemalloc.start()
+    try:
+        for chunk in text_chunks([batch]):
+            work(chunk)
+        assert tracemalloc.get_traced_memory()[1] < 30_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_repeated_rows_are_no_copies_of_each_other(spark):
     rows = repeated_text.remove_repeats(frame(spark, [(1, "x y " * 50), (1, "x y " * 50), (None, "x y " * 50)])).collect()
     assert len({(r.doc_id, len(r.kept)) for r in rows}) == 2 and all(r.kept for r in rows)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tidemark.session import stored, stored_alone
 
 # Bytes of text handled at once inside a task; a longer single text is handled alone.
-CHUNK_BYTES = 2_000_000
+# The arrays of a chunk can take thirty times its size and more, and a Python worker keeps much of that memory.
+CHUNK_BYTES = 200_000
 
 U64 = np.uint64
 _ODD = 0x9E3779B97F4A7C15

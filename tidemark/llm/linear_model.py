@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.corpus import map_text_chunks
+from tidemark.session import small_batches
 
 BUCKETS = 2**18
 SAMPLE_ROWS = 20_000
@@ -52,7 +53,7 @@ def _train(rows: list[tuple[np.ndarray, np.ndarray, int]], alpha: float, l1: flo
 
     for _ in range(int(np.clip(UPDATES // len(rows), 2, 30))):
         for k in rate.permutation(len(rows)):
-            at, value, label = rows[k]
+            at, value, label = rows[k][0], rows[k][1].astype(np.float64), rows[k][2]
             w = weights(at)
             p = 1 / (1 + np.exp(-np.clip(w @ value, -35, 35)))
             g = (p - label) * value
@@ -82,13 +83,14 @@ def fit(
         rows = pd.concat([*batches, pd.DataFrame({"doc_id": [], "label": [], "at": [], "value": []})])
         rows = rows.sort_values("doc_id", kind="stable")  # the same model whatever the order of arrival
         if len(rows):
-            w = _train(list(zip(rows["at"], rows["value"].map(np.float64), rows["label"], strict=True)), alpha, l1, l2)
+            w = _train(list(zip(rows["at"], rows["value"], rows["label"], strict=True)), alpha, l1, l2)
             at = np.flatnonzero(w)
             yield pd.DataFrame({"at": at, "weight": w[at]})
 
     sample = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
     rows = map_text_chunks(sample, sparse, "doc_id long, label int, at array<int>, value array<float>")
-    model = rows.repartition(1).mapInPandas(learn, "at long, weight double").toPandas()
+    with small_batches(docs.sparkSession):
+        model = rows.repartition(1).mapInPandas(learn, "at long, weight double").toPandas()
     weights = np.zeros(BUCKETS)
     weights[model["at"].astype(int)] = model["weight"]
     return weights

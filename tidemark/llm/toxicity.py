@@ -29,7 +29,7 @@ from tidemark.llm.corpus import (
     without_rows,
     word_ranges,
 )
-from tidemark.session import stored
+from tidemark.session import small_batches
 from tidemark.sources.tables import read_table
 
 FOLDS, HELD_OUT = 5, 0
@@ -44,6 +44,7 @@ LOOKALIKES = {
 SYMBOLS = 28
 SWAP_COST, DROP_COST, DROP_REPEAT_COST = 1.0, 3.0, 0.5
 LONE_COST = 3.0  # for a word of one letter between separators
+COUNTED_BYTES = 2_000_000  # text whose letters are counted at once; each count gives thousands of rows
 
 _LETTER = np.zeros(256, dtype=np.uint8)  # language model symbol of each byte; UTF-8 tails count as their letter
 _LETTER[97:123] = np.arange(1, 27)
@@ -107,13 +108,13 @@ def disguised_tokens(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
 
 
 def _letter_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
+    for chunk in text_chunks(batches, limit=COUNTED_BYTES):
         raw, offsets = text_bytes(chunk.column("text"))
-        letters = _LETTER[lower_ascii(raw)].astype(np.int64)
+        letters = _LETTER[lower_ascii(raw)].astype(np.int16)  # SYMBOLS ** 3 fits
         tail = np.flatnonzero((raw & 0xC0) == 0x80)
         keep = np.ones(len(raw), dtype=bool)
         keep[tail] = False
-        letters = np.concatenate([[0, 0], letters[keep], [0]])
+        letters = np.pad(letters[keep], (2, 1))
         triples = (letters[:-2] * SYMBOLS + letters[1:-1]) * SYMBOLS + letters[2:]
         count = np.bincount(triples, minlength=SYMBOLS**3)
         at = np.flatnonzero(count)
@@ -123,8 +124,10 @@ def _letter_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def letter_model(docs: DataFrame) -> np.ndarray:
     """Log probability of each letter after the two before it, counted over all texts."""
     counts = docs.select("text").mapInArrow(_letter_counts, "triple long, n long")
+    with small_batches(docs.sparkSession):
+        rows = counts.groupBy("triple").agg(F.sum("n").alias("n")).collect()  # at most SYMBOLS ** 3 rows
     total = np.zeros(SYMBOLS**3)
-    for row in counts.groupBy("triple").agg(F.sum("n").alias("n")).collect():  # at most SYMBOLS ** 3 rows
+    for row in rows:
         total[row["triple"]] = row["n"]
     total = total.reshape(SYMBOLS, SYMBOLS, SYMBOLS)
     pairs = total.sum(axis=0) + 0.5
